@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.calendar import resolve_year
 from orderlens.operators import aggregates, cleaning, compare, filters, geo, rankings, records, series
 from orderlens.plans import insights, overview, requests
+from orderlens.sources import incremental, sinks
+from orderlens.sources.workspace import run_dir
 from orderlens.sources.tables import (
     read_order_rows,
     read_raw_order_rows,
@@ -353,3 +355,29 @@ def overview_recent_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return requests.serve_report_requests(read_report_requests(spark, tables_dir), read_order_rows(spark, tables_dir))
+
+
+# Jobs that write -----------------------------------------------------------------------------------
+
+
+def export_report(spark: SparkSession, tables_dir: str, year=None, fmt: str = "csv") -> DataFrame:
+    """Write the KPI comparison of the year as CSV (default) or Parquet; return it read back."""
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return sinks.export_report(sales, y, run_dir(spark, "export_report"), fmt)
+
+
+def write_orders_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the order lines partitioned by order year; return the folder read back."""
+    return sinks.write_orders_by_year(read_order_rows(spark, tables_dir), run_dir(spark, "orders_by_year"))
+
+
+def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split raw lines into a quarantine table and typed rows; return the quarantine table."""
+    base = run_dir(spark, "quarantine")
+    return sinks.write_quarantine_split(read_raw_order_rows(spark, tables_dir), f"{base}/quarantine", f"{base}/clean")
+
+
+def incremental_order_load(spark: SparkSession, tables_dir: str, files_per_run: int = 32) -> DataFrame:
+    """Load every delivered file batch by batch into a new target; return the loaded table."""
+    raw = read_raw_order_rows(spark, tables_dir)
+    return incremental.load_all(spark, raw, run_dir(spark, "incremental_load"), files_per_run)
