@@ -74,21 +74,14 @@ def parse_quantity(c: Column | str) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Date text to ``date``: ``M/d/yyyy`` first, then ``yyyy-MM-dd``, else NULL.
 
-    Only four-digit years are read. Impossible dates such as ``2019-13-01`` or
-    ``2/30/2020`` are NULL.
+    A pattern check picks the format before parsing, so only four-digit years
+    are read and no text is parsed twice. Impossible dates such as
+    ``2019-13-01`` or ``2/30/2020`` are NULL.
     """
     t = F.trim(null_if_marker(c))
-
-    def iso(y: Column, m: Column, d: Column) -> Column:
-        return F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-
-    us = iso(
-        F.regexp_extract(t, _US_DATE, 3),
-        F.regexp_extract(t, _US_DATE, 1),
-        F.regexp_extract(t, _US_DATE, 2),
+    return F.when(t.rlike(_US_DATE), F.try_to_date(t, "M/d/yyyy")).when(
+        t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")
     )
-    text = F.when(t.rlike(_US_DATE), us).when(t.rlike(_ISO_DATE), t)
-    return F.try_to_date(text, "yyyy-MM-dd")
 
 
 def is_bad(text: Column | str, parsed: Column) -> Column:

@@ -373,11 +373,10 @@ def write_orders_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split raw lines into a quarantine table and typed rows; return the quarantine table."""
-    base = run_dir(spark, "quarantine")
-    return sinks.write_quarantine_split(read_raw_order_rows(spark, tables_dir), f"{base}/quarantine", f"{base}/clean")
+    return sinks.write_quarantine_split(read_raw_order_rows(spark, tables_dir), run_dir(spark, "quarantine"))
 
 
-def incremental_order_load(spark: SparkSession, tables_dir: str, files_per_run: int = 32) -> DataFrame:
+def incremental_order_load(spark: SparkSession, tables_dir: str, files_per_run: int = 64) -> DataFrame:
     """Load every delivered file batch by batch into a new target; return the loaded table."""
     raw = read_raw_order_rows(spark, tables_dir)
     return incremental.load_all(spark, raw, run_dir(spark, "incremental_load"), files_per_run)

@@ -90,14 +90,13 @@ def bad_value_flags(raw: DataFrame) -> DataFrame:
     return raw.withColumns({f"_bad_{c}": is_bad(c, _PARSERS[c](c)) for c in CHECKED_COLUMNS})
 
 
-def quarantine_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (quarantined, clean).
+def validate_lines(raw: DataFrame) -> DataFrame:
+    """Every distinct ``(source_file, line_no)`` typed, with what failed to parse.
 
-    ``quarantined`` has one row per ``(source_file, line_no)`` with at least
-    one value that was given yet does not parse, naming the failing columns
-    and their text. ``clean`` holds every other line once, typed as by
-    :func:`clean_raw_order_rows`. Copies of a line are identical, so keeping
-    one per key loses nothing.
+    Adds ``bad_columns`` (names of columns whose text was given yet does not
+    parse, in the order order_date, ship_date, revenue, quantity, profit),
+    ``raw_text`` (their text, same order) and ``quarantined`` (any failed).
+    Copies of a line are identical, so keeping one per key loses nothing.
     """
     lines = raw.dropDuplicates(["source_file", "line_no"])
     flagged = bad_value_flags(lines)
@@ -107,13 +106,34 @@ def quarantine_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     names = F.filter(
         F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in CHECKED_COLUMNS]), lambda x: x.isNotNull()
     )
-    texts = F.array_compact(
-        F.array(*[F.when(F.col(f"_bad_{c}"), F.col(c)) for c in CHECKED_COLUMNS])
-    )
-    quarantined = flagged.where(any_bad).select(
-        "source_file", "line_no", names.alias("bad_columns"), texts.alias("raw_text")
+    texts = F.array_compact(F.array(*[F.when(F.col(f"_bad_{c}"), F.col(c)) for c in CHECKED_COLUMNS]))
+    present_load = [c for c in LOAD_COLUMNS if c in raw.columns]
+    return with_calendar(
+        flagged.select(
+            *present_load,
+            *typed_columns(),
+            names.alias("bad_columns"),
+            texts.alias("raw_text"),
+            any_bad.alias("quarantined"),
+        )
     )
-    clean = clean_raw_order_rows(flagged.where(~any_bad).select(*raw.columns))
+
+
+QUARANTINE_COLUMNS = ("source_file", "line_no", "bad_columns", "raw_text")
+
+
+def quarantine_bad_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into (quarantined, clean).
+
+    ``quarantined`` has one row per ``(source_file, line_no)`` with at least
+    one value that was given yet does not parse, naming the failing columns
+    and their text. ``clean`` holds every other line once, typed as by
+    :func:`clean_raw_order_rows`.
+    """
+    checked = validate_lines(raw)
+    quarantined = checked.where(F.col("quarantined")).select(*QUARANTINE_COLUMNS)
+    typed = [c for c in checked.columns if c not in ("bad_columns", "raw_text", "quarantined")]
+    clean = checked.where(~F.col("quarantined")).select(*typed)
     return quarantined, clean
 
 
@@ -181,6 +201,8 @@ __all__ = [
     "with_calendar",
     "clean_raw_order_rows",
     "bad_value_flags",
+    "validate_lines",
+    "QUARANTINE_COLUMNS",
     "quarantine_bad_rows",
     "raw_load_quality",
     "dedupe_raw_rows",

@@ -33,7 +33,6 @@ from orderlens.operators.summary import (
     year_totals,
 )
 
-CUR, PREV = F.col("current_value"), F.col("previous_value")
 
 
 def _single_metric(wide: DataFrame, metric: str) -> DataFrame:
@@ -48,7 +47,7 @@ def kpi_yoy(sales: DataFrame, year: int) -> DataFrame:
     Always four rows. The change is 0 on a zero base; 'up' means above 0.
     """
     t = to_long(year_totals(sales, year))
-    pct = pct_change(CUR, PREV, "zero")
+    pct = pct_change(F.col("current_value"), F.col("previous_value"), "zero")
     return t.select(
         "metric", "current_value", "previous_value", pct.alias("pct_change"), trend_strict(pct).alias("trend")
     )
@@ -85,7 +84,7 @@ def kpi_history(sales: DataFrame) -> DataFrame:
         "metric",
         "current_value",
         "previous_value",
-        pct_change(CUR, PREV, "zero").alias("pct_change"),
+        pct_change(F.col("current_value"), F.col("previous_value"), "zero").alias("pct_change"),
     )
 
 
@@ -109,13 +108,13 @@ def state_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame
 def region_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame:
     """Each region against the year before; no change on a zero base, and a
     zero change counts as up."""
-    pct = pct_change(CUR, PREV, "unguarded")
+    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
     return dimension_yoy(sales, year, metric, "region").select(
         F.col("member").alias("region"),
         "current_value",
         "previous_value",
         pct.alias("pct_change"),
-        trend_zero_counts_up(pct, CUR, PREV).alias("trend"),
+        trend_zero_counts_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend"),
     )
 
 
@@ -134,17 +133,17 @@ def category_yoy(
     joined = spine.join(F.broadcast(values), "category", "left").select(
         "position",
         "category",
-        F.coalesce(CUR, F.lit(0.0)).alias("current_value"),
-        F.coalesce(PREV, F.lit(0.0)).alias("previous_value"),
+        F.coalesce(F.col("current_value"), F.lit(0.0)).alias("current_value"),
+        F.coalesce(F.col("previous_value"), F.lit(0.0)).alias("previous_value"),
     )
-    pct = pct_change(CUR, PREV, "unguarded")
+    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
     return joined.select(
         F.col("position").cast("int").alias("position"),
         "category",
         "current_value",
         "previous_value",
         pct.alias("pct_change"),
-        trend_zero_counts_up(pct, CUR, PREV).alias("trend"),
+        trend_zero_counts_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend"),
     )
 
 
@@ -154,22 +153,22 @@ def pct_change_policies(sales: DataFrame, year: int, metric: str = "revenue") ->
         F.col("member").alias("state"),
         "current_value",
         "previous_value",
-        pct_change(CUR, PREV, "zero").alias("pct_zero"),
-        pct_change(CUR, PREV, "unguarded").alias("pct_unguarded"),
-        pct_change(CUR, PREV, "both_nonzero").alias("pct_both_nonzero"),
-        pct_change(CUR, PREV, "positive_base").alias("pct_positive_base"),
+        pct_change(F.col("current_value"), F.col("previous_value"), "zero").alias("pct_zero"),
+        pct_change(F.col("current_value"), F.col("previous_value"), "unguarded").alias("pct_unguarded"),
+        pct_change(F.col("current_value"), F.col("previous_value"), "both_nonzero").alias("pct_both_nonzero"),
+        pct_change(F.col("current_value"), F.col("previous_value"), "positive_base").alias("pct_positive_base"),
     )
 
 
 def trend_rules(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame:
     """Each region's trend under the strict rule and the rule where no change is up."""
-    pct = raw_change(CUR, PREV)
+    pct = raw_change(F.col("current_value"), F.col("previous_value"))
     return dimension_yoy(sales, year, metric, "region").select(
         F.col("member").alias("region"),
         "current_value",
         "previous_value",
-        trend_zero_base_up(pct, CUR, PREV).alias("trend_strict"),
-        trend_zero_counts_up(pct, CUR, PREV).alias("trend_zero_up"),
+        trend_zero_base_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend_strict"),
+        trend_zero_counts_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend_zero_up"),
     )
 
 
@@ -180,8 +179,8 @@ def monthly_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFra
     and a 'down' trend.
     """
     d = dimension_yoy(sales, year, metric, "month").where(F.col("current_rows") > 0)
-    prev = F.when(F.col("previous_rows") > 0, PREV)
-    pct = pct_change(CUR, prev, "unguarded")
+    prev = F.when(F.col("previous_rows") > 0, F.col("previous_value"))
+    pct = pct_change(F.col("current_value"), prev, "unguarded")
     month = F.col("member").cast("int")
     return d.select(
         month.alias("month"),
@@ -189,7 +188,7 @@ def monthly_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFra
         "current_value",
         prev.alias("previous_value"),
         pct.alias("pct_change"),
-        trend_zero_base_up(pct, CUR, prev).alias("trend"),
+        trend_zero_base_up(pct, F.col("current_value"), prev).alias("trend"),
     )
 
 

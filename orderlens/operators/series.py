@@ -17,7 +17,6 @@ from orderlens.functions.metrics import METRICS, check_metric
 from orderlens.operators.aggregates import metric_by_month
 from orderlens.operators.summary import breakdown
 
-CUR, PREV = F.col("current_value"), F.col("previous_value")
 
 
 def monthly_series(sales: DataFrame, year: int) -> DataFrame:
@@ -54,8 +53,8 @@ def _series_long(sales: DataFrame, year: int) -> DataFrame:
 
 
 def _with_change(df: DataFrame) -> DataFrame:
-    pct = pct_change(CUR, PREV, "unguarded")
-    return df.withColumns({"pct_change": pct, "trend": trend_zero_base_up(pct, CUR, PREV)})
+    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    return df.withColumns({"pct_change": pct, "trend": trend_zero_base_up(pct, F.col("current_value"), F.col("previous_value"))})
 
 
 def sparkline_yoy(sales: DataFrame, year: int) -> DataFrame:

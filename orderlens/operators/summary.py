@@ -12,9 +12,9 @@ of dimensions and metrics in one pass over the order lines:
    partial (map-side) aggregation runs before the shuffle, so a hot state or
    customer is reduced to one row per map task before it moves. With the
    year in the key there is a single distinct aggregate (customers);
-3. fold the years: the tiny per-year aggregate is unioned with itself
-   shifted by one year and grouped again, which gives each target year its
-   own values beside the values of the year before.
+3. fold the years: each row of the tiny per-year aggregate is emitted twice,
+   as its own year and as the year after, and grouped again, which gives each
+   target year its own values beside the values of the year before.
 
 Members that are NULL are dropped after grouping, so totals still include
 rows that lack a dimension value.
@@ -114,10 +114,16 @@ def fold_years(per_year: DataFrame, metrics=None, targets: Sequence[int] | None
     With ``targets`` None every year with rows in either role is kept.
     """
     metrics = check_metrics(metrics)
-    base = per_year.select("year", "dimension", "member", "rows", *metrics)
-    current = base.withColumn("_role", F.lit(0))
-    previous = base.withColumn("year", F.col("year") + 1).withColumn("_role", F.lit(1))
-    both = current.unionByName(previous)
+    # Each per-year row serves twice: as the current values of its own year
+    # and as the previous values of the next year. A generator emits both
+    # roles in one pass, so the aggregate below is computed once.
+    roles = F.array(
+        F.struct(F.col("year").alias("target"), F.lit(0).alias("role")),
+        F.struct((F.col("year") + 1).alias("target"), F.lit(1).alias("role")),
+    )
+    both = per_year.select("dimension", "member", "rows", *metrics, F.explode(roles).alias("_r")).select(
+        F.col("_r.target").alias("year"), F.col("_r.role").alias("_role"), "dimension", "member", "rows", *metrics
+    )
     if targets is not None:
         both = both.where(F.col("year").isin([int(t) for t in targets]))
 

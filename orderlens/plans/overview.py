@@ -17,8 +17,10 @@ Sections (``section`` column):
 * ``best_state`` / ``worst_state``: highest and lowest state value.
 
 All sections come from one grouping-sets aggregation by year and month,
-state, category and region (plus totals). The sections reuse its shuffle,
-so the order lines are scanned once however many sections are built.
+state, category and region (plus totals). That aggregate is small (one row
+per member, year and metric) and is checkpointed to the shared folder before
+the sections are cut from it, so the order lines are scanned once however
+many sections are built.
 """
 
 from __future__ import annotations
@@ -38,8 +40,8 @@ from orderlens.functions.change import (
 from orderlens.functions.metrics import METRICS, check_metrics
 from orderlens.operators.filters import STANDARD_CATEGORIES
 from orderlens.operators.summary import breakdown, fold_years, to_long
+from orderlens.sources.workspace import checkpointed
 
-CUR, PREV = F.col("current_value"), F.col("previous_value")
 OVERVIEW_DIMENSIONS = ("month", "state", "category", "region")
 COLUMNS = (
     "year",
@@ -65,8 +67,8 @@ def _shape(df: DataFrame, section: str, **cols: Column) -> DataFrame:
         "member": F.col("member"),
         "label": F.lit(None).cast("string"),
         "position": F.lit(None).cast("int"),
-        "current_value": CUR,
-        "previous_value": PREV,
+        "current_value": F.col("current_value"),
+        "previous_value": F.col("previous_value"),
         "pct_change": F.lit(None).cast("double"),
         "trend": F.lit(None).cast("string"),
     }
@@ -96,8 +98,8 @@ def _sparkline(long: DataFrame) -> DataFrame:
         "metric",
         F.col("month").cast("string").alias("member"),
         F.col("month").alias("position"),
-        F.coalesce(CUR, F.lit(0.0)).alias("current_value"),
-        F.coalesce(PREV, F.lit(0.0)).alias("previous_value"),
+        F.coalesce(F.col("current_value"), F.lit(0.0)).alias("current_value"),
+        F.coalesce(F.col("previous_value"), F.lit(0.0)).alias("previous_value"),
     )
 
 
@@ -111,15 +113,15 @@ def overview_sections(
     years = sorted({int(y) for y in years})
     report_metrics = check_metrics(report_metrics)
     per_year = breakdown(sales, OVERVIEW_DIMENSIONS, METRICS, years=(years[0] - 1, years[-1]), total=True)
-    long = to_long(fold_years(per_year, METRICS, targets=years))
+    long = checkpointed(to_long(fold_years(per_year, METRICS, targets=years)))
     chosen = long.where(F.col("metric").isin(list(report_metrics)))
     dim = F.col("dimension")
 
-    kpi_pct = pct_change(CUR, PREV, "zero")
+    kpi_pct = pct_change(F.col("current_value"), F.col("previous_value"), "zero")
     kpi = _for_report_metrics(long.where(dim == "total"), report_metrics)
     kpi = _shape(kpi, "kpi", report_metric=F.col("report_metric"), pct_change=kpi_pct, trend=trend_strict(kpi_pct))
 
-    spark_pct = pct_change(CUR, PREV, "unguarded")
+    spark_pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
     spark = _for_report_metrics(_sparkline(long), report_metrics)
     spark = _shape(
         spark,
@@ -127,11 +129,11 @@ def overview_sections(
         report_metric=F.col("report_metric"),
         position=F.col("position"),
         pct_change=spark_pct,
-        trend=trend_zero_base_up(spark_pct, CUR, PREV),
+        trend=trend_zero_base_up(spark_pct, F.col("current_value"), F.col("previous_value")),
     )
 
-    prev_month = F.when(F.col("previous_rows") > 0, PREV)
-    month_pct = pct_change(CUR, prev_month, "unguarded")
+    prev_month = F.when(F.col("previous_rows") > 0, F.col("previous_value"))
+    month_pct = pct_change(F.col("current_value"), prev_month, "unguarded")
     month_no = F.col("member").cast("int")
     months = _shape(
         chosen.where((dim == "month") & (F.col("current_rows") > 0)),
@@ -140,14 +142,14 @@ def overview_sections(
         position=month_no,
         previous_value=prev_month,
         pct_change=month_pct,
-        trend=trend_zero_base_up(month_pct, CUR, prev_month),
+        trend=trend_zero_base_up(month_pct, F.col("current_value"), prev_month),
     )
 
     states_long = chosen.where(dim == "state")
     states = _shape(states_long, "states")
 
     codes = lookup.select(F.col("state_name").alias("member"), F.col("state_code"))
-    map_pct = pct_change(CUR, PREV, "both_nonzero")
+    map_pct = pct_change(F.col("current_value"), F.col("previous_value"), "both_nonzero")
     state_map = _shape(
         states_long.join(codes, "member", "inner"),
         "state_map",
@@ -166,30 +168,30 @@ def overview_sections(
         "left",
     )
     cats = cats.withColumns(
-        {"current_value": F.coalesce(CUR, F.lit(0.0)), "previous_value": F.coalesce(PREV, F.lit(0.0))}
+        {"current_value": F.coalesce(F.col("current_value"), F.lit(0.0)), "previous_value": F.coalesce(F.col("previous_value"), F.lit(0.0))}
     )
-    cat_pct = pct_change(CUR, PREV, "unguarded")
+    cat_pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
     categories = _shape(
-        cats, "categories", position=F.col("position"), pct_change=cat_pct, trend=trend_zero_counts_up(cat_pct, CUR, PREV)
+        cats, "categories", position=F.col("position"), pct_change=cat_pct, trend=trend_zero_counts_up(cat_pct, F.col("current_value"), F.col("previous_value"))
     )
 
-    region_pct = pct_change(CUR, PREV, "unguarded")
+    region_pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
     regions = _shape(
-        chosen.where(dim == "region"), "regions", pct_change=region_pct, trend=trend_zero_counts_up(region_pct, CUR, PREV)
+        chosen.where(dim == "region"), "regions", pct_change=region_pct, trend=trend_zero_counts_up(region_pct, F.col("current_value"), F.col("previous_value"))
     )
 
     n_states = states_long.groupBy("year", "metric").agg(
         F.sum(F.when(F.col("current_rows") > 0, 1).otherwise(0)).alias("n_states")
     )
     totals = chosen.where(dim == "total").join(n_states, ["year", "metric"], "left")
-    avg = F.try_divide(CUR, F.col("n_states").cast("double"))
+    avg = F.try_divide(F.col("current_value"), F.col("n_states").cast("double"))
     avg = F.when(F.col("metric") == "customers", avg).otherwise(F.bround(avg, 0))
     national = _shape(totals, "national_average", member=F.lit(None).cast("string"), current_value=avg,
                       previous_value=F.lit(None).cast("double"))
 
     picked = states_long.groupBy("year", "metric").agg(
-        F.min_by(F.struct("member", "current_value"), F.struct(-CUR, F.col("member"))).alias("best"),
-        F.min_by(F.struct("member", "current_value"), F.struct(CUR, F.col("member"))).alias("worst"),
+        F.min_by(F.struct("member", "current_value"), F.struct(-F.col("current_value"), F.col("member"))).alias("best"),
+        F.min_by(F.struct("member", "current_value"), F.struct(F.col("current_value"), F.col("member"))).alias("worst"),
     )
     best = _shape(
         picked, "best_state", member=F.col("best.member"), current_value=F.col("best.current_value"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.calendar import order_year
-from orderlens.operators.cleaning import quarantine_bad_rows
+from orderlens.operators.cleaning import validate_lines
 from orderlens.operators.compare import kpi_yoy
 from orderlens.schema import CLEAN_ORDER_ROWS_SCHEMA, ORDER_ROWS_SCHEMA
 
@@ -92,18 +92,32 @@ def read_orders_by_year(spark: SparkSession, path: str, years: tuple[int, int] |
     return df
 
 
-def write_quarantine_split(raw: DataFrame, quarantine_path: str, clean_path: str) -> DataFrame:
-    """Validate every raw line; write unreadable lines with their reasons and
-    the other lines as typed rows. Returns the quarantine table read back."""
-    quarantined, clean = quarantine_bad_rows(raw)
-    spark = raw.sparkSession
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+def write_quarantine_split(raw: DataFrame, target: str) -> DataFrame:
+    """Validate every raw line once and write both outcomes in one pass.
+
+    Lines with an unreadable value go to ``<target>/outcome=quarantined`` with
+    the failing columns and their text; all other lines go, typed, to
+    ``<target>/outcome=clean``. Each folder is a Parquet table of its own
+    (see :func:`read_quarantine` and :func:`read_clean_lines`). Rerunning
+    replaces both. Returns the quarantine table read back.
+    """
+    checked = validate_lines(raw)
+    outcome = F.when(F.col("quarantined"), F.lit("quarantined")).otherwise(F.lit("clean"))
+    checked.withColumn("outcome", outcome).drop("quarantined").write.mode("overwrite").partitionBy("outcome").parquet(
+        target
+    )
+    return read_quarantine(raw.sparkSession, target)
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """Quarantined lines: file, line, failing columns and their text."""
+    return spark.read.parquet(f"{target}/outcome=quarantined").select(*[f.name for f in QUARANTINE_SCHEMA.fields])
 
 
-def read_clean_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_ORDER_ROWS_SCHEMA).parquet(path)
+def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
+    """Lines that passed validation, as typed order lines."""
+    df = spark.read.parquet(f"{target}/outcome=clean")
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_ORDER_ROWS_SCHEMA.fields])
 
 
 __all__ = [
@@ -114,5 +128,6 @@ __all__ = [
     "write_orders_by_year",
     "read_orders_by_year",
     "write_quarantine_split",
+    "read_quarantine",
     "read_clean_lines",
 ]

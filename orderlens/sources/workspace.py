@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -28,3 +28,20 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/orderlens/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised once in the shared checkpoint folder, lineage cut.
+
+    Used for small aggregates that several report sections read, so the fact
+    table behind them is scanned once. The files live on shared storage, so
+    losing an executor does not lose them. Without a checkpoint folder the
+    plan is returned unchanged and Spark recomputes it where needed.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        d = df.sparkSession.conf.get(CHECKPOINT_DIR_KEY, None)
+        if not d:
+            return df
+        sc.setCheckpointDir(d)
+    return df.checkpoint(eager=True)
