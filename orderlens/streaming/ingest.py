@@ -53,20 +53,28 @@ PAIRS_SCHEMA = T.StructType(
 )
 
 
-def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Raw delivered lines from ``landing`` as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(RAW_ORDER_ROWS_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(landing)
-    )
+def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Raw delivered lines from ``landing`` as a stream.
+
+    By default each micro-batch takes every file that arrived since the
+    last one, so the lines of one delivery are processed together and the
+    watermark moves only between deliveries. ``files_per_trigger`` caps the
+    files per micro-batch (oldest first) when deliveries are very large.
+    """
+    reader = spark.readStream.schema(RAW_ORDER_ROWS_SCHEMA)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
 
-def clean_order_stream(raw: DataFrame, delay: str = "1 day") -> DataFrame:
+def clean_order_stream(raw: DataFrame, delay: str = "7 days") -> DataFrame:
     """Remove repeated deliveries of a file line, then clean each line into a typed row.
 
-    ``delay`` bounds how far apart in load time the copies of one line may
-    arrive; it only limits how long their key is remembered.
+    The stream must arrive in load order up to ``delay``: a line whose load
+    time is more than ``delay`` older than the newest load time already seen
+    is behind the watermark and is dropped by the deduplication, so
+    ``delay`` must cover how far deliveries can be out of load order. It
+    also bounds how long a line's key is remembered.
     """
     deduped = raw.withWatermark("loaded_at", delay).dropDuplicates(["source_file", "line_no", "loaded_at"])
     return clean_raw_order_rows(deduped)
