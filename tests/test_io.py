@@ -60,8 +60,24 @@ def test_quarantine_split_covers_every_line_once(spark, raw, scratch):
     assert q.count() + clean.count() == keys.count()
     assert q.join(clean, ["source_file", "line_no"]).count() == 0
     assert q.where(F.size("bad_columns") == 0).count() == 0
-    expected_q, _ = quarantine_bad_rows(raw)
+    expected_q, expected_clean = quarantine_bad_rows(raw)
     assert sorted_rows(q.collect()) == sorted_rows(expected_q.collect())
+    assert sorted_rows(clean.collect()) == sorted_rows(expected_clean.collect())
+
+
+def test_quarantine_clean_half_matches_reference_sql(spark, data_root, scratch):
+    import duckdb
+
+    from orderlens.reference_sql import reference_sql
+
+    tables = f"{data_root}/odd"
+    sinks.write_quarantine_split(read_raw_order_rows(spark, tables), f"{scratch}/split")
+    clean = sinks.read_clean_lines(spark, f"{scratch}/split")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW raw_order_rows AS SELECT * FROM read_parquet('{tables}/raw_order_rows.parquet')")
+    rel = con.sql(reference_sql("quarantine_clean_lines"))
+    assert clean.columns == rel.columns
+    assert sorted_rows(clean.collect()) == sorted_rows(rel.fetchall())
 
 
 def expected_loaded(raw):

@@ -24,9 +24,13 @@ def tables(request, data_root):
     return path, duck(path)
 
 
+# SQL for a result that is not a job of its own; compared in test_io.py.
+CHECKED_ELSEWHERE = {"quarantine_clean_lines"}
+
+
 def test_every_sql_file_has_a_job():
     assert len(NAMES) >= 60
-    assert set(reference_sql_files()) == set(NAMES)
+    assert set(reference_sql_files()) == set(NAMES) | CHECKED_ELSEWHERE
 
 
 @pytest.mark.parametrize("name", NAMES)
