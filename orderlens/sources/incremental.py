@@ -72,34 +72,35 @@ def next_batch(raw: DataFrame, ledger: DataFrame, files_per_run: int) -> DataFra
 
 
 def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64) -> int:
-    """Load one batch of new files into ``target``; returns the number of files loaded."""
+    """Load one batch of new files into ``target``; returns the number of files loaded.
+
+    The batch's file names (at most ``files_per_run``) come back to the Spark
+    driver once, so the data write and the ledger entry name the same files
+    even if more files arrive meanwhile, and the raw table is read through a
+    pushed-down ``source_file IN (...)`` filter.
+    """
     ledger = read_ledger(spark, target)
     last = ledger.agg(F.max("batch").alias("b")).first()["b"]
     batch_no = 0 if last is None else int(last) + 1
-    batch = next_batch(raw, ledger, files_per_run)
-    # The chosen files are written down before any data, so the data write and
-    # the ledger entry agree on them even if the raw table grows meanwhile.
-    staged = f"{target}/staging/batch_{batch_no}"
-    batch.write.mode("overwrite").parquet(staged)
-    chosen = spark.read.schema(FILES_SCHEMA).parquet(staged)
-    n_files = chosen.count()
-    if n_files == 0:
+    chosen = [(r["source_file"], r["first_loaded"]) for r in next_batch(raw, ledger, files_per_run).collect()]
+    if not chosen:
         return 0
-    lines = raw.join(chosen.select("source_file"), "source_file", "left_semi").dropDuplicates(
-        ["source_file", "line_no"]
-    )
-    typed = clean_raw_order_rows(lines)
-    typed.write.mode("overwrite").parquet(f"{_data_path(target)}/batch={batch_no}")
-    chosen.coalesce(1).write.mode("overwrite").parquet(f"{_ledger_path(target)}/batch={batch_no}")
-    return n_files
+    names = [name for name, _ in chosen]
+    lines = raw.where(F.col("source_file").isin(names)).dropDuplicates(["source_file", "line_no"])
+    clean_raw_order_rows(lines).write.mode("overwrite").parquet(f"{_data_path(target)}/batch={batch_no}")
+    files = spark.createDataFrame(chosen, FILES_SCHEMA).coalesce(1)
+    files.write.mode("overwrite").parquet(f"{_ledger_path(target)}/batch={batch_no}")
+    return len(chosen)
 
 
-def load_all(spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64, max_runs: int | None = None) -> DataFrame:
+def load_all(
+    spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64, max_runs: int | None = None
+) -> DataFrame:
     """Run :func:`load_next_batch` until no new file is left (or ``max_runs`` runs)."""
     runs = 0
     while max_runs is None or runs < max_runs:
         runs += 1
-        if load_next_batch(spark, raw, target, files_per_run) == 0:
+        if load_next_batch(spark, raw, target, files_per_run) < files_per_run:
             break
     return read_loaded(spark, target)
 
