@@ -207,6 +207,16 @@ def monthly_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "
     return compare.monthly_yoy(sales, y, metric)
 
 
+def sub_category_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return compare.sub_category_yoy(sales, y, metric)
+
+
+def customer_retention(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return compare.customer_retention(sales, y)
+
+
 def breakdown_cube(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.breakdown_cube(sales, y)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.calendar import month_abbr
+from orderlens.functions.calendar import in_years, month_abbr, year_start
 from orderlens.functions.change import (
     pct_change,
     raw_change,
@@ -25,7 +25,6 @@ from orderlens.functions.metrics import METRICS, check_metric
 from orderlens.operators.aggregates import member_spine
 from orderlens.operators.filters import STANDARD_CATEGORIES
 from orderlens.operators.summary import (
-    DIMENSIONS,
     breakdown,
     compare_years,
     fold_years,
@@ -192,7 +191,51 @@ def monthly_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFra
     )
 
 
-def breakdown_cube(sales: DataFrame, year: int, dims: Sequence[str] = DIMENSIONS) -> DataFrame:
+def sub_category_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame:
+    """Each sub-category against the year before; absent side 0, no change on a
+    zero base, up when the change is above 0 or the base is 0 and it grew."""
+    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    return dimension_yoy(sales, year, metric, "sub_category").select(
+        F.col("member").alias("sub_category"),
+        "current_value",
+        "previous_value",
+        pct.alias("pct_change"),
+        trend_zero_base_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend"),
+    )
+
+
+def customer_retention(sales: DataFrame, year: int) -> DataFrame:
+    """Customers of ``year`` split by whether they also ordered the year before.
+
+    One row: customers of the year, of the year before, retained (both),
+    new (this year only), lapsed (last year only) and the retained share of
+    last year's customers in percent (NULL without customers last year).
+    One aggregation per customer (combined map-side, so a customer with a
+    large share of rows costs no more), then a global count.
+    """
+    rows = sales.where(in_years(year - 1, year)).where(F.col("customer_id").isNotNull())
+    per_customer = rows.groupBy("customer_id").agg(
+        F.max((F.col("order_date") >= F.lit(year_start(year))).cast("int")).alias("cur"),
+        F.max((F.col("order_date") < F.lit(year_start(year))).cast("int")).alias("prev"),
+    )
+    counts = per_customer.agg(
+        F.count(F.when(F.col("cur") == 1, 1)).alias("customers"),
+        F.count(F.when(F.col("prev") == 1, 1)).alias("previous_customers"),
+        F.count(F.when((F.col("cur") == 1) & (F.col("prev") == 1), 1)).alias("retained"),
+        F.count(F.when((F.col("cur") == 1) & (F.col("prev") == 0), 1)).alias("new"),
+        F.count(F.when((F.col("cur") == 0) & (F.col("prev") == 1), 1)).alias("lapsed"),
+    )
+    rate = F.try_divide(F.col("retained").cast("double"), F.col("previous_customers").cast("double")) * F.lit(100.0)
+    return counts.select(
+        F.lit(int(year)).cast("int").alias("year"),
+        *[F.col(c).cast("bigint").alias(c) for c in ("customers", "previous_customers", "retained", "new", "lapsed")],
+        rate.alias("retention_pct"),
+    )
+
+
+def breakdown_cube(
+    sales: DataFrame, year: int, dims: Sequence[str] = ("month", "state", "segment", "ship_mode", "region", "category")
+) -> DataFrame:
     """All breakdowns the reports use, for ``year`` and the year before, in one pass.
 
     One row per year, dimension, non-NULL member and metric.
@@ -219,4 +262,6 @@ __all__ = [
     "trend_rules",
     "monthly_yoy",
     "breakdown_cube",
+    "sub_category_yoy",
+    "customer_retention",
 ]

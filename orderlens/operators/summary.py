@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.calendar import in_years, order_month, order_year
 from orderlens.functions.metrics import METRICS, as_value, check_metrics, metric_agg
 
-DIMENSIONS = ("month", "state", "segment", "ship_mode", "region", "category")
+DIMENSIONS = ("month", "state", "segment", "ship_mode", "region", "category", "sub_category")
 TOTAL = "total"
 
 

@@ -170,3 +170,16 @@ def test_years_without_predecessor_or_rows(sales, lookup, year):
     rankings.best_worst_state(sales, year).collect()
     geo.mapped_state_average(sales, lookup, year).collect()
     assert filters.filter_year(sales, year).count() == (1 if year == 2020 else 0)
+
+
+def test_customer_retention(sales):
+    r = compare.customer_retention(sales, Y).first()
+    assert (r.customers, r.previous_customers, r.retained, r.new, r.lapsed) == (4, 3, 2, 2, 1)
+    assert round(r.retention_pct, 2) == 66.67
+
+
+def test_sub_category_yoy(sales):
+    got = {r.sub_category: (r.current_value, r.previous_value, r.trend) for r in compare.sub_category_yoy(sales, Y).collect()}
+    assert got["Chairs"] == (1350.5, 1000.0, "up")
+    assert got["Paper"] == (0.0, 500.0, "down")
+    assert got["Repair"] == (150.0, 0.0, "up")
