@@ -358,8 +358,6 @@ def overview_report(spark: SparkSession, tables_dir: str, year=None, metric: str
 def overview_recent_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = read_order_rows(spark, tables_dir)
     years = overview.recent_year_list(sales)
-    if not years:
-        return overview.overview_sections(sales, read_state_lookup(spark, tables_dir), [0]).limit(0)
     return overview.overview_recent_years(sales, read_state_lookup(spark, tables_dir), years)
 
 

@@ -29,6 +29,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlens.functions.calendar import month_abbr
 from orderlens.functions.change import (
@@ -43,18 +44,22 @@ from orderlens.operators.summary import breakdown, fold_years, to_long
 from orderlens.sources.workspace import checkpointed
 
 OVERVIEW_DIMENSIONS = ("month", "state", "category", "region")
-COLUMNS = (
-    "year",
-    "report_metric",
-    "section",
-    "metric",
-    "member",
-    "label",
-    "position",
-    "current_value",
-    "previous_value",
-    "pct_change",
-    "trend",
+
+
+OVERVIEW_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.IntegerType()),
+        T.StructField("report_metric", T.StringType()),
+        T.StructField("section", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("member", T.StringType()),
+        T.StructField("label", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("current_value", T.DoubleType()),
+        T.StructField("previous_value", T.DoubleType()),
+        T.StructField("pct_change", T.DoubleType()),
+        T.StructField("trend", T.StringType()),
+    ]
 )
 
 
@@ -73,7 +78,7 @@ def _shape(df: DataFrame, section: str, **cols: Column) -> DataFrame:
         "trend": F.lit(None).cast("string"),
     }
     defaults.update(cols)
-    return df.select(*[defaults[c].alias(c) for c in COLUMNS])
+    return df.select(*[defaults[f.name].cast(f.dataType).alias(f.name) for f in OVERVIEW_SCHEMA.fields])
 
 
 def _for_report_metrics(df: DataFrame, report_metrics: Sequence[str]) -> DataFrame:
@@ -112,6 +117,8 @@ def overview_sections(
     """Overview tables for every year in ``years`` and every metric in ``report_metrics``."""
     years = sorted({int(y) for y in years})
     report_metrics = check_metrics(report_metrics)
+    if not years:
+        return sales.sparkSession.createDataFrame([], OVERVIEW_SCHEMA)
     per_year = breakdown(sales, OVERVIEW_DIMENSIONS, METRICS, years=(years[0] - 1, years[-1]), total=True)
     long = checkpointed(to_long(fold_years(per_year, METRICS, targets=years)))
     chosen = long.where(F.col("metric").isin(list(report_metrics)))
@@ -226,4 +233,4 @@ def recent_year_list(sales: DataFrame, n: int = 3) -> list[int]:
     return [r["year"] for r in recent_years(sales, n).collect()]
 
 
-__all__ = ["COLUMNS", "overview_sections", "overview_report", "overview_recent_years", "recent_year_list"]
+__all__ = ["OVERVIEW_SCHEMA", "overview_sections", "overview_report", "overview_recent_years", "recent_year_list"]

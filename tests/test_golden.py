@@ -183,3 +183,29 @@ def test_sub_category_yoy(sales):
     assert got["Chairs"] == (1350.5, 1000.0, "up")
     assert got["Paper"] == (0.0, 500.0, "down")
     assert got["Repair"] == (150.0, 0.0, "up")
+
+
+def test_overview_of_an_empty_table(spark, lookup):
+    from orderlens.plans import overview
+    from orderlens.schema import ORDER_ROWS_SCHEMA
+
+    empty = spark.createDataFrame([], ORDER_ROWS_SCHEMA)
+    years = overview.recent_year_list(empty)
+    assert years == []
+    assert overview.overview_recent_years(empty, lookup, years).count() == 0
+    assert filters.latest_year(empty).first().latest_year is None
+
+
+def test_overview_sections(sales, lookup):
+    from orderlens.plans import overview
+
+    df = overview.overview_report(sales, lookup, Y, "revenue")
+    sections = {r.section for r in df.select("section").distinct().collect()}
+    assert sections == {
+        "kpi", "sparkline", "months", "states", "state_map", "categories", "regions",
+        "national_average", "best_state", "worst_state",
+    }
+    best = df.where("section = 'best_state'").first()
+    assert (best.member, best.current_value) == ("Texas", 1500.0)
+    nat = df.where("section = 'national_average' AND metric = 'revenue'").first()
+    assert nat.current_value == 500.0
