@@ -99,19 +99,22 @@ def validate_lines(raw: DataFrame) -> DataFrame:
     Copies of a line are identical, so keeping one per key loses nothing.
     """
     lines = raw.dropDuplicates(["source_file", "line_no"])
-    flagged = bad_value_flags(lines)
+    present_load = [c for c in LOAD_COLUMNS if c in raw.columns]
+    # Parse once; the text of the checked columns rides along so a value can
+    # be judged bad (given, yet NULL after parsing) without parsing it again.
+    typed = lines.select(
+        *present_load, *typed_columns(), *[F.col(c).alias(f"_text_{c}") for c in CHECKED_COLUMNS]
+    )
+    bad = {c: ~is_null_marker(f"_text_{c}") & F.col(c).isNull() for c in CHECKED_COLUMNS}
     any_bad = F.lit(False)
     for c in CHECKED_COLUMNS:
-        any_bad = any_bad | F.col(f"_bad_{c}")
-    names = F.filter(
-        F.array(*[F.when(F.col(f"_bad_{c}"), F.lit(c)) for c in CHECKED_COLUMNS]), lambda x: x.isNotNull()
-    )
-    texts = F.array_compact(F.array(*[F.when(F.col(f"_bad_{c}"), F.col(c)) for c in CHECKED_COLUMNS]))
-    present_load = [c for c in LOAD_COLUMNS if c in raw.columns]
+        any_bad = any_bad | bad[c]
+    names = F.filter(F.array(*[F.when(bad[c], F.lit(c)) for c in CHECKED_COLUMNS]), lambda x: x.isNotNull())
+    texts = F.array_compact(F.array(*[F.when(bad[c], F.col(f"_text_{c}")) for c in CHECKED_COLUMNS]))
     return with_calendar(
-        flagged.select(
+        typed.select(
             *present_load,
-            *typed_columns(),
+            *BUSINESS_COLUMNS,
             names.alias("bad_columns"),
             texts.alias("raw_text"),
             any_bad.alias("quarantined"),
