@@ -70,7 +70,7 @@ def month_name(month: Column) -> Column:
 def latest_year_value(sales: DataFrame) -> int | None:
     """The greatest order year, as a Python int.
 
-    One scalar comes back to the driver so that later year filters are
+    One scalar comes back to the Spark driver so that later year filters are
     literals Spark can push into the scan.
     """
     row = sales.agg(F.max("order_date").alias("d")).first()

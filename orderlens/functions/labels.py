@@ -2,7 +2,7 @@
 
 Rounding is half to even and happens before formatting, so
 ``format_number`` only inserts separators. Money puts the minus sign after
-the dollar sign ('$-50'), as the dashboard showed it.
+the dollar sign ('$-50').
 """
 
 from __future__ import annotations

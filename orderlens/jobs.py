@@ -2,7 +2,7 @@
 
 A job reads the tables it needs (``order_rows``, ``raw_order_rows``,
 ``state_lookup``, ``report_requests``), applies one operator with the
-dashboard's defaults and returns the result as a DataFrame without running
+reports' defaults and returns the result as a DataFrame without running
 it. Defaults: the latest order year, the revenue metric, states for
 rankings, the three standard categories.
 

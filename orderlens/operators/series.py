@@ -71,7 +71,8 @@ def sparkline_yoy_by_position(sales: DataFrame, year: int) -> DataFrame:
     """The two gap-filled series paired point by point, cut to the shorter one.
 
     Point ``i`` of the year is paired with point ``i`` of the year before,
-    whatever their calendar months, as the original sparklines did.
+    whatever their calendar months, as a chart that plots both series from
+    its first point does.
     """
     s = _series_long(sales, year)
     cur = s.where(F.col("year") == year).select(

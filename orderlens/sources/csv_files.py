@@ -1,6 +1,6 @@
 """Loading delivered order CSV files, bound by header name, with line numbers.
 
-A delivered file has a header line of the original column names followed
+A delivered file has a header line of column names ('Order ID', ...) followed
 by one order line per row; files may order or omit the display-only columns.
 The loader keeps each line's file name and line number so that a typed row
 can always be traced back to its file line.
