@@ -81,9 +81,10 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     parsed = F.from_csv(F.col("value"), _FIELDS.simpleString(), _CSV_OPTIONS)
     fields = [F.col("_f").getField(f"f{i}") for i in range(MAX_FIELDS)]
 
-    headers = lines.where(F.col("line_no") == 1).select(
-        "file_path", F.array(*[parsed.getField(f"f{i}") for i in range(MAX_FIELDS)]).alias("_names")
-    )
+    # A byte-order mark some tools write before the first header is not part of the name.
+    names = F.array(*[parsed.getField(f"f{i}") for i in range(MAX_FIELDS)])
+    names = F.transform(names, lambda n: F.regexp_replace(n, "^\ufeff", ""))
+    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("_names"))
     positions = headers.select(
         "file_path",
         *[F.array_position("_names", F.lit(h)).cast("int").alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],

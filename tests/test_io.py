@@ -130,6 +130,14 @@ def test_csv_binds_by_header_name_and_numbers_lines(spark, scratch):
     assert (b.order_id, b.revenue, b.state, b.customer_name, b.city, b.sub_category) == ("B-1", "$5.00", "Ohio", None, None, None)
 
 
+def test_csv_with_byte_order_mark_and_crlf(spark, scratch):
+    folder = f"{scratch}/in"
+    text = "\ufeff" + HEADER + "\r\nW-1,1/2/2020,1/3/2020,First Class,C1,Al,Consumer,Elm,Texas,Central,Furniture,Chairs,$2.00,1,$0.50\r\n"
+    write(folder, "w.csv", text)
+    (row,) = read_order_csv(spark, folder).collect()
+    assert (row.line_no, row.order_id, row.profit) == (2, "W-1", "$0.50")
+
+
 def test_csv_missing_required_header_fails(spark, scratch):
     folder = f"{scratch}/in"
     write(folder, "c.csv", "Order ID,Order Date\nC-1,1/1/2020\n")
