@@ -16,11 +16,13 @@ Sections (``section`` column):
 * ``national_average``: the year's total over its number of states;
 * ``best_state`` / ``worst_state``: highest and lowest state value.
 
-All sections come from one grouping-sets aggregation by year and month,
-state, category and region (plus totals). That aggregate is small (one row
-per member, year and metric) and is checkpointed to the shared folder before
-the sections are cut from it, so the order lines are scanned once however
-many sections are built.
+All sections come from grouping-sets aggregations by year and month, state,
+category and region (plus totals): one when every metric is chosen, else one
+for the four headline metrics by total and month and one for the chosen
+metric by state, category and region. The result is small (one row per
+member, year and metric) and is checkpointed to the shared folder before the
+sections are cut from it, so the order lines are read by those aggregations
+only, however many sections are built.
 """
 
 from __future__ import annotations
@@ -119,8 +121,22 @@ def overview_sections(
     report_metrics = check_metrics(report_metrics)
     if not years:
         return sales.sparkSession.createDataFrame([], OVERVIEW_SCHEMA)
-    per_year = breakdown(sales, OVERVIEW_DIMENSIONS, METRICS, years=(years[0] - 1, years[-1]), total=True)
-    long = checkpointed(to_long(fold_years(per_year, METRICS, targets=years)))
+    span = (years[0] - 1, years[-1])
+    if set(report_metrics) == set(METRICS):
+        per_year = breakdown(sales, OVERVIEW_DIMENSIONS, METRICS, years=span, total=True)
+        long = to_long(fold_years(per_year, METRICS, targets=years))
+    else:
+        # Only the KPI and sparkline sections need all four metrics, and only
+        # over totals and months; the other sections need just the chosen
+        # metrics, so distinct customers are not counted per state, category
+        # and region unless customers is chosen.
+        kpis = breakdown(sales, ["month"], METRICS, years=span, total=True)
+        chosen_dims = [d for d in OVERVIEW_DIMENSIONS if d != "month"]
+        members = breakdown(sales, chosen_dims, report_metrics, years=span)
+        long = to_long(fold_years(kpis, METRICS, targets=years)).unionByName(
+            to_long(fold_years(members, report_metrics, targets=years), report_metrics)
+        )
+    long = checkpointed(long)
     chosen = long.where(F.col("metric").isin(list(report_metrics)))
     dim = F.col("dimension")
 

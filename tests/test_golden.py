@@ -209,3 +209,17 @@ def test_overview_sections(sales, lookup):
     assert (best.member, best.current_value) == ("Texas", 1500.0)
     nat = df.where("section = 'national_average' AND metric = 'revenue'").first()
     assert nat.current_value == 500.0
+
+
+@pytest.mark.parametrize("metric", ["revenue", "customers"])
+def test_overview_for_one_metric_equals_the_all_metric_overview(spark, data_root, metric):
+    from conftest import sorted_rows
+    from orderlens.plans import overview
+    from orderlens.sources.tables import read_order_rows
+
+    tables = f"{data_root}/sf0.001"
+    sales = read_order_rows(spark, tables)
+    lookup = read_state_lookup(spark, tables)
+    one = overview.overview_sections(sales, lookup, [2020, 2021], [metric])
+    every = overview.overview_sections(sales, lookup, [2020, 2021]).where(F.col("report_metric") == metric)
+    assert sorted_rows(one.collect()) == sorted_rows(every.collect())
