@@ -21,6 +21,16 @@ from pyspark.sql import functions as F
 POLICIES = ("zero", "unguarded", "both_nonzero", "positive_base")
 
 
+def cur() -> Column:
+    """The ``current_value`` column of a comparison table."""
+    return F.col("current_value")
+
+
+def prev() -> Column:
+    """The ``previous_value`` column of a comparison table."""
+    return F.col("previous_value")
+
+
 def raw_change(cur: Column, prev: Column) -> Column:
     """(cur - prev) / prev * 100, NULL when prev is 0 or NULL."""
     return F.try_divide(cur - prev, prev) * F.lit(100.0)

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import in_years, month_abbr, year_start
 from orderlens.functions.change import (
+    cur,
     pct_change,
+    prev,
     raw_change,
     trend_strict,
     trend_zero_base_up,
@@ -46,7 +48,7 @@ def kpi_yoy(sales: DataFrame, year: int) -> DataFrame:
     Always four rows. The change is 0 on a zero base; 'up' means above 0.
     """
     t = to_long(year_totals(sales, year))
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "zero")
+    pct = pct_change(cur(), prev(), "zero")
     return t.select(
         "metric", "current_value", "previous_value", pct.alias("pct_change"), trend_strict(pct).alias("trend")
     )
@@ -83,7 +85,7 @@ def kpi_history(sales: DataFrame) -> DataFrame:
         "metric",
         "current_value",
         "previous_value",
-        pct_change(F.col("current_value"), F.col("previous_value"), "zero").alias("pct_change"),
+        pct_change(cur(), prev(), "zero").alias("pct_change"),
     )
 
 
@@ -107,13 +109,13 @@ def state_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame
 def region_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame:
     """Each region against the year before; no change on a zero base, and a
     zero change counts as up."""
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    pct = pct_change(cur(), prev(), "unguarded")
     return dimension_yoy(sales, year, metric, "region").select(
         F.col("member").alias("region"),
         "current_value",
         "previous_value",
         pct.alias("pct_change"),
-        trend_zero_counts_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend"),
+        trend_zero_counts_up(pct, cur(), prev()).alias("trend"),
     )
 
 
@@ -132,17 +134,17 @@ def category_yoy(
     joined = spine.join(F.broadcast(values), "category", "left").select(
         "position",
         "category",
-        F.coalesce(F.col("current_value"), F.lit(0.0)).alias("current_value"),
-        F.coalesce(F.col("previous_value"), F.lit(0.0)).alias("previous_value"),
+        F.coalesce(cur(), F.lit(0.0)).alias("current_value"),
+        F.coalesce(prev(), F.lit(0.0)).alias("previous_value"),
     )
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    pct = pct_change(cur(), prev(), "unguarded")
     return joined.select(
         F.col("position").cast("int").alias("position"),
         "category",
         "current_value",
         "previous_value",
         pct.alias("pct_change"),
-        trend_zero_counts_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend"),
+        trend_zero_counts_up(pct, cur(), prev()).alias("trend"),
     )
 
 
@@ -152,22 +154,22 @@ def pct_change_policies(sales: DataFrame, year: int, metric: str = "revenue") ->
         F.col("member").alias("state"),
         "current_value",
         "previous_value",
-        pct_change(F.col("current_value"), F.col("previous_value"), "zero").alias("pct_zero"),
-        pct_change(F.col("current_value"), F.col("previous_value"), "unguarded").alias("pct_unguarded"),
-        pct_change(F.col("current_value"), F.col("previous_value"), "both_nonzero").alias("pct_both_nonzero"),
-        pct_change(F.col("current_value"), F.col("previous_value"), "positive_base").alias("pct_positive_base"),
+        pct_change(cur(), prev(), "zero").alias("pct_zero"),
+        pct_change(cur(), prev(), "unguarded").alias("pct_unguarded"),
+        pct_change(cur(), prev(), "both_nonzero").alias("pct_both_nonzero"),
+        pct_change(cur(), prev(), "positive_base").alias("pct_positive_base"),
     )
 
 
 def trend_rules(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame:
     """Each region's trend under the strict rule and the rule where no change is up."""
-    pct = raw_change(F.col("current_value"), F.col("previous_value"))
+    pct = raw_change(cur(), prev())
     return dimension_yoy(sales, year, metric, "region").select(
         F.col("member").alias("region"),
         "current_value",
         "previous_value",
-        trend_zero_base_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend_strict"),
-        trend_zero_counts_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend_zero_up"),
+        trend_zero_base_up(pct, cur(), prev()).alias("trend_strict"),
+        trend_zero_counts_up(pct, cur(), prev()).alias("trend_zero_up"),
     )
 
 
@@ -178,29 +180,29 @@ def monthly_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFra
     and a 'down' trend.
     """
     d = dimension_yoy(sales, year, metric, "month").where(F.col("current_rows") > 0)
-    prev = F.when(F.col("previous_rows") > 0, F.col("previous_value"))
-    pct = pct_change(F.col("current_value"), prev, "unguarded")
+    prev_seen = F.when(F.col("previous_rows") > 0, prev())
+    pct = pct_change(cur(), prev_seen, "unguarded")
     month = F.col("member").cast("int")
     return d.select(
         month.alias("month"),
         month_abbr(month).alias("month_label"),
         "current_value",
-        prev.alias("previous_value"),
+        prev_seen.alias("previous_value"),
         pct.alias("pct_change"),
-        trend_zero_base_up(pct, F.col("current_value"), prev).alias("trend"),
+        trend_zero_base_up(pct, cur(), prev_seen).alias("trend"),
     )
 
 
 def sub_category_yoy(sales: DataFrame, year: int, metric: str = "revenue") -> DataFrame:
     """Each sub-category against the year before; absent side 0, no change on a
     zero base, up when the change is above 0 or the base is 0 and it grew."""
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    pct = pct_change(cur(), prev(), "unguarded")
     return dimension_yoy(sales, year, metric, "sub_category").select(
         F.col("member").alias("sub_category"),
         "current_value",
         "previous_value",
         pct.alias("pct_change"),
-        trend_zero_base_up(pct, F.col("current_value"), F.col("previous_value")).alias("trend"),
+        trend_zero_base_up(pct, cur(), prev()).alias("trend"),
     )
 
 

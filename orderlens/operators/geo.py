@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.change import pct_change, trend_strict
+from orderlens.functions.change import cur, pct_change, prev, trend_strict
 from orderlens.operators.compare import dimension_yoy
 
 
@@ -35,7 +35,7 @@ def state_map_yoy(sales: DataFrame, lookup: DataFrame, year: int, metric: str =
     absent); a change only where both years are non-zero."""
     d = dimension_yoy(sales, year, metric, "state")
     codes = lookup.select(F.col("state_name").alias("member"), "state_code")
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "both_nonzero")
+    pct = pct_change(cur(), prev(), "both_nonzero")
     return d.join(codes, "member", "inner").select(
         "state_code",
         F.col("member").alias("state"),

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.change import pct_change, trend_strict
+from orderlens.functions.change import cur, pct_change, prev, trend_strict
 from orderlens.functions.metrics import check_metric
 from orderlens.operators.aggregates import member_spine, metric_by
 from orderlens.operators.compare import dimension_yoy
@@ -65,7 +65,7 @@ def ranked_yoy(sales: DataFrame, year: int, metric: str = "revenue", dimension:
     limit = rank_limit(dimension)
     if limit is not None:
         out = out.where(F.col("rank") <= limit)
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "zero")
+    pct = pct_change(cur(), prev(), "zero")
     return out.select(
         "rank", "member", "current_value", "previous_value", pct.alias("pct_change"), trend_strict(pct).alias("trend")
     )
@@ -96,8 +96,8 @@ def best_worst_state(sales: DataFrame, year: int, metric: str = "revenue") -> Da
     """
     d = dimension_yoy(sales, year, metric, "state")
     picked = d.agg(
-        F.min_by(F.struct(F.col("member"), F.col("current_value")), F.struct(-F.col("current_value"), F.col("member"))).alias("best"),
-        F.min_by(F.struct(F.col("member"), F.col("current_value")), F.struct(F.col("current_value"), F.col("member"))).alias("worst"),
+        F.min_by(F.struct(F.col("member"), cur()), F.struct(-cur(), F.col("member"))).alias("best"),
+        F.min_by(F.struct(F.col("member"), cur()), F.struct(cur(), F.col("member"))).alias("worst"),
     )
     entries = F.array(
         F.struct(F.lit("best").alias("kind"), F.col("best.member").alias("state"), F.col("best.current_value").alias("value")),
@@ -133,7 +133,7 @@ def share_of_max(
             part = members.select(
                 F.lit("category").alias("dimension"),
                 F.col("category").alias("member"),
-                F.coalesce(F.col("current_value"), F.lit(0.0)).alias("current_value"),
+                F.coalesce(cur(), F.lit(0.0)).alias("current_value"),
             )
         elif dim == "region":
             part = dimension_yoy(sales, year, metric, "region").select(
@@ -145,8 +145,8 @@ def share_of_max(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    top = F.max(F.col("current_value")).over(Window.partitionBy("dimension"))
-    share = F.when(top != 0, F.try_divide(F.col("current_value"), F.lit(1.2) * top))
+    top = F.max(cur()).over(Window.partitionBy("dimension"))
+    share = F.when(top != 0, F.try_divide(cur(), F.lit(1.2) * top))
     return out.select("dimension", "member", "current_value", share.alias("share"))
 
 

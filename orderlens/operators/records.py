@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import month_abbr, month_name
+from orderlens.functions.change import cur, pct_change, prev
 from orderlens.functions.labels import (
     count_label,
     date_label,
@@ -27,7 +28,6 @@ from orderlens.operators.compare import dimension_yoy
 from orderlens.operators.filters import filter_year, shipping_days_column
 from orderlens.operators.rankings import ranked_yoy
 from orderlens.operators.summary import year_totals
-from orderlens.functions.change import pct_change
 
 
 def _record_money(c: str):
@@ -96,14 +96,14 @@ def report_labels(sales: DataFrame, year: int, metric: str = "revenue") -> DataF
     """
     metric = check_metric(metric)
     d = dimension_yoy(sales, year, metric, "month").where(F.col("current_rows") > 0)
-    prev = F.when(F.col("previous_rows") > 0, F.col("previous_value"))
-    pct = pct_change(F.col("current_value"), prev, "unguarded")
+    prev_seen = F.when(F.col("previous_rows") > 0, prev())
+    pct = pct_change(cur(), prev_seen, "unguarded")
     month = F.col("member").cast("int")
     return d.select(
         month.alias("month"),
         month_abbr(month).alias("month_abbr"),
         month_name(month).alias("month_name"),
-        metric_label(metric, F.col("current_value")).alias("value_label"),
+        metric_label(metric, cur()).alias("value_label"),
         F.coalesce(percent_label(pct), F.lit(" ")).alias("pct_label"),
     )
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.change import pct_change, trend_zero_base_up
+from orderlens.functions.change import cur, pct_change, prev, trend_zero_base_up
 from orderlens.functions.metrics import METRICS, check_metric
 from orderlens.operators.aggregates import metric_by_month
 from orderlens.operators.summary import breakdown
@@ -53,16 +53,16 @@ def _series_long(sales: DataFrame, year: int) -> DataFrame:
 
 
 def _with_change(df: DataFrame) -> DataFrame:
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
-    return df.withColumns({"pct_change": pct, "trend": trend_zero_base_up(pct, F.col("current_value"), F.col("previous_value"))})
+    pct = pct_change(cur(), prev(), "unguarded")
+    return df.withColumns({"pct_change": pct, "trend": trend_zero_base_up(pct, cur(), prev())})
 
 
 def sparkline_yoy(sales: DataFrame, year: int) -> DataFrame:
     """The two gap-filled series paired by calendar month, for all four metrics."""
     s = _series_long(sales, year)
-    cur = s.where(F.col("year") == year).select("metric", "month", F.col("value").alias("current_value"))
-    prev = s.where(F.col("year") == year - 1).select("metric", "month", F.col("value").alias("previous_value"))
-    return _with_change(cur.join(prev, ["metric", "month"], "inner")).select(
+    this_year = s.where(F.col("year") == year).select("metric", "month", F.col("value").alias("current_value"))
+    last_year = s.where(F.col("year") == year - 1).select("metric", "month", F.col("value").alias("previous_value"))
+    return _with_change(this_year.join(last_year, ["metric", "month"], "inner")).select(
         "metric", "month", "current_value", "previous_value", "pct_change", "trend"
     )
 
@@ -75,13 +75,13 @@ def sparkline_yoy_by_position(sales: DataFrame, year: int) -> DataFrame:
     its first point does.
     """
     s = _series_long(sales, year)
-    cur = s.where(F.col("year") == year).select(
+    this_year = s.where(F.col("year") == year).select(
         "metric", "position", F.col("month").alias("current_month"), F.col("value").alias("current_value")
     )
-    prev = s.where(F.col("year") == year - 1).select(
+    last_year = s.where(F.col("year") == year - 1).select(
         "metric", "position", F.col("month").alias("previous_month"), F.col("value").alias("previous_value")
     )
-    return _with_change(cur.join(prev, ["metric", "position"], "inner")).select(
+    return _with_change(this_year.join(last_year, ["metric", "position"], "inner")).select(
         "metric",
         "position",
         "current_month",

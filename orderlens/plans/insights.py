@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.change import pct_change, trend_strict
+from orderlens.functions.change import cur, pct_change, prev, trend_strict
 from orderlens.functions.metrics import METRICS
 from orderlens.operators.rankings import RANKED_DIMENSIONS, STATE_RANK_LIMIT
 from orderlens.operators.summary import compare_long
@@ -21,12 +21,12 @@ from orderlens.operators.summary import compare_long
 
 def insights_report(sales: DataFrame, year: int, k: int = STATE_RANK_LIMIT) -> DataFrame:
     long = compare_long(sales, year, RANKED_DIMENSIONS, METRICS).where(F.col("current_rows") > 0)
-    ranking = Window.partitionBy("dimension", "metric").orderBy(F.col("current_value").desc(), F.col("member").asc())
+    ranking = Window.partitionBy("dimension", "metric").orderBy(cur().desc(), F.col("member").asc())
     ranked = long.withColumn("rank", F.row_number().over(ranking).cast("int")).where(
         (F.col("dimension") != "state") | (F.col("rank") <= k)
     )
-    leader = F.max(F.col("current_value")).over(Window.partitionBy("dimension", "metric"))
-    pct = pct_change(F.col("current_value"), F.col("previous_value"), "zero")
+    leader = F.max(cur()).over(Window.partitionBy("dimension", "metric"))
+    pct = pct_change(cur(), prev(), "zero")
     return ranked.select(
         "dimension",
         "metric",

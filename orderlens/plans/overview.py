@@ -35,7 +35,9 @@ from pyspark.sql import types as T
 
 from orderlens.functions.calendar import month_abbr
 from orderlens.functions.change import (
+    cur,
     pct_change,
+    prev,
     trend_strict,
     trend_zero_base_up,
     trend_zero_counts_up,
@@ -74,8 +76,8 @@ def _shape(df: DataFrame, section: str, **cols: Column) -> DataFrame:
         "member": F.col("member"),
         "label": F.lit(None).cast("string"),
         "position": F.lit(None).cast("int"),
-        "current_value": F.col("current_value"),
-        "previous_value": F.col("previous_value"),
+        "current_value": cur(),
+        "previous_value": prev(),
         "pct_change": F.lit(None).cast("double"),
         "trend": F.lit(None).cast("string"),
     }
@@ -105,8 +107,8 @@ def _sparkline(long: DataFrame) -> DataFrame:
         "metric",
         F.col("month").cast("string").alias("member"),
         F.col("month").alias("position"),
-        F.coalesce(F.col("current_value"), F.lit(0.0)).alias("current_value"),
-        F.coalesce(F.col("previous_value"), F.lit(0.0)).alias("previous_value"),
+        F.coalesce(cur(), F.lit(0.0)).alias("current_value"),
+        F.coalesce(prev(), F.lit(0.0)).alias("previous_value"),
     )
 
 
@@ -140,11 +142,11 @@ def overview_sections(
     chosen = long.where(F.col("metric").isin(list(report_metrics)))
     dim = F.col("dimension")
 
-    kpi_pct = pct_change(F.col("current_value"), F.col("previous_value"), "zero")
+    kpi_pct = pct_change(cur(), prev(), "zero")
     kpi = _for_report_metrics(long.where(dim == "total"), report_metrics)
     kpi = _shape(kpi, "kpi", report_metric=F.col("report_metric"), pct_change=kpi_pct, trend=trend_strict(kpi_pct))
 
-    spark_pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    spark_pct = pct_change(cur(), prev(), "unguarded")
     spark = _for_report_metrics(_sparkline(long), report_metrics)
     spark = _shape(
         spark,
@@ -152,11 +154,11 @@ def overview_sections(
         report_metric=F.col("report_metric"),
         position=F.col("position"),
         pct_change=spark_pct,
-        trend=trend_zero_base_up(spark_pct, F.col("current_value"), F.col("previous_value")),
+        trend=trend_zero_base_up(spark_pct, cur(), prev()),
     )
 
-    prev_month = F.when(F.col("previous_rows") > 0, F.col("previous_value"))
-    month_pct = pct_change(F.col("current_value"), prev_month, "unguarded")
+    prev_month = F.when(F.col("previous_rows") > 0, prev())
+    month_pct = pct_change(cur(), prev_month, "unguarded")
     month_no = F.col("member").cast("int")
     months = _shape(
         chosen.where((dim == "month") & (F.col("current_rows") > 0)),
@@ -165,14 +167,14 @@ def overview_sections(
         position=month_no,
         previous_value=prev_month,
         pct_change=month_pct,
-        trend=trend_zero_base_up(month_pct, F.col("current_value"), prev_month),
+        trend=trend_zero_base_up(month_pct, cur(), prev_month),
     )
 
     states_long = chosen.where(dim == "state")
     states = _shape(states_long, "states")
 
     codes = lookup.select(F.col("state_name").alias("member"), F.col("state_code"))
-    map_pct = pct_change(F.col("current_value"), F.col("previous_value"), "both_nonzero")
+    map_pct = pct_change(cur(), prev(), "both_nonzero")
     state_map = _shape(
         states_long.join(codes, "member", "inner"),
         "state_map",
@@ -191,30 +193,30 @@ def overview_sections(
         "left",
     )
     cats = cats.withColumns(
-        {"current_value": F.coalesce(F.col("current_value"), F.lit(0.0)), "previous_value": F.coalesce(F.col("previous_value"), F.lit(0.0))}
+        {"current_value": F.coalesce(cur(), F.lit(0.0)), "previous_value": F.coalesce(prev(), F.lit(0.0))}
     )
-    cat_pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    cat_pct = pct_change(cur(), prev(), "unguarded")
     categories = _shape(
-        cats, "categories", position=F.col("position"), pct_change=cat_pct, trend=trend_zero_counts_up(cat_pct, F.col("current_value"), F.col("previous_value"))
+        cats, "categories", position=F.col("position"), pct_change=cat_pct, trend=trend_zero_counts_up(cat_pct, cur(), prev())
     )
 
-    region_pct = pct_change(F.col("current_value"), F.col("previous_value"), "unguarded")
+    region_pct = pct_change(cur(), prev(), "unguarded")
     regions = _shape(
-        chosen.where(dim == "region"), "regions", pct_change=region_pct, trend=trend_zero_counts_up(region_pct, F.col("current_value"), F.col("previous_value"))
+        chosen.where(dim == "region"), "regions", pct_change=region_pct, trend=trend_zero_counts_up(region_pct, cur(), prev())
     )
 
     n_states = states_long.groupBy("year", "metric").agg(
         F.sum(F.when(F.col("current_rows") > 0, 1).otherwise(0)).alias("n_states")
     )
     totals = chosen.where(dim == "total").join(n_states, ["year", "metric"], "left")
-    avg = F.try_divide(F.col("current_value"), F.col("n_states").cast("double"))
+    avg = F.try_divide(cur(), F.col("n_states").cast("double"))
     avg = F.when(F.col("metric") == "customers", avg).otherwise(F.bround(avg, 0))
     national = _shape(totals, "national_average", member=F.lit(None).cast("string"), current_value=avg,
                       previous_value=F.lit(None).cast("double"))
 
     picked = states_long.groupBy("year", "metric").agg(
-        F.min_by(F.struct("member", "current_value"), F.struct(-F.col("current_value"), F.col("member"))).alias("best"),
-        F.min_by(F.struct("member", "current_value"), F.struct(F.col("current_value"), F.col("member"))).alias("worst"),
+        F.min_by(F.struct("member", "current_value"), F.struct(-cur(), F.col("member"))).alias("best"),
+        F.min_by(F.struct("member", "current_value"), F.struct(cur(), F.col("member"))).alias("worst"),
     )
     best = _shape(
         picked, "best_state", member=F.col("best.member"), current_value=F.col("best.current_value"),

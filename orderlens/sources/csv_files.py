@@ -36,7 +36,9 @@ from orderlens.schema import BUSINESS_COLUMNS, CSV_HEADERS, OPTIONAL_CSV_HEADERS
 # Fields read per line; columns past this position are ignored.
 MAX_FIELDS = 48
 _FIELDS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(MAX_FIELDS)])
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A small input buffer: each call parses one line, and the parser's default
+# buffer (about a million characters) would be allocated for every line.
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
 
 LOADED_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
@@ -81,10 +83,11 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     parsed = F.from_csv(F.col("value"), _FIELDS.simpleString(), _CSV_OPTIONS)
     fields = [F.col("_f").getField(f"f{i}") for i in range(MAX_FIELDS)]
 
-    # A byte-order mark some tools write before the first header is not part of the name.
-    names = F.array(*[parsed.getField(f"f{i}") for i in range(MAX_FIELDS)])
-    names = F.transform(names, lambda n: F.regexp_replace(n, "^\ufeff", ""))
-    headers = lines.where(F.col("line_no") == 1).select("file_path", names.alias("_names"))
+    # Each line is parsed once into ``_f``; a byte-order mark some tools write
+    # before the first header is not part of its name.
+    headers = lines.where(F.col("line_no") == 1).withColumn("_f", parsed)
+    first = F.regexp_replace(fields[0], "^\ufeff", "")
+    headers = headers.select("file_path", F.array(first, *fields[1:]).alias("_names"))
     positions = headers.select(
         "file_path",
         *[F.array_position("_names", F.lit(h)).cast("int").alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],
