@@ -23,7 +23,7 @@ from orderlens.functions.parsing import (
     parse_quantity,
     parse_revenue,
 )
-from orderlens.schema import BUSINESS_COLUMNS, LOAD_COLUMNS, TEXT_COLUMNS
+from orderlens.schema import BUSINESS_COLUMNS, LOAD_COLUMNS
 
 # Columns whose text must parse, in the order failures are reported.
 CHECKED_COLUMNS = ("order_date", "ship_date", "revenue", "quantity", "profit")
@@ -196,7 +196,6 @@ def dedupe_raw_rows(raw: DataFrame) -> DataFrame:
 
 __all__ = [
     "CHECKED_COLUMNS",
-    "TEXT_COLUMNS",
     "clean_revenue",
     "clean_profit",
     "parse_order_dates",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.calendar import in_year, in_years, order_month, order_year
-from orderlens.schema import ORDER_COLUMNS
 
 STANDARD_CATEGORIES = ("Furniture", "Office Supplies", "Technology")
 
@@ -107,7 +106,6 @@ def recent_years(sales: DataFrame, n: int = 3) -> DataFrame:
 
 __all__ = [
     "STANDARD_CATEGORIES",
-    "ORDER_COLUMNS",
     "calendar_columns",
     "filter_year",
     "filter_year_pair",

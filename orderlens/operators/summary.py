@@ -203,14 +203,6 @@ def year_totals(sales: DataFrame, year: int, metrics=None) -> DataFrame:
     return per_year.agg(*aggs)
 
 
-def rank_column(partition: Sequence[str], value: str = "current_value", member: str = "member") -> Column:
-    """1 for the highest value, ties broken by member in code-point order."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*partition).orderBy(F.col(value).desc(), F.col(member).asc())
-    return F.row_number().over(w).cast("int")
-
-
 __all__ = [
     "DIMENSIONS",
     "METRICS",
@@ -221,5 +213,4 @@ __all__ = [
     "compare_long",
     "to_long",
     "year_totals",
-    "rank_column",
 ]

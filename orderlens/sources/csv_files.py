@@ -40,12 +40,6 @@ _FIELDS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(MA
 # buffer (about a million characters) would be allocated for every line.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
 
-LOADED_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("line_no", T.LongType())]
-    + [T.StructField(c, T.StringType()) for c in BUSINESS_COLUMNS]
-)
-
-
 def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every physical line of the files in ``folder`` with file name, path and line number."""
     raw = (
