@@ -119,32 +119,23 @@ def share_of_max(
 
     Categories are the listed ones (0 when absent); regions are those with
     rows in the year or the year before. NULL when the largest value is 0.
+    One aggregation serves both dimensions; the listed categories are added
+    by an outer join with the (parameter-sized) list.
     """
     metric = check_metric(metric)
-    if isinstance(dimensions, str):
-        dimensions = (dimensions,)
-    parts = []
-    for dim in dimensions:
-        if dim == "category":
-            rows = sales.where(F.col("category").isin(list(categories)))
-            wide = compare_years(rows, year, ["category"], [metric])
-            values = wide.select(F.col("member").alias("category"), F.col(f"current_{metric}").alias("current_value"))
-            members = member_spine(sales, "category", categories).join(F.broadcast(values), "category", "left")
-            part = members.select(
-                F.lit("category").alias("dimension"),
-                F.col("category").alias("member"),
-                F.coalesce(cur(), F.lit(0.0)).alias("current_value"),
-            )
-        elif dim == "region":
-            part = dimension_yoy(sales, year, metric, "region").select(
-                F.lit("region").alias("dimension"), "member", "current_value"
-            )
-        else:
+    dims = [dimensions] if isinstance(dimensions, str) else list(dimensions)
+    for d in dims:
+        if d not in ("category", "region"):
             raise ValueError("share_of_max works on category or region")
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    wide = compare_years(sales, year, dims, [metric])
+    keep = F.col("dimension") == "region"
+    if "category" in dims:
+        keep = keep | ((F.col("dimension") == "category") & F.col("member").isin(list(categories)))
+    values = wide.where(keep).select("dimension", "member", F.col(f"current_{metric}").alias("current_value"))
+    if "category" in dims:
+        listed = member_spine(sales, "member", categories).select(F.lit("category").alias("dimension"), "member")
+        values = listed.join(values, ["dimension", "member"], "full")
+    out = values.select("dimension", "member", F.coalesce(cur(), F.lit(0.0)).alias("current_value"))
     top = F.max(cur()).over(Window.partitionBy("dimension"))
     share = F.when(top != 0, F.try_divide(cur(), F.lit(1.2) * top))
     return out.select("dimension", "member", "current_value", share.alias("share"))

@@ -23,23 +23,27 @@ def monthly_series(sales: DataFrame, year: int) -> DataFrame:
     """All four metrics per month for ``year`` and the year before.
 
     Each year runs from its first to its last month with rows; months inside
-    that range without rows are 0. Not padded to twelve months.
+    that range without rows are 0. Not padded to twelve months. The months of
+    a year (at most twelve) are gathered into one map per year, so the gaps
+    are filled without joining the aggregate with itself.
     """
     per_month = breakdown(sales, ["month"], METRICS, years=(year - 1, year)).select(
         "year", F.col("member").cast("int").alias("month"), *METRICS
     )
-    spine = (
-        per_month.groupBy("year")
-        .agg(F.min("month").alias("first"), F.max("month").alias("last"))
-        .select("year", F.explode(F.sequence("first", "last")).alias("month"))
+    per_year = per_month.groupBy("year").agg(
+        F.min("month").alias("first"),
+        F.max("month").alias("last"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(*METRICS)))).alias("by_month"),
     )
-    return spine.join(per_month, ["year", "month"], "left").select(
+    months = per_year.select("year", "by_month", F.explode(F.sequence("first", "last")).alias("month"))
+    v = F.try_element_at(F.col("by_month"), F.col("month"))
+    return months.select(
         F.col("year").cast("int").alias("year"),
         F.col("month").cast("int").alias("month"),
-        F.coalesce(F.col("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
-        F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
-        F.coalesce(F.col("profit").cast("double"), F.lit(0.0)).alias("profit"),
-        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
+        F.coalesce(v.getField("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(v.getField("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.coalesce(v.getField("profit").cast("double"), F.lit(0.0)).alias("profit"),
+        F.coalesce(v.getField("customers"), F.lit(0)).cast("bigint").alias("customers"),
     )
 
 
@@ -57,12 +61,26 @@ def _with_change(df: DataFrame) -> DataFrame:
     return df.withColumns({"pct_change": pct, "trend": trend_zero_base_up(pct, cur(), prev())})
 
 
+def _pair(series: DataFrame, year: int, key: str, *extra: str) -> DataFrame:
+    """The two years of a series side by side on ``key``, kept where both have a point.
+
+    A conditional aggregate puts each year in its own column, so the series
+    is not joined with itself.
+    """
+
+    def pick(y: int, c: str):
+        return F.max(F.when(F.col("year") == y, F.col(c)))
+
+    aggs = [pick(year, "value").alias("current_value"), pick(year - 1, "value").alias("previous_value")]
+    for c in extra:
+        aggs += [pick(year, c).alias(f"current_{c}"), pick(year - 1, c).alias(f"previous_{c}")]
+    paired = series.groupBy("metric", key).agg(*aggs)
+    return _with_change(paired.where(cur().isNotNull() & prev().isNotNull()))
+
+
 def sparkline_yoy(sales: DataFrame, year: int) -> DataFrame:
     """The two gap-filled series paired by calendar month, for all four metrics."""
-    s = _series_long(sales, year)
-    this_year = s.where(F.col("year") == year).select("metric", "month", F.col("value").alias("current_value"))
-    last_year = s.where(F.col("year") == year - 1).select("metric", "month", F.col("value").alias("previous_value"))
-    return _with_change(this_year.join(last_year, ["metric", "month"], "inner")).select(
+    return _pair(_series_long(sales, year), year, "month").select(
         "metric", "month", "current_value", "previous_value", "pct_change", "trend"
     )
 
@@ -74,14 +92,7 @@ def sparkline_yoy_by_position(sales: DataFrame, year: int) -> DataFrame:
     whatever their calendar months, as a chart that plots both series from
     its first point does.
     """
-    s = _series_long(sales, year)
-    this_year = s.where(F.col("year") == year).select(
-        "metric", "position", F.col("month").alias("current_month"), F.col("value").alias("current_value")
-    )
-    last_year = s.where(F.col("year") == year - 1).select(
-        "metric", "position", F.col("month").alias("previous_month"), F.col("value").alias("previous_value")
-    )
-    return _with_change(this_year.join(last_year, ["metric", "position"], "inner")).select(
+    return _pair(_series_long(sales, year), year, "position", "month").select(
         "metric",
         "position",
         "current_month",

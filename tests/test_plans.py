@@ -44,7 +44,14 @@ def test_only_needed_columns_are_read(spark, tables):
     assert read_schema == "struct<order_date:date,state:string,revenue:decimal(18,4)>"
 
 
-@pytest.mark.parametrize("name", ["insights_report", "breakdown_cube", "kpi_yoy", "state_yoy", "monthly_yoy"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "insights_report", "breakdown_cube", "kpi_yoy", "state_yoy", "monthly_yoy", "monthly_series",
+        "sparkline_yoy", "sparkline_yoy_by_position", "share_of_max", "best_worst_state", "ranked_yoy",
+        "ranking_labels", "kpi_labels", "export_summary", "category_yoy", "region_yoy", "customer_retention",
+    ],
+)
 def test_fact_table_scanned_once(spark, tables, name):
     plan = plan_of(getattr(jobs, name)(spark, tables, year=2020))
     assert plan.count("FileScan parquet") == 1
