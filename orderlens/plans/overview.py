@@ -43,7 +43,7 @@ from orderlens.functions.change import (
     trend_zero_counts_up,
 )
 from orderlens.functions.metrics import METRICS, check_metrics
-from orderlens.operators.filters import STANDARD_CATEGORIES
+from orderlens.operators.filters import STANDARD_CATEGORIES, recent_years
 from orderlens.operators.summary import breakdown, fold_years, to_long
 from orderlens.sources.workspace import checkpointed
 
@@ -147,9 +147,9 @@ def overview_sections(
     kpi = _shape(kpi, "kpi", report_metric=F.col("report_metric"), pct_change=kpi_pct, trend=trend_strict(kpi_pct))
 
     spark_pct = pct_change(cur(), prev(), "unguarded")
-    spark = _for_report_metrics(_sparkline(long), report_metrics)
-    spark = _shape(
-        spark,
+    sparklines = _for_report_metrics(_sparkline(long), report_metrics)
+    sparklines = _shape(
+        sparklines,
         "sparkline",
         report_metric=F.col("report_metric"),
         position=F.col("position"),
@@ -228,7 +228,7 @@ def overview_sections(
     )
 
     out = kpi
-    for part in (spark, months, states, state_map, categories, regions, national, best, worst):
+    for part in (sparklines, months, states, state_map, categories, regions, national, best, worst):
         out = out.unionByName(part)
     return out
 
@@ -246,8 +246,6 @@ def overview_recent_years(sales: DataFrame, lookup: DataFrame, years: Sequence[i
 
 def recent_year_list(sales: DataFrame, n: int = 3) -> list[int]:
     """The ``n`` latest order years as Python ints (at most ``n`` values come back)."""
-    from orderlens.operators.filters import recent_years
-
     return [r["year"] for r in recent_years(sales, n).collect()]
 
 
