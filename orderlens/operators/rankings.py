@@ -100,10 +100,14 @@ def best_worst_state(sales: DataFrame, year: int, metric: str = "revenue") -> Da
         F.min_by(F.struct(F.col("member"), cur()), F.struct(cur(), F.col("member"))).alias("worst"),
     )
     entries = F.array(
-        F.struct(F.lit("best").alias("kind"), F.col("best.member").alias("state"), F.col("best.current_value").alias("value")),
-        F.struct(
-            F.lit("worst").alias("kind"), F.col("worst.member").alias("state"), F.col("worst.current_value").alias("value")
-        ),
+        *[
+            F.struct(
+                F.lit(kind).alias("kind"),
+                F.col(f"{kind}.member").alias("state"),
+                F.col(f"{kind}.current_value").alias("value"),
+            )
+            for kind in ("best", "worst")
+        ]
     )
     return picked.select(F.inline(entries)).where(F.col("state").isNotNull())
 

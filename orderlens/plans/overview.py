@@ -183,9 +183,10 @@ def overview_sections(
         trend=trend_strict(map_pct),
     )
 
-    spine = F.inline(
-        F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("member")) for i, c in enumerate(STANDARD_CATEGORIES)])
-    )
+    listed = [
+        F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("member")) for i, c in enumerate(STANDARD_CATEGORIES)
+    ]
+    spine = F.inline(F.array(*listed))
     year_metric = chosen.where(dim == "total").select("year", "metric")
     cats = year_metric.select("year", "metric", spine).join(
         chosen.where(dim == "category").select("year", "metric", "member", "current_value", "previous_value"),
@@ -197,12 +198,19 @@ def overview_sections(
     )
     cat_pct = pct_change(cur(), prev(), "unguarded")
     categories = _shape(
-        cats, "categories", position=F.col("position"), pct_change=cat_pct, trend=trend_zero_counts_up(cat_pct, cur(), prev())
+        cats,
+        "categories",
+        position=F.col("position"),
+        pct_change=cat_pct,
+        trend=trend_zero_counts_up(cat_pct, cur(), prev()),
     )
 
     region_pct = pct_change(cur(), prev(), "unguarded")
     regions = _shape(
-        chosen.where(dim == "region"), "regions", pct_change=region_pct, trend=trend_zero_counts_up(region_pct, cur(), prev())
+        chosen.where(dim == "region"),
+        "regions",
+        pct_change=region_pct,
+        trend=trend_zero_counts_up(region_pct, cur(), prev()),
     )
 
     n_states = states_long.groupBy("year", "metric").agg(
