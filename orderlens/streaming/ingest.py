@@ -92,7 +92,13 @@ def read_order_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(CLEAN_ORDER_ROWS_SCHEMA).parquet(table)
 
 
-def _write_batch_state(state: str):
+def batch_state_writer(state: str):
+    """The ``foreachBatch`` function that stores one micro-batch's partial totals.
+
+    Writing is keyed by the batch id and overwrites, so a micro-batch that is
+    replayed after a failure replaces its own output instead of adding to it.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where(F.col("order_date").isNotNull())
         partials = dated.groupBy("year", "month").agg(
@@ -110,7 +116,7 @@ def _write_batch_state(state: str):
 
 def start_metric_state(clean: DataFrame, state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-batch partial totals and customer pairs under ``state``."""
-    writer = clean.writeStream.foreachBatch(_write_batch_state(state)).option("checkpointLocation", checkpoint)
+    writer = clean.writeStream.foreachBatch(batch_state_writer(state)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
@@ -178,6 +184,7 @@ __all__ = [
     "start_order_ingest",
     "read_order_table",
     "start_metric_state",
+    "batch_state_writer",
     "monthly_metrics",
     "yearly_totals",
     "run_until_caught_up",

@@ -82,3 +82,16 @@ def test_monthly_and_yearly_totals(spark, landing):
     assert (june.revenue, june.quantity, june.customers) == (1000.0, 2, 0)
     yearly = ingest.yearly_totals(spark, f"{base}/state").collect()
     assert [(r.year, r.lines, r.revenue, r.customers) for r in yearly] == [(2020, 5, 1024.0, 2)]
+
+
+def test_replayed_micro_batch_is_not_counted_twice(spark, scratch):
+    state = f"{scratch}/state"
+    write = ingest.batch_state_writer(state)
+    first = clean_raw_order_rows(spark.createDataFrame(FIRST, RAW_ORDER_ROWS_SCHEMA).dropDuplicates())
+    second = clean_raw_order_rows(spark.createDataFrame(SECOND, RAW_ORDER_ROWS_SCHEMA))
+    write(first, 0)
+    write(second, 1)
+    once = sorted_rows(ingest.monthly_metrics(spark, state).collect())
+    write(second, 1)  # the same micro-batch again, as after a failure
+    assert sorted_rows(ingest.monthly_metrics(spark, state).collect()) == once
+    assert [r.lines for r in ingest.yearly_totals(spark, state).collect()] == [5]
