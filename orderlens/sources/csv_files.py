@@ -15,10 +15,12 @@ How it works, all in Spark and without holding a file in one task:
    before every split; a line's number is that offset plus its place in its
    split. The split table is joined back without a hint: adaptive execution
    broadcasts it when it is small and shuffles otherwise;
-3. line 1 of each file is its header; every other non-empty line is parsed
-   with ``from_csv`` (RFC 4180 quoting, doubled quotes inside quotes) and
-   each business column is taken from the position its header names in
-   that file.
+3. every non-empty line is parsed once with ``from_csv`` (RFC 4180 quoting,
+   doubled quotes inside quotes) and the numbered, parsed lines are staged
+   once as Parquet in the shared folder, so the delivered text is read only
+   by steps 1-3;
+4. line 1 of each file is its header; each business column of the other
+   lines is taken from the position its header names in that file.
 
 A record whose quoted field spans several physical lines is not supported:
 every order line must be one physical line, as delivered files are.
@@ -32,6 +34,7 @@ from pyspark.sql import types as T
 
 from orderlens.operators.cleaning import typed_columns, with_calendar
 from orderlens.schema import BUSINESS_COLUMNS, CSV_HEADERS, OPTIONAL_CSV_HEADERS
+from orderlens.sources.workspace import staged
 
 # Fields read per line; columns past this position are ignored.
 MAX_FIELDS = 48
@@ -73,15 +76,14 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     text (absent optional columns are NULL). Raises when a file lacks a
     required header.
     """
-    lines = numbered_lines(spark, folder, pattern)
     parsed = F.from_csv(F.col("value"), _FIELDS.simpleString(), _CSV_OPTIONS)
+    lines = numbered_lines(spark, folder, pattern).where(F.col("value") != "")
+    lines = staged(lines.select("file_path", "source_file", "line_no", parsed.alias("_f")), "csv_lines")
     fields = [F.col("_f").getField(f"f{i}") for i in range(MAX_FIELDS)]
 
-    # Each line is parsed once into ``_f``; a byte-order mark some tools write
-    # before the first header is not part of its name.
-    headers = lines.where(F.col("line_no") == 1).withColumn("_f", parsed)
+    # A byte-order mark some tools write before the first header is not part of its name.
     first = F.regexp_replace(fields[0], "^\ufeff", "")
-    headers = headers.select("file_path", F.array(first, *fields[1:]).alias("_names"))
+    headers = lines.where(F.col("line_no") == 1).select("file_path", F.array(first, *fields[1:]).alias("_names"))
     positions = headers.select(
         "file_path",
         *[F.array_position("_names", F.lit(h)).cast("int").alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],
@@ -97,8 +99,7 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
             names = [h for h, c in CSV_HEADERS.items() if c in lacking]
             raise ValueError(f"delivered files lack required headers: {names}")
 
-    body = lines.where((F.col("line_no") > 1) & (F.col("value") != "")).withColumn("_f", parsed)
-    joined = body.join(positions, "file_path")
+    joined = lines.where(F.col("line_no") > 1).join(positions, "file_path")
     values = F.array(*fields)
     return joined.select(
         "source_file",

@@ -45,3 +45,15 @@ def checkpointed(df: DataFrame) -> DataFrame:
             return df
         sc.setCheckpointDir(d)
     return df.checkpoint(eager=True)
+
+
+def staged(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder under the shared folder
+    and read back, so later steps that read it several times do not recompute
+    it. Without a shared folder the plan is returned unchanged."""
+    spark = df.sparkSession
+    if not (spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)):
+        return df
+    path = run_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
