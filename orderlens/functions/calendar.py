@@ -49,6 +49,20 @@ def in_year(year: int, column: str = "order_date") -> Column:
     return in_years(year, year, column)
 
 
+def where_years(sales: DataFrame, first: int, last: int) -> DataFrame:
+    """Rows of ``sales`` whose order date lies in years ``first`` .. ``last``.
+
+    The date range reaches the Parquet scan. When the rows carry the order
+    year as a ``year`` column, as a year-partitioned table does, the same
+    range is also put on that column, so only those partitions are listed
+    and read.
+    """
+    cond = in_years(first, last)
+    if "year" in sales.columns:
+        cond = cond & F.col("year").between(int(first), int(last))
+    return sales.where(cond)
+
+
 def order_year(column: str = "order_date") -> Column:
     return F.year(F.col(column)).cast("int")
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.calendar import in_years, month_abbr, year_start
+from orderlens.functions.calendar import month_abbr, where_years, year_start
 from orderlens.functions.change import (
     cur,
     pct_change,
@@ -215,7 +215,7 @@ def customer_retention(sales: DataFrame, year: int) -> DataFrame:
     One aggregation per customer (combined map-side, so a customer with a
     large share of rows costs no more), then a global count.
     """
-    rows = sales.where(in_years(year - 1, year)).where(F.col("customer_id").isNotNull())
+    rows = where_years(sales, year - 1, year).where(F.col("customer_id").isNotNull())
     per_customer = rows.groupBy("customer_id").agg(
         F.max((F.col("order_date") >= F.lit(year_start(year))).cast("int")).alias("cur"),
         F.max((F.col("order_date") < F.lit(year_start(year))).cast("int")).alias("prev"),

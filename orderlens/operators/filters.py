@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.calendar import in_year, in_years, order_month, order_year
+from orderlens.functions.calendar import order_month, order_year, where_years
 
 STANDARD_CATEGORIES = ("Furniture", "Office Supplies", "Technology")
 
@@ -24,7 +24,7 @@ def calendar_columns(sales: DataFrame) -> DataFrame:
 
 def filter_year(sales: DataFrame, year: int) -> DataFrame:
     """Order lines whose order date lies in calendar year ``year``."""
-    return sales.where(in_year(year))
+    return where_years(sales, year, year)
 
 
 def filter_year_pair(sales: DataFrame, year: int) -> DataFrame:
@@ -35,7 +35,7 @@ def filter_year_pair(sales: DataFrame, year: int) -> DataFrame:
     period = F.when(F.col("order_date") >= F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.lit("current")).otherwise(
         F.lit("previous")
     )
-    return sales.where(in_years(year - 1, year)).select(period.alias("period"), *sales.columns)
+    return where_years(sales, year - 1, year).select(period.alias("period"), *sales.columns)
 
 
 def filter_categories(sales: DataFrame, members: Sequence[str] = STANDARD_CATEGORIES) -> DataFrame:

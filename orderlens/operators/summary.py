@@ -27,7 +27,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.calendar import in_years, order_month, order_year
+from orderlens.functions.calendar import order_month, order_year, where_years
 from orderlens.functions.metrics import METRICS, as_value, check_metrics, metric_agg
 
 DIMENSIONS = ("month", "state", "segment", "ship_mode", "region", "category", "sub_category")
@@ -72,7 +72,7 @@ def breakdown(
     if years is None:
         rows = sales.where(F.col("order_date").isNotNull())
     else:
-        rows = sales.where(in_years(years[0], years[1]))
+        rows = where_years(sales, years[0], years[1])
     rows = rows.select(*_source_columns(dims, metrics))
     aggs = [F.count(F.lit(1)).alias("rows")] + [metric_agg(m).alias(m) for m in metrics]
 

@@ -162,3 +162,20 @@ def test_csv_lines_split_across_partitions(spark, scratch):
 def test_raw_schema_has_load_columns():
     assert [f.name for f in RAW_ORDER_ROWS_SCHEMA.fields][:3] == ["source_file", "line_no", "loaded_at"]
     assert dt.date(2020, 1, 1).year == 2020
+
+
+def test_reports_on_year_partitions_read_only_the_years_needed(spark, sales, scratch):
+    from orderlens.operators.aggregates import metric_by_state
+    from orderlens.operators.compare import state_yoy
+
+    path = f"{scratch}/by_year"
+    sinks.write_orders_by_year(sales, path)
+    stored = sinks.read_orders_by_year(spark, path)
+    report = state_yoy(stored, 2020)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert sorted_rows(report.collect()) == sorted_rows(state_yoy(sales, 2020).collect())
+    assert sorted_rows(metric_by_state(stored, 2019).collect()) == sorted_rows(metric_by_state(sales, 2019).collect())
+    # Only the partitions of 2019 and 2020 are scanned.
+    scanned = report._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("]")[0]
+    assert ">= 2019" in scanned and "<= 2020" in scanned
