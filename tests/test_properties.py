@@ -101,3 +101,23 @@ def test_money_text_round_trip(spark, values, style):
     for v, (profit, revenue) in zip(values, got):
         assert profit == v
         assert revenue == (v if v >= 0 or style == "minus" else None)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    days=st.lists(st.dates(dt.date(1900, 1, 1), dt.date(2099, 12, 31)), min_size=1, max_size=30),
+    pad=st.booleans(),
+)
+def test_date_text_round_trip(spark, days, pad):
+    from orderlens.functions.parsing import parse_date
+
+    def us(d):
+        return f"{d.month:02d}/{d.day:02d}/{d.year}" if pad else f"{d.month}/{d.day}/{d.year}"
+
+    texts = [us(d) for d in days] + [d.isoformat() for d in days]
+    # Day 31 of a month that is shorter, written both ways, is not a date.
+    texts += [f"{d.month}/31/{d.year}" for d in days if d.month in (2, 4, 6, 9, 11)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.d for r in df.select(parse_date("t").alias("d")).collect()]
+    expected = days + days + [None for d in days if d.month in (2, 4, 6, 9, 11)]
+    assert got == expected
