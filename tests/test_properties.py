@@ -121,3 +121,27 @@ def test_date_text_round_trip(spark, days, pad):
     got = [r.d for r in df.select(parse_date("t").alias("d")).collect()]
     expected = days + days + [None for d in days if d.month in (2, 4, 6, 9, 11)]
     assert got == expected
+
+
+def brute_customers(rows, year, dim_index):
+    cur, prev, seen = defaultdict(set), defaultdict(set), set()
+    for r in rows:
+        d, member, customer = r[1], r[dim_index], r[4]
+        if d is None or member is None or d.year not in (year, year - 1):
+            continue
+        seen.add(member)
+        if customer is not None:
+            (cur if d.year == year else prev)[member].add(customer)
+    return {m: (float(len(cur[m])), float(len(prev[m]))) for m in seen}
+
+
+@SETTINGS
+@given(rows=tables)
+def test_distinct_customers_match_brute_force(spark, rows):
+    df = spark.createDataFrame(rows, ORDER_ROWS_SCHEMA)
+    states = {r.state: (r.current_value, r.previous_value) for r in compare.state_yoy(df, Y, "customers").collect()}
+    assert states == brute_customers(rows, Y, 8)
+    regions = {r.region: (r.current_value, r.previous_value) for r in compare.region_yoy(df, Y, "customers").collect()}
+    assert regions == brute_customers(rows, Y, 9)
+    total = aggregates.kpi_totals(df, Y).first().customers
+    assert total == len({r[4] for r in rows if r[1] is not None and r[1].year == Y and r[4] is not None})
