@@ -38,26 +38,32 @@ def _sales_and_year(spark: SparkSession, tables_dir: str, year: int | None):
 
 
 def clean_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue text beside its value; parentheses and junk give NULL."""
     return cleaning.clean_revenue(read_raw_order_rows(spark, tables_dir))
 
 
 def clean_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profit text beside its signed value; parentheses mean a loss."""
     return cleaning.clean_profit(read_raw_order_rows(spark, tables_dir))
 
 
 def parse_order_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order and ship date text beside the dates read as M/d/yyyy, then yyyy-MM-dd."""
     return cleaning.parse_order_dates(read_raw_order_rows(spark, tables_dir))
 
 
 def clean_raw_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line typed, with order year and month."""
     return cleaning.clean_raw_order_rows(read_raw_order_rows(spark, tables_dir))
 
 
 def raw_load_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, repeats, unreadable values, missing customers, load span."""
     return cleaning.raw_load_quality(read_raw_order_rows(spark, tables_dir))
 
 
 def dedupe_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw line per group of copies, the first loaded."""
     return cleaning.dedupe_raw_rows(read_raw_order_rows(spark, tables_dir))
 
 
@@ -65,42 +71,51 @@ def dedupe_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines with order year and month."""
     return filters.calendar_columns(read_order_rows(spark, tables_dir))
 
 
 def filter_year(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Order lines of one year (default: the latest)."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return filters.filter_year(sales, y)
 
 
 def filter_year_pair(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Order lines of a year and the whole year before, tagged by period."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return filters.filter_year_pair(sales, y)
 
 
 def filter_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines of the three standard categories, exact match."""
     return filters.filter_categories(read_order_rows(spark, tables_dir))
 
 
 def shipping_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from order to shipment for every line."""
     return filters.shipping_days(read_order_rows(spark, tables_dir))
 
 
 def order_records(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Every line of a year with the records view's fields."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return filters.order_records(sales, y)
 
 
 def record_count(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Number of order lines of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return filters.record_count(sales, y)
 
 
 def latest_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest order year."""
     return filters.latest_year(read_order_rows(spark, tables_dir))
 
 
 def recent_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three latest order years, newest first."""
     return filters.recent_years(read_order_rows(spark, tables_dir))
 
 
@@ -108,55 +123,66 @@ def recent_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def metric_by_state(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One metric per state of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.metric_by_state(sales, y, metric)
 
 
 def metric_by_segment(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One metric per segment of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.metric_by_segment(sales, y, metric)
 
 
 def metric_by_ship_mode(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One metric per ship mode of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.metric_by_ship_mode(sales, y, metric)
 
 
 def metric_by_region(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One metric per region of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.metric_by_region(sales, y, metric)
 
 
 def metric_by_month(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One metric per month of a year that has orders."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.metric_by_month(sales, y, metric)
 
 
 def metric_by_category(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One metric per standard category of a year, 0 when absent."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.metric_by_category(sales, y, metric)
 
 
 def kpi_totals(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Headline totals of a year: revenue, quantity, profit, customers, states."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.kpi_totals(sales, y)
 
 
 def month_of_year_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar months over all years: revenue and distinct orders, customers, categories."""
     return aggregates.month_of_year_profile(read_order_rows(spark, tables_dir))
 
 
 def national_average(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Each metric's yearly total over the number of states."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.national_average(sales, y)
 
 
 def approx_customers_by_state(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Distinct customers per state of a year, estimated within a small error."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return aggregates.approx_customers_by_state(sales, y)
 
 
 def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers per year and month, estimated within a small error."""
     return aggregates.approx_customers_by_month(read_order_rows(spark, tables_dir))
 
 
@@ -164,60 +190,72 @@ def approx_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def kpi_yoy(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """The four headline metrics of a year against the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.kpi_yoy(sales, y)
 
 
 def export_summary(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """One record of a year's totals and changes over a positive base."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.export_summary(sales, y, metric)
 
 
 def kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four headline metrics against the year before, for every year."""
     return compare.kpi_history(read_order_rows(spark, tables_dir))
 
 
 def state_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Each state's metric in a year and the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.state_yoy(sales, y, metric)
 
 
 def region_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Each region against the year before; a zero change counts as up."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.region_yoy(sales, y, metric)
 
 
 def category_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """The three standard categories against the year before, in fixed order."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.category_yoy(sales, y, metric)
 
 
 def pct_change_policies(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Each state's change under the four zero-base policies."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.pct_change_policies(sales, y, metric)
 
 
 def trend_rules(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Each region's trend under the strict and the zero-is-up rule."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.trend_rules(sales, y, metric)
 
 
 def monthly_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Months of a year beside the same month of the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.monthly_yoy(sales, y, metric)
 
 
 def sub_category_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Each sub-category against the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.sub_category_yoy(sales, y, metric)
 
 
 def customer_retention(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Customers of a year: retained, new and lapsed against the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.customer_retention(sales, y)
 
 
 def breakdown_cube(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Four metrics by every report dimension for a year and the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return compare.breakdown_cube(sales, y)
 
@@ -226,26 +264,31 @@ def breakdown_cube(spark: SparkSession, tables_dir: str, year=None) -> DataFrame
 
 
 def monthly_series(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Gap-filled monthly series of four metrics for a year and the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return series.monthly_series(sales, y)
 
 
 def sparkline_yoy(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """The two monthly series paired by calendar month."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return series.sparkline_yoy(sales, y)
 
 
 def sparkline_yoy_by_position(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """The two monthly series paired point by point."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return series.sparkline_yoy_by_position(sales, y)
 
 
 def monthly_average(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Months of a year beside their mean."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return series.monthly_average(sales, y, metric)
 
 
 def peak_trough_months(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """The best and the worst month of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return series.peak_trough_months(sales, y, metric)
 
@@ -254,46 +297,55 @@ def peak_trough_months(spark: SparkSession, tables_dir: str, year=None, metric:
 
 
 def top_states(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """The five states with the highest value."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.top_states(sales, y, metric)
 
 
 def ranked_segments(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """All segments of a year ranked."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.ranked_segments(sales, y, metric)
 
 
 def ranked_ship_modes(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """All ship modes of a year ranked."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.ranked_ship_modes(sales, y, metric)
 
 
 def ranked_yoy(spark: SparkSession, tables_dir: str, year=None, metric="revenue", dimension="state") -> DataFrame:
+    """A year's ranking beside the year before (states cut to five)."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.ranked_yoy(sales, y, metric, dimension)
 
 
 def leader_flag(spark: SparkSession, tables_dir: str, year=None, metric="revenue", dimension="state") -> DataFrame:
+    """Every member of a ranking with its leader flagged."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.leader_flag(sales, y, metric, dimension)
 
 
 def leader_threshold(spark: SparkSession, tables_dir: str, year=None, metric="revenue", dimension="state") -> DataFrame:
+    """Every member beside a benchmark of 70% of the leader."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.leader_threshold(sales, y, metric, dimension)
 
 
 def best_worst_state(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """The best and the worst state of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.best_worst_state(sales, y, metric)
 
 
 def share_of_max(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Category and region values against 1.2 times the largest."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return rankings.share_of_max(sales, y, metric)
 
 
 def insights_report(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Twelve rankings of a year against the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return insights.insights_report(sales, y)
 
@@ -302,19 +354,23 @@ def insights_report(spark: SparkSession, tables_dir: str, year=None) -> DataFram
 
 
 def state_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state name with its postal code."""
     return geo.state_codes(read_order_rows(spark, tables_dir), read_state_lookup(spark, tables_dir))
 
 
 def mapped_states_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines whose state has a postal code."""
     return geo.mapped_states_only(read_order_rows(spark, tables_dir), read_state_lookup(spark, tables_dir))
 
 
 def state_map_yoy(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """The state map's table: codes, both years and the change."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return geo.state_map_yoy(sales, read_state_lookup(spark, tables_dir), y, metric)
 
 
 def mapped_state_average(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Mean current value over the mapped states."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return geo.mapped_state_average(sales, read_state_lookup(spark, tables_dir), y, metric)
 
@@ -323,26 +379,31 @@ def mapped_state_average(spark: SparkSession, tables_dir: str, year=None, metric
 
 
 def record_labels(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Display text for every order line of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return records.record_labels(sales, y)
 
 
 def records_report(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Labelled order lines of a year with the year's line count."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return records.records_report(sales, y)
 
 
 def kpi_labels(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Headline card text of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return records.kpi_labels(sales, y)
 
 
 def report_labels(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Month-by-month comparison text of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return records.report_labels(sales, y, metric)
 
 
 def ranking_labels(spark: SparkSession, tables_dir: str, year=None, metric="revenue", dimension="state") -> DataFrame:
+    """Ranking text beside the year before."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return records.ranking_labels(sales, y, metric, dimension)
 
@@ -351,17 +412,20 @@ def ranking_labels(spark: SparkSession, tables_dir: str, year=None, metric="reve
 
 
 def overview_report(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """The overview of a year for one metric, as one long table."""
     sales, y = _sales_and_year(spark, tables_dir, year)
     return overview.overview_report(sales, read_state_lookup(spark, tables_dir), y, metric)
 
 
 def overview_recent_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The overview for the three latest years and every metric."""
     sales = read_order_rows(spark, tables_dir)
     years = overview.recent_year_list(sales)
     return overview.overview_recent_years(sales, read_state_lookup(spark, tables_dir), years)
 
 
 def serve_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analysts' report requests validated and answered."""
     return requests.serve_report_requests(read_report_requests(spark, tables_dir), read_order_rows(spark, tables_dir))
 
 
