@@ -103,6 +103,12 @@ def order_records(spark: SparkSession, tables_dir: str, year: int | None = None)
     return filters.order_records(sales, y)
 
 
+def shipping_time_by_mode(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Shipping time per ship mode of a year: mean, shortest, longest, shipped early."""
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return filters.shipping_time_by_mode(sales, y)
+
+
 def record_count(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Number of order lines of a year."""
     sales, y = _sales_and_year(spark, tables_dir, year)

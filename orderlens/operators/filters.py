@@ -84,6 +84,38 @@ def record_count(sales: DataFrame, year: int) -> DataFrame:
     )
 
 
+def shipping_time_by_mode(sales: DataFrame, year: int) -> DataFrame:
+    """Shipping time per ship mode for the order lines of ``year``.
+
+    One row per non-NULL ship mode with rows in the year: lines, lines with
+    both dates, mean / shortest / longest shipping days over those, and lines
+    shipped before they were ordered. One aggregation, combined map-side.
+    """
+    days = shipping_days_column()
+    return (
+        where_years(sales, year, year)
+        .where(F.col("ship_mode").isNotNull())
+        .groupBy("ship_mode")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(days).alias("dated_lines"),
+            F.avg(days).alias("avg_days"),
+            F.min(days).alias("min_days"),
+            F.max(days).alias("max_days"),
+            F.count(F.when(days < 0, 1)).alias("shipped_before_order"),
+        )
+        .select(
+            "ship_mode",
+            F.col("lines").cast("bigint").alias("lines"),
+            F.col("dated_lines").cast("bigint").alias("dated_lines"),
+            "avg_days",
+            F.col("min_days").cast("int").alias("min_days"),
+            F.col("max_days").cast("int").alias("max_days"),
+            F.col("shipped_before_order").cast("bigint").alias("shipped_before_order"),
+        )
+    )
+
+
 def latest_year(sales: DataFrame) -> DataFrame:
     """One row: the greatest order year, NULL when no line has an order date."""
     return sales.agg(F.max(order_year()).alias("latest_year"))
@@ -112,6 +144,7 @@ __all__ = [
     "filter_categories",
     "shipping_days",
     "shipping_days_column",
+    "shipping_time_by_mode",
     "order_records",
     "record_count",
     "latest_year",

@@ -223,3 +223,14 @@ def test_overview_for_one_metric_equals_the_all_metric_overview(spark, data_root
     one = overview.overview_sections(sales, lookup, [2020, 2021], [metric])
     every = overview.overview_sections(sales, lookup, [2020, 2021]).where(F.col("report_metric") == metric)
     assert sorted_rows(one.collect()) == sorted_rows(every.collect())
+
+
+def test_shipping_time_by_mode(sales):
+    got = {r.ship_mode: r for r in filters.shipping_time_by_mode(sales, Y).collect()}
+    assert set(got) == {"Standard", "Express"}
+    std = got["Standard"]
+    # O-06 twice (4 days), O-08 (3), O-10 (3), O-11 (2); O-12 has no ship date.
+    assert (std.lines, std.dated_lines, std.min_days, std.max_days, std.shipped_before_order) == (6, 5, 2, 4, 0)
+    assert std.avg_days == pytest.approx(16 / 5)
+    exp = got["Express"]
+    assert (exp.lines, exp.avg_days, exp.min_days, exp.max_days) == (2, 1.0, 0, 2)
