@@ -90,25 +90,33 @@ def _for_report_metrics(df: DataFrame, report_metrics: Sequence[str]) -> DataFra
 
 
 def _sparkline(long: DataFrame) -> DataFrame:
-    """Gap-filled monthly series of both years paired by calendar month."""
+    """Gap-filled monthly series of both years paired by calendar month.
+
+    The months of a year and metric (at most twelve) are gathered into one
+    map with the range each year covers, so the common range is expanded and
+    filled without joining the months back.
+    """
     months = long.where(F.col("dimension") == "month").withColumn("month", F.col("member").cast("int"))
-    ranges = months.groupBy("year", "metric").agg(
+    per_metric = months.groupBy("year", "metric").agg(
         F.min(F.when(F.col("current_rows") > 0, F.col("month"))).alias("cur_first"),
         F.max(F.when(F.col("current_rows") > 0, F.col("month"))).alias("cur_last"),
         F.min(F.when(F.col("previous_rows") > 0, F.col("month"))).alias("prev_first"),
         F.max(F.when(F.col("previous_rows") > 0, F.col("month"))).alias("prev_last"),
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct(cur(), prev())))).alias("by_month"),
     )
     lo = F.greatest("cur_first", "prev_first")
     hi = F.least("cur_last", "prev_last")
-    spine = ranges.where(lo <= hi).select("year", "metric", F.explode(F.sequence(lo, hi)).alias("month"))
-    values = months.select("year", "metric", "month", "current_value", "previous_value")
-    return spine.join(values, ["year", "metric", "month"], "left").select(
+    spine = per_metric.where(lo <= hi).select(
+        "year", "metric", "by_month", F.explode(F.sequence(lo, hi)).alias("month")
+    )
+    v = F.try_element_at(F.col("by_month"), F.col("month"))
+    return spine.select(
         "year",
         "metric",
         F.col("month").cast("string").alias("member"),
         F.col("month").alias("position"),
-        F.coalesce(cur(), F.lit(0.0)).alias("current_value"),
-        F.coalesce(prev(), F.lit(0.0)).alias("previous_value"),
+        F.coalesce(v.getField("current_value"), F.lit(0.0)).alias("current_value"),
+        F.coalesce(v.getField("previous_value"), F.lit(0.0)).alias("previous_value"),
     )
 
 
@@ -213,25 +221,37 @@ def overview_sections(
         trend=trend_zero_counts_up(region_pct, cur(), prev()),
     )
 
-    n_states = states_long.groupBy("year", "metric").agg(
-        F.sum(F.when(F.col("current_rows") > 0, 1).otherwise(0)).alias("n_states")
+    # One aggregation over the states gives the number of states of the year
+    # and the best and worst state.
+    per_states = states_long.groupBy("year", "metric").agg(
+        F.sum(F.when(F.col("current_rows") > 0, 1).otherwise(0)).alias("n_states"),
+        F.min_by(F.struct("member", "current_value"), F.struct(-cur(), F.col("member"))).alias("best"),
+        F.min_by(F.struct("member", "current_value"), F.struct(cur(), F.col("member"))).alias("worst"),
     )
+    n_states = per_states.select("year", "metric", "n_states")
     totals = chosen.where(dim == "total").join(n_states, ["year", "metric"], "left")
     avg = F.try_divide(cur(), F.col("n_states").cast("double"))
     avg = F.when(F.col("metric") == "customers", avg).otherwise(F.bround(avg, 0))
-    national = _shape(totals, "national_average", member=F.lit(None).cast("string"), current_value=avg,
-                      previous_value=F.lit(None).cast("double"))
-
-    picked = states_long.groupBy("year", "metric").agg(
-        F.min_by(F.struct("member", "current_value"), F.struct(-cur(), F.col("member"))).alias("best"),
-        F.min_by(F.struct("member", "current_value"), F.struct(cur(), F.col("member"))).alias("worst"),
+    national = _shape(
+        totals,
+        "national_average",
+        member=F.lit(None).cast("string"),
+        current_value=avg,
+        previous_value=F.lit(None).cast("double"),
     )
+
     best = _shape(
-        picked, "best_state", member=F.col("best.member"), current_value=F.col("best.current_value"),
+        per_states,
+        "best_state",
+        member=F.col("best.member"),
+        current_value=F.col("best.current_value"),
         previous_value=F.lit(None).cast("double"),
     )
     worst = _shape(
-        picked, "worst_state", member=F.col("worst.member"), current_value=F.col("worst.current_value"),
+        per_states,
+        "worst_state",
+        member=F.col("worst.member"),
+        current_value=F.col("worst.current_value"),
         previous_value=F.lit(None).cast("double"),
     )
 
