@@ -145,3 +145,16 @@ def test_distinct_customers_match_brute_force(spark, rows):
     assert regions == brute_customers(rows, Y, 9)
     total = aggregates.kpi_totals(df, Y).first().customers
     assert total == len({r[4] for r in rows if r[1] is not None and r[1].year == Y and r[4] is not None})
+
+
+@SETTINGS
+@given(rows=tables)
+def test_year_column_never_changes_results(spark, rows):
+    from orderlens.operators import filters
+
+    df = spark.createDataFrame(rows, ORDER_ROWS_SCHEMA)
+    with_year = filters.calendar_columns(df).drop("month")
+    jobs = (compare.state_yoy, compare.customer_retention, aggregates.kpi_totals)
+    for job in jobs:
+        assert sorted(map(tuple, job(df, Y).collect())) == sorted(map(tuple, job(with_year, Y).collect()))
+    assert filters.filter_year(with_year, Y).count() == filters.filter_year(df, Y).count()
