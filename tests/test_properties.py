@@ -67,7 +67,8 @@ def test_additive_breakdowns_add_up_to_totals(spark, rows):
     year_rows = df.where(F.year("order_date") == Y)
     for dim in ("state", "segment", "ship_mode", "region", "category"):
         for metric in ("revenue", "quantity", "profit"):
-            members = cube.where((F.col("dimension") == dim) & (F.col("metric") == metric)).agg(F.sum("value")).first()[0] or 0.0
+            part = cube.where((F.col("dimension") == dim) & (F.col("metric") == metric))
+            members = part.agg(F.sum("value")).first()[0] or 0.0
             null_part = year_rows.where(F.col(dim).isNull()).agg(F.sum(metric)).first()[0] or 0
             assert round(members + float(null_part), 4) == round(float(totals[metric]), 4)
     customers_by_month = cube.where("dimension = 'month' AND metric = 'customers'").agg(F.sum("value")).first()[0] or 0
