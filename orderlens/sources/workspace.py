@@ -35,25 +35,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
     Used for small aggregates that several report sections read, so the fact
     table behind them is scanned once. The files live on shared storage, so
-    losing an executor does not lose them. Without a checkpoint folder the
-    plan is returned unchanged and Spark recomputes it where needed.
+    losing an executor does not lose them. Fails when no shared folder is set.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        d = df.sparkSession.conf.get(CHECKPOINT_DIR_KEY, None)
-        if not d:
-            return df
-        sc.setCheckpointDir(d)
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)
 
 
 def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once as Parquet to a new folder under the shared folder
-    and read back, so later steps that read it several times do not recompute
-    it. Without a shared folder the plan is returned unchanged."""
-    spark = df.sparkSession
-    if not (spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)):
-        return df
-    path = run_dir(spark, job)
+    and read back, so later steps neither recompute it nor guess its size.
+    Fails when no shared folder is set."""
+    path = run_dir(df.sparkSession, job)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
