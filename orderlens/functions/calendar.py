@@ -39,9 +39,12 @@ def in_years(first: int, last: int, column: str = "order_date") -> Column:
     Years outside what a date can hold select nothing instead of failing.
     """
     c = F.col(column)
-    first, last = max(int(first), 1), min(int(last), 9998)
-    if first > last:
+    first, last = max(int(first), 1), int(last)
+    if first > min(last, 9999):
         return F.lit(False)
+    if last >= 9999:
+        # No date can name the day after the last year, so the year itself is compared.
+        return (c >= F.lit(year_start(first))) & (F.year(c) <= last)
     return (c >= F.lit(year_start(first))) & (c < F.lit(year_start(last + 1)))
 
 

@@ -98,7 +98,8 @@ def validate_lines(raw: DataFrame) -> DataFrame:
     ``raw_text`` (their text, same order) and ``quarantined`` (any failed).
     Copies of a line are identical, so keeping one per key loses nothing.
     """
-    lines = raw.dropDuplicates(["source_file", "line_no"])
+    # Whole equal rows combine by hash; keeping one row per key would sort the table.
+    lines = raw.distinct()
     present_load = [c for c in LOAD_COLUMNS if c in raw.columns]
     # Parse once; the text of the checked columns rides along so a value can
     # be judged bad (given, yet NULL after parsing) without parsing it again.

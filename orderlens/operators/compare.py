@@ -217,8 +217,8 @@ def customer_retention(sales: DataFrame, year: int) -> DataFrame:
     """
     rows = where_years(sales, year - 1, year).where(F.col("customer_id").isNotNull())
     per_customer = rows.groupBy("customer_id").agg(
-        F.max((F.col("order_date") >= F.lit(year_start(year))).cast("int")).alias("cur"),
-        F.max((F.col("order_date") < F.lit(year_start(year))).cast("int")).alias("prev"),
+        F.max((F.year("order_date") == year).cast("int")).alias("cur"),
+        F.max((F.year("order_date") < year).cast("int")).alias("prev"),
     )
     counts = per_customer.agg(
         F.count(F.when(F.col("cur") == 1, 1)).alias("customers"),

@@ -19,7 +19,7 @@ How it works, all in Spark and without holding a file in one task:
    doubled quotes inside quotes) and the numbered, parsed lines are staged
    once as Parquet in the shared folder, so the delivered text is read only
    by steps 1-3;
-4. line 1 of each file is its header; each business column of the other
+4. the first line of each file that has text is its header; each business column of the other
    lines is taken from the position its header names in that file.
 
 A record whose quoted field spans several physical lines is not supported:
@@ -36,9 +36,6 @@ from orderlens.operators.cleaning import typed_columns, with_calendar
 from orderlens.schema import BUSINESS_COLUMNS, CSV_HEADERS, OPTIONAL_CSV_HEADERS
 from orderlens.sources.workspace import staged
 
-# Fields read per line; columns past this position are ignored.
-MAX_FIELDS = 48
-_FIELDS = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(MAX_FIELDS)])
 # A small input buffer: each call parses one line, and the parser's default
 # buffer (about a million characters) would be allocated for every line.
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
@@ -76,16 +73,22 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     text (absent optional columns are NULL). Raises when a file lacks a
     required header.
     """
-    parsed = F.from_csv(F.col("value"), _FIELDS.simpleString(), _CSV_OPTIONS)
-    lines = numbered_lines(spark, folder, pattern).where(F.col("value") != "")
-    lines = staged(lines.select("file_path", "source_file", "line_no", parsed.alias("_f")), "csv_lines")
-    fields = [F.col("_f").getField(f"f{i}") for i in range(MAX_FIELDS)]
+    lines = staged(numbered_lines(spark, folder, pattern).where(F.trim("value") != ""), "csv_lines")
+    # The first line with text is a file's header; the widest one sets how many fields are read.
+    header = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "value")).alias("header"))
+    header = staged(header.select("file_path", "header.line_no", "header.value"), "csv_headers")
+    width = header.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    kinds = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(width)])
+    parsed = F.from_csv(F.col("value"), kinds.simpleString(), _CSV_OPTIONS).alias("_f")
+    fields = [F.col("_f").getField(f"f{i}") for i in range(width)]
 
     # A byte-order mark some tools write before the first header is not part of its name.
     first = F.regexp_replace(fields[0], "^\ufeff", "")
-    headers = lines.where(F.col("line_no") == 1).select("file_path", F.array(first, *fields[1:]).alias("_names"))
+    headers = header.select("file_path", F.col("line_no").alias("_header"), parsed)
+    headers = headers.select("file_path", "_header", F.array(first, *fields[1:]).alias("_names"))
     positions = headers.select(
         "file_path",
+        "_header",
         *[F.array_position("_names", F.lit(h)).cast("int").alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],
     )
 
@@ -99,7 +102,8 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
             names = [h for h, c in CSV_HEADERS.items() if c in lacking]
             raise ValueError(f"delivered files lack required headers: {names}")
 
-    joined = lines.where(F.col("line_no") > 1).join(positions, "file_path")
+    body = lines.select("file_path", "source_file", "line_no", parsed)
+    joined = body.join(positions, "file_path").where(F.col("line_no") > F.col("_header"))
     values = F.array(*fields)
     return joined.select(
         "source_file",
@@ -120,4 +124,4 @@ def load_order_csv(spark: SparkSession, folder: str, target: str, pattern: str =
     return spark.read.parquet(target)
 
 
-__all__ = ["MAX_FIELDS", "numbered_lines", "read_order_csv", "load_order_csv"]
+__all__ = ["numbered_lines", "read_order_csv", "load_order_csv"]

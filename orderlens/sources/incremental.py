@@ -19,13 +19,14 @@ batch size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from orderlens.operators.cleaning import clean_raw_order_rows
 from orderlens.schema import CLEAN_ORDER_ROWS_SCHEMA
+from orderlens.sources.workspace import staged
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -34,7 +35,6 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("batch", T.IntegerType()),
     ]
 )
-FILES_SCHEMA = T.StructType(LEDGER_SCHEMA.fields[:2])
 DATA_SCHEMA = T.StructType(CLEAN_ORDER_ROWS_SCHEMA.fields + [T.StructField("batch", T.IntegerType())])
 
 
@@ -50,7 +50,9 @@ def read_ledger(spark: SparkSession, target: str) -> DataFrame:
     """Files already loaded, with their batch; empty before the first run."""
     try:
         return spark.read.schema(LEDGER_SCHEMA).parquet(_ledger_path(target))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LEDGER_SCHEMA)
 
 
@@ -59,50 +61,60 @@ def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     committed = read_ledger(spark, target).select("batch").distinct()
     try:
         data = spark.read.schema(DATA_SCHEMA).parquet(_data_path(target))
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         data = spark.createDataFrame([], DATA_SCHEMA)
     return data.join(committed, "batch", "left_semi").select(*[f.name for f in CLEAN_ORDER_ROWS_SCHEMA.fields])
 
 
-def next_batch(raw: DataFrame, ledger: DataFrame, files_per_run: int) -> DataFrame:
-    """The next ``files_per_run`` files not in the ledger, by first load time then name."""
+def pending_batches(raw: DataFrame, ledger: DataFrame, first_batch: int, files_per_run: int) -> DataFrame:
+    """Files not in the ledger, by first load time then name, with the batch each goes to."""
     files = raw.groupBy("source_file").agg(F.min("loaded_at").alias("first_loaded"))
     pending = files.join(ledger.select("source_file"), "source_file", "left_anti")
-    return pending.orderBy("first_loaded", "source_file").limit(files_per_run)
+    # One row per file, so numbering them in one place stays small.
+    place = F.row_number().over(Window.orderBy("first_loaded", "source_file")) - 1
+    return pending.withColumn("batch", (F.floor(place / files_per_run) + first_batch).cast("int"))
 
 
-def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64) -> int:
-    """Load one batch of new files into ``target``; returns the number of files loaded.
+def load_batches(
+    spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64, max_runs: int | None = None
+) -> int:
+    """Load new files into ``target``, up to ``max_runs`` batches; returns the number of files.
 
-    The batch's file names (at most ``files_per_run``) come back to the Spark
-    driver once, so the data write and the ledger entry name the same files
-    even if more files arrive meanwhile, and the raw table is read through a
-    pushed-down ``source_file IN (...)`` filter.
+    The new files are listed once and written down, so that data and ledger
+    name the same files even if more arrive meanwhile. All batches are written
+    in one job, each to its own partition, and count only when the ledger,
+    written last, names them; a rerun after a stop replaces what it left.
     """
     ledger = read_ledger(spark, target)
     last = ledger.agg(F.max("batch").alias("b")).first()["b"]
-    batch_no = 0 if last is None else int(last) + 1
-    chosen = [(r["source_file"], r["first_loaded"]) for r in next_batch(raw, ledger, files_per_run).collect()]
-    if not chosen:
-        return 0
-    names = [name for name, _ in chosen]
-    lines = raw.where(F.col("source_file").isin(names)).dropDuplicates(["source_file", "line_no"])
-    clean_raw_order_rows(lines).write.mode("overwrite").parquet(f"{_data_path(target)}/batch={batch_no}")
-    files = spark.createDataFrame(chosen, FILES_SCHEMA).coalesce(1)
-    files.write.mode("overwrite").parquet(f"{_ledger_path(target)}/batch={batch_no}")
-    return len(chosen)
+    first = 0 if last is None else int(last) + 1
+    chosen = pending_batches(raw, ledger, first, files_per_run)
+    if max_runs is not None:
+        chosen = chosen.where(F.col("batch") < first + max_runs)
+    chosen = staged(chosen, "pending_files")
+    count = chosen.count()
+    if count:
+        lines = raw.join(chosen.select("source_file"), "source_file", "left_semi").distinct()
+        batched = clean_raw_order_rows(lines).join(chosen.select("source_file", "batch"), "source_file")
+        for rows, path in ((batched, _data_path(target)), (chosen, _ledger_path(target))):
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy("batch").parquet(path)
+    return count
+
+
+def load_next_batch(spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64) -> int:
+    """Load one batch of new files into ``target``; returns the number of files loaded."""
+    return load_batches(spark, raw, target, files_per_run, max_runs=1)
 
 
 def load_all(
     spark: SparkSession, raw: DataFrame, target: str, files_per_run: int = 64, max_runs: int | None = None
 ) -> DataFrame:
-    """Run :func:`load_next_batch` until no new file is left (or ``max_runs`` runs)."""
-    runs = 0
-    while max_runs is None or runs < max_runs:
-        runs += 1
-        if load_next_batch(spark, raw, target, files_per_run) < files_per_run:
-            break
+    """Load all new files (or ``max_runs`` batches of them) and return the typed table."""
+    load_batches(spark, raw, target, files_per_run, max_runs)
     return read_loaded(spark, target)
 
 
-__all__ = ["read_ledger", "read_loaded", "next_batch", "load_next_batch", "load_all"]
+__all__ = ["read_ledger", "read_loaded", "pending_batches", "load_batches", "load_next_batch", "load_all"]

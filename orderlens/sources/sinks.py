@@ -39,13 +39,15 @@ QUARANTINE_SCHEMA = T.StructType(
 
 
 def plain_decimal_text(c: Column) -> Column:
-    """A double as plain decimal text ('2193746.19', never '2.19374619E6').
+    """A double as text that reads back as the same double.
 
-    Going through ``decimal(38,18)`` keeps every digit of the double's
-    shortest form; trailing zeros are then dropped.
+    Values that ``decimal(38,18)`` holds exactly are written plainly
+    ('2193746.19', not '2.19374619E6') without trailing zeros, all others in
+    their shortest exponent form.
     """
-    text = c.cast(T.DecimalType(38, 18)).cast("string")
-    text = F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1")
+    decimal = c.try_cast(T.DecimalType(38, 18))
+    text = F.when(decimal.cast("double") == c, decimal.cast("string")).otherwise(c.cast("string"))
+    text = F.regexp_replace(text, r"^([^E]*\.[0-9]*?)0+$", "$1")
     return F.regexp_replace(text, r"\.$", "")
 
 
@@ -109,15 +111,23 @@ def write_quarantine_split(raw: DataFrame, target: str) -> DataFrame:
     return read_quarantine(raw.sparkSession, target)
 
 
+def _read_outcomes(spark: SparkSession, target: str) -> DataFrame:
+    """Both outcomes, with their schema given, since either may have no files."""
+    fields = {f.name: f for f in [*CLEAN_ORDER_ROWS_SCHEMA.fields, *QUARANTINE_SCHEMA.fields]}
+    schema = T.StructType([*fields.values(), T.StructField("outcome", T.StringType())])
+    return spark.read.schema(schema).parquet(target)
+
+
 def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
     """Quarantined lines: file, line, failing columns and their text."""
-    return spark.read.parquet(f"{target}/outcome=quarantined").select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    rows = _read_outcomes(spark, target).where(F.col("outcome") == "quarantined")
+    return rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields])
 
 
 def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
     """Lines that passed validation, as typed order lines."""
-    df = spark.read.parquet(f"{target}/outcome=clean")
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in CLEAN_ORDER_ROWS_SCHEMA.fields])
+    rows = _read_outcomes(spark, target).where(F.col("outcome") == "clean")
+    return rows.select(*[f.name for f in CLEAN_ORDER_ROWS_SCHEMA.fields])
 
 
 __all__ = [

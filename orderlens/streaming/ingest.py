@@ -67,16 +67,17 @@ def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def clean_order_stream(raw: DataFrame, delay: str = "7 days") -> DataFrame:
+def clean_order_stream(raw: DataFrame, delay: str | None = None) -> DataFrame:
     """Remove repeated deliveries of a file line, then clean each line into a typed row.
 
-    The stream must arrive in load order up to ``delay``: a line whose load
-    time is more than ``delay`` older than the newest load time already seen
-    is behind the watermark and is dropped by the deduplication, so
-    ``delay`` must cover how far deliveries can be out of load order. It
-    also bounds how long a line's key is remembered.
+    Every line's key is remembered for good by default, so a delivery is kept
+    however late it arrives; on a large stream the keys belong in the RocksDB
+    state store. Where deliveries are known to arrive in load order up to
+    some ``delay``, giving it forgets older keys, and drops lines later than it.
     """
-    deduped = raw.withWatermark("loaded_at", delay).dropDuplicates(["source_file", "line_no", "loaded_at"])
+    if delay is not None:
+        raw = raw.withWatermark("loaded_at", delay)
+    deduped = raw.dropDuplicates(["source_file", "line_no", "loaded_at"])
     return clean_raw_order_rows(deduped)
 
 
@@ -124,7 +125,9 @@ def start_metric_state(clean: DataFrame, state: str, checkpoint: str, available_
 def _read_state(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -213,7 +213,7 @@ def test_overview_sections(sales, lookup):
 
 @pytest.mark.parametrize("metric", ["revenue", "customers"])
 def test_overview_for_one_metric_equals_the_all_metric_overview(spark, data_root, metric):
-    from conftest import sorted_rows
+    from table_rows import sorted_rows
     from orderlens.plans import overview
     from orderlens.sources.tables import read_order_rows
 

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import sorted_rows
+from table_rows import sorted_rows
 from orderlens.operators.cleaning import clean_raw_order_rows, quarantine_bad_rows
 from orderlens.operators.compare import kpi_yoy
 from orderlens.schema import RAW_ORDER_ROWS_SCHEMA
@@ -96,7 +96,7 @@ def test_incremental_load_survives_a_stopped_run(spark, raw, scratch):
     # A run that stopped after writing data but before its ledger entry:
     # its rows must not show, and the rerun must not double them.
     ledger = incremental.read_ledger(spark, target)
-    batch = incremental.next_batch(raw, ledger, 5)
+    batch = incremental.pending_batches(raw, ledger, 1, 5).where("batch = 1")
     lines = raw.join(batch.select("source_file"), "source_file", "left_semi")
     clean_raw_order_rows(lines).write.mode("overwrite").parquet(f"{target}/data/batch=1")
     assert incremental.read_loaded(spark, target).count() == expected_loaded(

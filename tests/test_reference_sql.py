@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from conftest import sorted_rows
+from table_rows import sorted_rows
 from orderlens import jobs
 from orderlens.reference_sql import reference_sql, reference_sql_files
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import sorted_rows
+from table_rows import sorted_rows
 from orderlens.operators.cleaning import clean_raw_order_rows
 from orderlens.schema import RAW_ORDER_ROWS_SCHEMA
 from orderlens.streaming import ingest
