@@ -33,6 +33,11 @@ def year_start(year: int) -> dt.date:
     return dt.date(year, 1, 1)
 
 
+def _first_day(year: int) -> Column:
+    """The first day of ``year`` as a literal; written as text, which also holds years below 1000."""
+    return F.lit(year_start(year).isoformat()).cast("date")
+
+
 def in_years(first: int, last: int, column: str = "order_date") -> Column:
     """``column`` lies in calendar years ``first`` .. ``last`` (both included).
 
@@ -44,8 +49,8 @@ def in_years(first: int, last: int, column: str = "order_date") -> Column:
         return F.lit(False)
     if last >= 9999:
         # No date can name the day after the last year, so the year itself is compared.
-        return (c >= F.lit(year_start(first))) & (F.year(c) <= last)
-    return (c >= F.lit(year_start(first))) & (c < F.lit(year_start(last + 1)))
+        return (c >= _first_day(first)) & (F.year(c) <= last)
+    return (c >= _first_day(first)) & (c < _first_day(last + 1))
 
 
 def in_year(year: int, column: str = "order_date") -> Column:
