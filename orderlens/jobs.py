@@ -2,8 +2,8 @@
 
 A job reads the tables it needs (``order_rows``, ``raw_order_rows``,
 ``state_lookup``, ``report_requests``), applies one operator with the
-reports' defaults and returns the result as a DataFrame without running
-it. Defaults: the latest order year, the revenue metric, states for
+reports' defaults and returns the result as a DataFrame. Most jobs run when
+it is used; the overview, loaders and writing jobs run at once. Defaults: the latest order year, the revenue metric, states for
 rankings, the three standard categories.
 
 Jobs that write (exports, year-partitioned storage, loads and streams) put
