@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.chat_trees import format_chats, learned_text, read_turns
 from orderlens.llm.page_text import main_text
-from orderlens.llm.segmentation import PieceLattice, decode_pieces, default_model_file, sample_paths, sample_segmentations
+from orderlens.llm.segmentation import PieceModel, decode_pieces, default_model_file, sample_paths, sample_segmentations
 from orderlens.llm.token_attribution import RANK_FILE, attribute_tokens
 
 
@@ -64,16 +64,16 @@ def test_samples_differ_decode_and_repeat(spark):
 
 
 def test_first_sample_follows_the_model():
-    lattice = PieceLattice(default_model_file())
-    roots = np.array([lattice.root("▁the"), lattice.root("▁an")])
-    random, first, share, weight = np.random.default_rng(3), {}, {}, {}
-    for _ in range(4000):
-        paths = sample_paths(roots, lattice.views(), 2, random)
-        key = tuple(paths[0][0])
-        first[key] = first.get(key, 0) + 1 / 4000
-        for path, log_p, inclusion in paths:
+    model, texts, first, share, weight = PieceModel(default_model_file()), 4000, {}, {}, {}
+    lattice = model.lay_out(["▁the", "▁an"])
+    seeds = np.random.default_rng(3).integers(0, 2**63, texts).astype(np.uint64)
+    drawn = sample_paths(np.tile(lattice.root, texts), np.arange(0, 2 * texts + 1, 2), seeds, lattice, 2)
+    for draws in drawn:
+        key = tuple(draws[0].edges)
+        first[key] = first.get(key, 0) + 1 / texts
+        for path, log_p, inclusion in draws:
             share[tuple(path)] = np.exp(log_p)
-            weight[tuple(path)] = weight.get(tuple(path), 0) + 1 / inclusion / 4000
+            weight[tuple(path)] = weight.get(tuple(path), 0) + 1 / inclusion / texts
     for path, p in share.items():
         assert abs(first.get(path, 0) - p) < 0.04
         if p > 0.05:
