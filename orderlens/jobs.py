@@ -17,11 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.calendar import resolve_year
-from orderlens.operators import aggregates, cleaning, compare, filters, geo, rankings, records, series
+from orderlens.operators import aggregates, cleaning, compare, customers, drilldown, filters, forecast, geo, rankings, records, series
 from orderlens.plans import insights, overview, requests
-from orderlens.sources import incremental, sinks
+from orderlens.sources import delivered_files, incremental, sinks
 from orderlens.sources.workspace import run_dir
 from orderlens.sources.tables import (
+    read_delivered_files,
     read_order_rows,
     read_raw_order_rows,
     read_report_requests,
@@ -458,3 +459,44 @@ def incremental_order_load(spark: SparkSession, tables_dir: str, files_per_run:
     """Load every delivered file batch by batch into a new target; return the loaded table."""
     raw = read_raw_order_rows(spark, tables_dir)
     return incremental.load_all(spark, raw, run_dir(spark, "incremental_load"), files_per_run)
+
+
+def export_records(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Write every order line of the year as CSV; return it read back."""
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return sinks.export_records(sales, y, run_dir(spark, "export_records"))
+
+
+def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load sound CSV deliveries whole and refuse the others; return the loaded table."""
+    return delivered_files.load_delivered_files(read_delivered_files(spark, tables_dir), run_dir(spark, "delivered_files"))
+
+
+# Customers, states and the months ahead -----------------------------------------------------------
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of sub-categories bought in one order, with their lift over chance."""
+    return customers.bought_together(read_order_rows(spark, tables_dir))
+
+
+def customer_concentration(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """All customers of the year by revenue, with the running share of the total."""
+    return customers.customer_concentration(*_sales_and_year(spark, tables_dir, year))
+
+
+def state_drilldown(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """The overview of every mapped state: headline totals, months and categories."""
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return drilldown.state_drilldown(sales, read_state_lookup(spark, tables_dir), y)
+
+
+def overview_labels(spark: SparkSession, tables_dir: str, year=None, metric: str = "revenue") -> DataFrame:
+    """Text of the overview's category and region bars and of its best and worst state."""
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return drilldown.overview_labels(sales, y, metric)
+
+
+def forecast_rest_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months missing from the latest year, forecast, after a backtest of six months."""
+    return forecast.forecast_rest_of_year(read_order_rows(spark, tables_dir))

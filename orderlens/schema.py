@@ -123,3 +123,14 @@ REPORT_REQUESTS_SCHEMA = T.StructType(
 )
 
 ORDER_COLUMNS = tuple(f.name for f in ORDER_ROWS_SCHEMA.fields)
+
+# Delivered CSV files, one version of a file per row.
+DELIVERED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("sent_at", T.TimestampType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("file_text", T.StringType()),
+    ]
+)

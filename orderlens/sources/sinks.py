@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from orderlens.functions.calendar import order_year
 from orderlens.operators.cleaning import validate_lines
 from orderlens.operators.compare import kpi_yoy
+from orderlens.operators.filters import order_records
 from orderlens.schema import CLEAN_ORDER_ROWS_SCHEMA, ORDER_ROWS_SCHEMA
 
 REPORT_SCHEMA = T.StructType(
@@ -38,6 +39,10 @@ QUARANTINE_SCHEMA = T.StructType(
 )
 
 
+#: Stands for a missing value while a CSV file is read; no text holds it.
+NO_TEXT = "\0missing\0"
+
+
 def plain_decimal_text(c: Column) -> Column:
     """A double as text that reads back as the same double.
 
@@ -72,6 +77,23 @@ def export_report(sales: DataFrame, year: int, path: str, fmt: str = "csv") -> D
     return spark.read.schema(REPORT_SCHEMA).option("header", True).csv(path)
 
 
+def export_records(sales: DataFrame, year: int, path: str) -> DataFrame:
+    """Write every order line of ``year`` to ``path`` as CSV files with a header.
+
+    Quotes are doubled and backslashes are plain characters, blanks and line
+    breaks stay, and an empty text is written in quotes to tell it from a
+    missing one. An earlier export is replaced. Returns the folder read back.
+    """
+    records = order_records(sales, year)
+    exact = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": '""'}
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    records.write.mode("overwrite").options(**exact, **kept, maxRecordsPerFile=1_000_000).csv(path)
+    reader = sales.sparkSession.read.schema(records.schema).options(**exact | {"emptyValue": ""}, **kept)
+    # Spark reads a field that equals nullValue as NULL, so quoted empty text needs another one than "".
+    reader = reader.option("nullValue", NO_TEXT)
+    return reader.options(multiLine=True, maxCharsPerColumn=-1).csv(path)
+
+
 def write_orders_by_year(sales: DataFrame, path: str) -> DataFrame:
     """Store order lines in a Parquet folder partitioned by order year.
 
@@ -133,6 +155,7 @@ def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
 __all__ = [
     "REPORT_SCHEMA",
     "FORMATS",
+    "export_records",
     "export_report",
     "plain_decimal_text",
     "write_orders_by_year",

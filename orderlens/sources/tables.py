@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.schema import (
+    DELIVERED_FILES_SCHEMA,
     ORDER_ROWS_SCHEMA,
     RAW_ORDER_ROWS_SCHEMA,
     REPORT_REQUESTS_SCHEMA,
@@ -64,3 +65,8 @@ def read_state_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_report_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Report parameters as typed by analysts."""
     return read_table(spark, table_path(tables_dir, "report_requests"), REPORT_REQUESTS_SCHEMA)
+
+
+def read_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered CSV files as text, each row one version of a file."""
+    return read_table(spark, table_path(tables_dir, "delivered_files"), DELIVERED_FILES_SCHEMA)
