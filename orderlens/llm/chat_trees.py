@@ -91,10 +91,11 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     paths = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("above_leaf"))
     for power, jump in reversed(list(enumerate(jumps[:-1]))):
         steps = jump.where("up is not null").select("message_id", "up")
-        higher = paths.join(steps, "message_id").select(
-            "tree_id", "leaf_id", F.col("up").alias("message_id"), (F.col("above_leaf") + 2**power).alias("above_leaf")
-        )
-        paths = paths.unionByName(higher)
+        # Each message found so far leads to one 2**power steps up, if there is one.
+        here = F.struct("message_id", "above_leaf")
+        higher = F.struct(F.col("up").alias("message_id"), (F.col("above_leaf") + 2**power).alias("above_leaf"))
+        found = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, higher))
+        paths = paths.join(steps, "message_id", "left").select("tree_id", "leaf_id", F.inline(found))
     return paths
 
 
