@@ -7,7 +7,8 @@ written in a chat template with the spans a model should learn from.
 
 Paths are found by self-joins that double their reach: after n rounds each
 message knows its ancestor 2**n steps up and the sum of scores between, so a
-thread of a thousand replies takes ten rounds. Only then are the messages of
+thread of a thousand replies takes ten rounds, the later ones over its own few
+messages. Only then are the messages of
 the chosen paths put together.
 
 The template is ``<|im_start|>role``, a line break, the text, ``<|im_end|>``
@@ -61,30 +62,33 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
         .join(known.withColumn("known", F.lit(True)), "up", "left")
         .select("tree_id", "message_id", F.when(F.col("known"), F.col("up")).alias("up"), "total", F.lit(1).alias("length"))
     )
+    # Each round holds the messages that were open before it; those without "up" are then done.
     jumps = [staged(nodes, "reply_jumps")]
+    done = jumps[0].where("up is null")
     open_before = None
     while True:
-        now = jumps[-1]
-        still_open = now.where("up is not null").count()
+        climbing = jumps[-1].where("up is not null")
+        still_open = climbing.count()
         if not still_open or still_open == open_before:
             break
         open_before = still_open
-        above = now.select(
+        above = done.unionByName(climbing).select(
             F.col("message_id").alias("up"),
             F.col("up").alias("further"),
             F.col("total").alias("total_above"),
             F.col("length").alias("length_above"),
         )
-        doubled = now.join(above, "up", "left").select(
+        doubled = climbing.join(above, "up").select(
             "tree_id",
             "message_id",
             F.col("further").alias("up"),
-            (F.col("total") + F.coalesce("total_above", F.lit(0.0))).alias("total"),
-            (F.col("length") + F.coalesce("length_above", F.lit(0))).alias("length"),
+            (F.col("total") + F.col("total_above")).alias("total"),
+            (F.col("length") + F.col("length_above")).alias("length"),
         )
         jumps.append(staged(doubled, "reply_jumps"))
+        done = done.unionByName(jumps[-1].where("up is null"))
     parents = messages.select(F.col("parent_id").alias("message_id")).where("message_id is not null").distinct()
-    leaves = jumps[-1].where("up is null").join(parents, "message_id", "left_anti")
+    leaves = done.join(parents, "message_id", "left_anti")
     if branches is not None:
         best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("length")), "message_id")
         leaves = leaves.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= branches)

@@ -51,6 +51,19 @@ def test_best_branches_read_back_unchanged(spark):
     assert {r.leaf_id for r in format_chats(messages, branches=1).collect()} == {"f", "lost"}
 
 
+def test_long_thread_keeps_its_order(spark):
+    # A made-up thread with a side branch at its tenth message.
+    rows = [(1, str(i), str(i - 1) if i else None, "user", f"t{i}", float(i)) for i in range(100)]
+    rows += [(1, "side", "9", "user", "aside", 0.0), (2, "single", None, "user", "x", 1.0)]
+    kind = "tree_id long, message_id string, parent_id string, role string, text string, score double"
+    chats = format_chats(spark.createDataFrame(rows, kind)).select("leaf_id", read_turns(F.col("formatted")).alias("turns"))
+    assert {r.leaf_id: [t.text for t in r.turns] for r in chats.collect()} == {
+        "99": [f"t{i}" for i in range(100)],
+        "side": [*[f"t{i}" for i in range(10)], "aside"],
+        "single": ["x"],
+    }
+
+
 def test_samples_differ_decode_and_repeat(spark):
     model = default_model_file()
     texts = [(1, "The theory  of\nthings ✓ \U0001f600 "), (2, None), (3, ""), (4, " "), (5, "a"), (6, "x" * 3000)]
