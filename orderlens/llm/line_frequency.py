@@ -2,7 +2,10 @@
 
 A line's frequency is the share of a host's pages that contain it. Lines above
 a boilerplate ratio are dropped from all pages of that host and stay on every
-other host. Pages with the same text count as one page, so copies of an
+other host. Headers and footers need a lower ratio: they are the lines above it
+that open or close a page, up to the first and from the last line of the page's
+own. Within a page such lines stay, since ordinary short sentences are as
+frequent there. Pages with the same text count as one page, so copies of an
 article never turn its lines into boilerplate.
 
 Lines compare without surrounding blanks; blank lines are never dropped. A
@@ -21,6 +24,8 @@ from orderlens.sources.tables import table_path
 from orderlens.sources.workspace import staged
 
 BOILERPLATE_RATIO = 0.05
+#: The share above which a line is a header or footer where it opens or closes a page.
+EDGE_RATIO = 0.01
 #: A line on fewer pages is not boilerplate, whatever share of a small host they are.
 LEAST_PAGES = 10
 
@@ -30,12 +35,16 @@ def line_key(line: Column) -> Column:
 
 
 def boilerplate_lines(
-    pages: DataFrame, ratio: float = BOILERPLATE_RATIO, least_pages: int = LEAST_PAGES
+    pages: DataFrame,
+    ratio: float = BOILERPLATE_RATIO,
+    least_pages: int = LEAST_PAGES,
+    edge_ratio: float = EDGE_RATIO,
 ) -> DataFrame:
-    """Per host (columns host and text) the keys of its boilerplate lines.
+    """Per host (columns host and text) the keys of its lines above ``ratio``
+    (``boilerplate``) and above the lower of both ratios (``at_edges``).
 
     Each page adds at most its own number of lines to the host's sum of
-    shares, so a host has at most (mean lines per page / ratio) keys.
+    shares, so a host has at most (mean lines per page / lower ratio) keys.
     """
     page = F.xxhash64("text")
     totals = pages.select("host", page.alias("page")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
@@ -48,8 +57,29 @@ def boilerplate_lines(
         .agg(F.count("*").alias("with_line"))
         .where(F.col("with_line") >= least_pages)
     )
-    frequent = counts.join(totals, "host").where(F.col("with_line") > ratio * F.col("pages"))
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("boilerplate"))
+    share = F.col("with_line") / F.col("pages")
+    frequent = counts.join(totals, "host").where(share > min(ratio, edge_ratio))
+    return frequent.groupBy("host").agg(
+        F.collect_list(F.when(share > ratio, F.col("line"))).alias("boilerplate"),
+        F.collect_list("line").alias("at_edges"),
+    )
+
+
+def without_boilerplate(lines: Column, boilerplate: Column, at_edges: Column) -> Column:
+    """``lines`` without boilerplate, and without the lines of ``at_edges`` that open or close them."""
+    blank = lambda line: F.trim(line) == ""
+    own = F.transform(lines, lambda line: ~blank(line) & ~F.array_contains(at_edges, line_key(line)))
+    size, first = F.size(lines), F.array_position(own, True).cast("int")
+    header = F.when(first == 0, size).otherwise(first - 1)
+    footer = F.when(first == 0, 0).otherwise(F.array_position(F.reverse(own), True).cast("int") - 1)
+    return F.concat(
+        F.filter(F.slice(lines, 1, header), blank),
+        F.filter(
+            F.slice(lines, header + 1, size - header - footer),
+            lambda line: blank(line) | ~F.array_contains(boilerplate, line_key(line)),
+        ),
+        F.filter(F.slice(lines, size - footer + 1, footer), blank),
+    )
 
 
 def drop_site_boilerplate(
@@ -58,6 +88,7 @@ def drop_site_boilerplate(
     text_column: str = "text",
     ratio: float = BOILERPLATE_RATIO,
     least_pages: int = LEAST_PAGES,
+    edge_ratio: float = EDGE_RATIO,
 ) -> DataFrame:
     """``docs`` with boilerplate lines removed and their number in ``dropped_lines``."""
     host = F.coalesce(host, F.lit(""))
@@ -65,12 +96,17 @@ def drop_site_boilerplate(
         docs.select(host.alias("host"), F.col(text_column).alias("text")).where(F.col("text").isNotNull()),
         ratio,
         least_pages,
+        edge_ratio,
     )
     # Written first, so that its true size decides how it is joined.
     known = staged(known, "boilerplate_lines")
-    hosts = known.select(F.col("host").alias("host of page"), F.col("boilerplate").alias("known lines"))
+    hosts = known.select(
+        F.col("host").alias("host of page"),
+        F.col("boilerplate").alias("known lines"),
+        F.col("at_edges").alias("known edges"),
+    )
     lines = F.split(F.col(text_column), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("known lines", line_key(line)) | (F.trim(line) == ""))
+    kept = without_boilerplate(lines, F.col("known lines"), F.col("known edges"))
     joined = docs.join(hosts, host == F.col("host of page"), "left").withColumn(
         "kept lines", F.when(F.col("known lines").isNotNull(), kept)
     )
@@ -78,7 +114,7 @@ def drop_site_boilerplate(
     dropped = F.coalesce(F.size(lines) - F.size("kept lines"), F.lit(0))
     return joined.withColumns(
         {text_column: cleaned, "dropped_lines": F.when(F.col("kept lines").isNotNull(), dropped).otherwise(0)}
-    ).drop("host of page", "known lines", "kept lines")
+    ).drop("host of page", "known lines", "known edges", "kept lines")
 
 
 def documents_without_boilerplate(spark: SparkSession, tables: str) -> DataFrame:

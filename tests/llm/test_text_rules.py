@@ -51,6 +51,17 @@ def test_lines_frequent_on_one_host_only(spark):
     assert cleaned[52].text == "" and cleaned[120].text == "copied story"
 
 
+def test_rarer_headers_and_footers_go_but_sentences_stay(spark):
+    rows = [(i, "a", f"opening {i}\nSo it goes.\nclosing {i}") for i in range(1000)]
+    for i in range(20):
+        rows[i] = (i, "a", f"Site name\nSections\n\nstory {i}\nSo it goes.\nend {i}\nAll sections\n")
+    rows[20:] = [(i, "a", t if i < 40 else t.replace("So it goes.", f"middle {i}")) for i, _, t in rows[20:]]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    cleaned = {r.doc_id: r for r in drop_site_boilerplate(docs, F.col("source")).collect()}
+    assert cleaned[3].text == "\nstory 3\nSo it goes.\nend 3\n" and cleaned[3].dropped_lines == 3
+    assert all(cleaned[i].text == text and cleaned[i].dropped_lines == 0 for i, _, text in rows[20:])
+
+
 def test_tree_paths_become_rules():
     printed = """DecisionTree
   If (feature 0 <= 1.5)
