@@ -26,8 +26,8 @@ from orderlens.sources.workspace import staged
 BOILERPLATE_RATIO = 0.05
 #: The share above which a line is a header or footer where it opens or closes a page.
 EDGE_RATIO = 0.01
-#: A line on fewer pages is not boilerplate, whatever share of a small host they are.
-LEAST_PAGES = 10
+#: The fewest pages that prove a repeat: two may be an article and its edited copy.
+LEAST_PAGES = 3
 
 
 def line_key(line: Column) -> Column:

@@ -62,6 +62,20 @@ def test_rarer_headers_and_footers_go_but_sentences_stay(spark):
     assert all(cleaned[i].text == text and cleaned[i].dropped_lines == 0 for i, _, text in rows[20:])
 
 
+def test_equal_shares_give_equal_results_on_small_and_large_hosts(spark):
+    sizes = {"small": 9, "middle": 90, "large": 900}
+    rows = [
+        (host, i, f"story {i}\n" + ("All sections" if i % 3 == 0 else f"end {i}"))
+        for host, pages in sizes.items()
+        for i in range(pages)
+    ]
+    # An article and its edited copy are no proof of a repeat.
+    rows += [("pair", i, f"Same start\nedit {i}") for i in range(2)]
+    docs = spark.createDataFrame(rows, "source string, doc_id long, text string")
+    cleaned = drop_site_boilerplate(docs, F.col("source")).groupBy("source").agg(F.sum("dropped_lines").alias("n")).collect()
+    assert {r.source: r.n for r in cleaned} == {"small": 3, "middle": 30, "large": 300, "pair": 0}
+
+
 def test_tree_paths_become_rules():
     printed = """DecisionTree
   If (feature 0 <= 1.5)
