@@ -22,7 +22,7 @@ from orderlens.sources.workspace import staged
 
 #: Label, identifier tag, keyword in lower case, and name as a pattern.
 LICENSES = [
-    ("0bsd", "0BSD", "0bsd", r"(?:0BSD|Zero[- ]Clause BSD)"),
+    ("0bsd", "0BSD", "bsd", r"(?:0BSD|Zero[- ]Clause BSD)"),
     ("afl", r"AFL-[\d.]+", "academic free", r"Academic Free License"),
     ("agpl", r"AGPL-[\w.-]+", "affero", r"(?:GNU )?Affero General Public License"),
     ("apache", r"Apache-[\d.]+", "apache", r"Apache (?:Software )?License"),
@@ -53,7 +53,7 @@ LICENSES = [
     ("ms-pl", "MS-PL", "microsoft public", r"Microsoft Public License"),
     ("ms-rl", "MS-RL", "microsoft reciprocal", r"Microsoft Reciprocal License"),
     ("ncsa", "NCSA", "ncsa", r"(?:University of Illinois/)?NCSA Open Source License"),
-    ("odbl", r"ODbL-[\d.]+", "open database", r"Open (?:Data Commons )?(?:Open )?Database License"),
+    ("odbl", r"ODbL-[\d.]+", "database license", r"Open (?:Data Commons )?(?:Open )?Database License"),
     ("ofl", r"OFL-[\w.-]+", "open font", r"(?:SIL )?Open Font License"),
     ("osl", r"OSL-[\d.]+", "open software", r"Open Software License"),
     ("postgresql", "PostgreSQL", "postgresql", r"PostgreSQL License"),
@@ -88,7 +88,7 @@ PHRASES = {
 }
 
 #: Words without which no rule and no phrase can match.
-SPEAKS_OF_LICENSES = r"licen[cs]e|spdx|cc0|wtfpl|cecill|0bsd|clause|public domain|all rights reserved|attribution|\bcc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by"
+SPEAKS_OF_LICENSES = r"licen[cs]e|spdx|cc0|wtfpl|cecill|0bsd|clause|public\s+domain|all\s+rights\s+reserved|attribution|(?<![a-z0-9])cc[\x00-\x2F\x3A-\x60\x7B-\x7F]+by"
 
 
 def signature_rules(spark: SparkSession) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.language_rules import judge_documents
-from orderlens.llm.license_scan import license_detections
+from orderlens.llm.license_scan import document_licenses, license_detections
 from orderlens.llm.line_frequency import drop_site_boilerplate
 from orderlens.llm.rule_ensemble import quality_scores, tree_rules
 
@@ -41,6 +41,27 @@ def test_contained_detections_give_way(spark):
     assert text[found[1].start : found[1].end] == "SPDX-License-Identifier: MIT"
 
 
+def test_wrapped_and_marked_up_statements_are_found(spark, scratch):
+    texts = {
+        1: "This work is in the public\ndomain.",
+        2: "(c) The authors, all  rights\nreserved",
+        3: "Photo: _CC BY 4.0_",
+        4: "Zero-Clause BSD",
+        5: "Open Data Commons Database License",
+        6: "A plain text, acc by acc",
+    }
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = {r.doc_id: (r.n_base, r.labels) for r in document_licenses(spark, scratch).collect()}
+    assert found == {
+        1: (0, "public-domain"),
+        2: (0, "all-rights-reserved"),
+        3: (1, "cc-by"),
+        4: (0, "0bsd"),
+        5: (0, "odbl"),
+        6: (0, ""),
+    }
+
+
 def test_lines_frequent_on_one_host_only(spark):
     rows = [(i, "a", f"menu\ntext {i}\n") for i in range(20)] + [(50, "b", "menu\nother"), (51, None, None), (52, "a", "menu")]
     rows += [(100 + i, "a", "copied story") for i in range(40)]
