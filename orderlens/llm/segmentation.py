@@ -26,7 +26,7 @@ Null and empty texts have one encoding, without pieces. Texts with fewer
 segmentations than asked for give all of them. Repeated rows give equal
 samples. Rows with a null key are seeded alike. Spaces at a text's ends and
 repeated spaces survive the round trip; the vocabulary's own space mark (U+2581)
-reads back as a space.
+reads back as a space. Every encoding is decoded again and compared with its text.
 """
 
 from __future__ import annotations
@@ -417,26 +417,48 @@ def sample_segmentations(
     docs: DataFrame, model_file: str, key: str = "doc_id", text: str = "text", samples: int = 2, seed: int = 0
 ) -> DataFrame:
     """One row per sampled encoding: the key, ``sample`` (1 is the first drawn),
-    ``pieces`` (vocabulary ids), ``log_probability`` and ``inclusion``."""
-    named = docs.select(F.col(key).cast("string").alias("key"), F.col(key).alias("row"), F.col(text).alias("text"))
+    ``pieces`` (vocabulary ids), ``log_probability``, ``inclusion``,
+    ``decoded_hash`` (xxhash64 of the text that the pieces spell) and
+    ``round_trip`` (whether that is the row's text; null counts as empty)."""
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"))
+    named = docs.select(F.col(key).cast("string").alias("key"), row.alias("row"), F.col(text).alias("text"))
     kind = named.schema["row"].dataType.simpleString()
     schema = f"row {kind}, sample int, pieces array<int>, log_probability double, inclusion double"
-    return named.mapInArrow(_encoder(model_file, samples, seed), schema).withColumnRenamed("row", key)
+    encoded = named.mapInArrow(_encoder(model_file, samples, seed), schema)
+    decoded = encoded.withColumn("decoded_hash", F.xxhash64(decode_pieces(F.col("pieces"), model_file)))
+    return decoded.select(
+        F.col("row.key").alias(key),
+        *decoded.columns[1:],
+        (F.col("decoded_hash") == F.col("row.text_hash")).alias("round_trip"),
+    )
+
+
+@cache
+def piece_bytes(model_file: str) -> pa.Array:
+    """What each vocabulary id spells, read once per worker process."""
+    model = SentencePieceProcessor(model_file=model_file)
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    spelled = [
+        bytes([int(name[3:-1], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode()
+        for i, name in enumerate(names)
+    ]
+    return pa.array(spelled, pa.binary())
 
 
 def decode_pieces(pieces: Column, model_file: str) -> Column:
     """The text that an array of vocabulary ids spells."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = SentencePieceProcessor(model_file=model_file)
-        names = [model.id_to_piece(i).encode() for i in range(model.get_piece_size())]
-        for i in range(len(names)):
-            if model.is_byte(i):
-                names[i] = bytes([int(model.id_to_piece(i)[3:-1], 16)])
+    @F.arrow_udf("string")
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = piece_bytes(model_file)
         for batch in batches:
-            joined = (b"".join([names[i] for i in ids]).decode("utf-8", "replace") for ids in batch)
-            yield pd.Series([t.replace(SPACE, " ")[1:] for t in joined], dtype=object)
+            spelled = pa.ListArray.from_arrays(batch.offsets, names.take(batch.values))
+            joined = pc.binary_join(spelled, b"")
+            try:
+                texts = joined.cast(pa.string())
+            except pa.ArrowInvalid:
+                texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+            yield pc.utf8_slice_codeunits(texts, 1)
 
     return decode(pieces)
 

@@ -76,6 +76,14 @@ def test_samples_differ_decode_and_repeat(spark):
     assert sorted(map(str, rows)) == sorted(map(str, drawn.repartition(5).collect()))
 
 
+def test_every_encoding_is_decoded_and_compared(spark):
+    texts = [(1, "Two  words ✓ 😀\n"), (2, None), (3, ""), (4, "a space mark \u2581 reads back as a space")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rows = sample_segmentations(docs, default_model_file()).join(docs, "doc_id").withColumn("own", F.xxhash64("text")).collect()
+    assert {(r.doc_id, r.round_trip) for r in rows} == {(1, True), (2, True), (3, True), (4, False)}
+    assert all(r.decoded_hash == r.own for r in rows if r.doc_id in (1, 3))
+
+
 def test_first_sample_follows_the_model():
     model, texts, first, share, weight = PieceModel(default_model_file()), 4000, {}, {}, {}
     lattice = model.lay_out(["▁the", "▁an"])
