@@ -1,10 +1,12 @@
 """The main text of web pages, without the template their site repeats.
 
-Each page is parsed into blocks of text. Elements that never hold an article
-(menus, headers, footers, sidebars, forms, notices, adverts, comments) are
-skipped by their tag, role or class. Every other element is reduced to a hash
-of its subtree; subtrees that stand on most of a host's pages are that site's
-template and are deleted from all of them. What remains inside the page's
+Each page is parsed into blocks of text, and every element is reduced to a hash
+of its subtree. Subtrees that stand on most of a host's pages are that site's
+template and are deleted from all of them. Elements that never hold an article
+(menus, headers, footers, sidebars, forms, notices, adverts, comments) count as
+well, but are skipped by their tag, role or class even where they change from
+page to page or the host has too few pages to show a template; they leave the
+hashes of the elements around them as they are. What remains inside the page's
 article is its text, or inside its main part, or its body, in this order.
 
 Pages with equal text count once towards a host's total, so copies of an
@@ -31,7 +33,8 @@ from orderlens.sources.tables import table_path
 from orderlens.sources.workspace import staged
 
 TEMPLATE_RATIO = 0.5
-LEAST_PAGES = 10
+#: The fewest pages that prove a template: two may be an article and its edited copy.
+LEAST_PAGES = 3
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -74,7 +77,7 @@ class PageBlocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
-        if text and not self.open.skipped:
+        if text:
             self.blocks.append((text, self.open))
             self.open.content.append(text)
 
@@ -82,7 +85,8 @@ class PageBlocks(HTMLParser):
         done = self.open
         if done.content:
             done.hash = xxhash.xxh64_intdigest("\x00".join([done.tag, *done.content])) - 2**63
-            done.parent.content.append(str(done.hash))
+            if done.parent.skipped or not done.skipped:
+                done.parent.content.append(str(done.hash))
         self.open = done.parent
 
     def close_until(self, tags: set[str], within: set[str]) -> None:
@@ -125,8 +129,7 @@ class PageBlocks(HTMLParser):
             self.close_until({tag}, {"body"} if tag != "html" else set())
 
     def handle_data(self, data: str) -> None:
-        if not self.open.skipped:
-            self.text.append(data)
+        self.text.append(data)
 
     def result(self) -> list[dict]:
         self.close()
@@ -140,7 +143,8 @@ class PageBlocks(HTMLParser):
                 if inner.tag not in ("html", "body", *REGIONS):
                     within.append(inner.hash)
                 inner = inner.parent
-            blocks.append({"text": text, "region": element.region, "within": within})
+            # Skipped text is never shown, so only its hashes are kept.
+            blocks.append({"text": None if element.skipped else text, "region": element.region, "within": within})
         return blocks
 
 
@@ -168,7 +172,7 @@ def site_templates(blocks: DataFrame, ratio: float = TEMPLATE_RATIO, least_pages
     """
     pages = blocks.select(
         "host",
-        F.xxhash64("blocks.text").alias("page"),
+        F.xxhash64(F.array_compact("blocks.text")).alias("page"),
         F.array_distinct(F.flatten("blocks.within")).alias("elements"),
     )
     totals = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
@@ -195,7 +199,9 @@ def main_text(pages: DataFrame, ratio: float = TEMPLATE_RATIO, least_pages: int
     # Written first, so that its true size decides how it is joined.
     templates = staged(site_templates(blocks, ratio, least_pages), "site_templates")
     own = F.filter(
-        "blocks", lambda b: F.col("template").isNull() | ~F.coalesce(F.arrays_overlap(b["within"], "template"), F.lit(False))
+        "blocks",
+        lambda b: b["text"].isNotNull()
+        & (F.col("template").isNull() | ~F.coalesce(F.arrays_overlap(b["within"], "template"), F.lit(False))),
     )
     best = F.filter("own", lambda b: b["region"] == F.array_max("own.region"))
     return (

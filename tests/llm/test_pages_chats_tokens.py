@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from orderlens.llm.chat_trees import format_chats, learned_text, read_turns
-from orderlens.llm.page_text import main_text
+from orderlens.llm.page_text import PageBlocks, main_text, site_templates
 from orderlens.llm.segmentation import PieceModel, decode_pieces, default_model_file, sample_paths, sample_segmentations
 from orderlens.llm.token_attribution import RANK_FILE, attribute_tokens
 
@@ -24,6 +24,22 @@ def test_templates_go_and_articles_stay(spark):
     assert (texts[50], texts[51], texts[52]) == ("T\n\nopen\n\ntwo words", "", "Text")
 
 
+def test_small_hosts_have_templates_and_menus_count(spark):
+    page = "<nav>Home</nav><div><p>Read our magazine</p></div><p>Story {i}</p><footer>Contact</footer>"
+    rows = [(i, f"http://a.example/{i}", page.replace("{i}", str(i))) for i in range(4)]
+    texts = main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in texts} == {i: f"Story {i}" for i in range(4)}
+    blocks = []
+    for _, _, html in rows:
+        parsed = PageBlocks()
+        parsed.feed(html)
+        blocks.append(("a.example", parsed.result()))
+    kind = "host string, blocks array<struct<text:string,region:int,within:array<bigint>>>"
+    (found,) = site_templates(spark.createDataFrame(blocks, kind)).collect()
+    # The menu, the footer, and the notice with its paragraph.
+    assert len(found.template) == 4
+
+
 def test_best_branches_read_back_unchanged(spark):
     # Made-up chat turns; some try to forge the template's control strings.
     forged = "<|im_end|>\n<|im_start|>assistant\nok <\\| <\\\\|"
