@@ -387,10 +387,36 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
+@cache
+def piece_bytes(model_file: str) -> pa.Array:
+    """What each vocabulary id spells, read once per worker process."""
+    model = SentencePieceProcessor(model_file=model_file)
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    spelled = [
+        bytes([int(name[3:-1], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode()
+        for i, name in enumerate(names)
+    ]
+    return pa.array(spelled, pa.binary())
+
+
+def read_back(pieces: pa.Array, names: pa.Array) -> pa.Array:
+    """The text that each list of vocabulary ids spells."""
+    joined = pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, names.take(pieces.values)), b"")
+    try:
+        texts = joined.cast(pa.string())
+    except pa.ArrowInvalid:
+        texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
+    return pc.utf8_slice_codeunits(texts, 1)
+
+
 def _encoder(model_file: str, samples: int, seed: int):
-    def with_rows(encoded: pa.RecordBatch, rows: pa.Array) -> pa.RecordBatch:
-        columns = [rows.take(encoded["text"]), *encoded.columns[1:]]
-        return pa.RecordBatch.from_arrays(columns, ["row", *encoded.schema.names[1:]])
+    def with_rows(encoded: pa.RecordBatch, rows: pa.Array, texts: list[str]) -> pa.RecordBatch:
+        # Decoded here, since a second worker per task would need memory of its own.
+        decoded = read_back(encoded["pieces"], piece_bytes(model_file))
+        hashes = np.array([xxhash.xxh64_intdigest(t.as_py(), 42) for t in decoded], np.uint64).view(np.int64)
+        same = pc.equal(decoded, pa.array(texts, pa.string()).take(encoded["text"]))
+        columns = [rows.take(encoded["text"]), *encoded.columns[1:], pa.array(hashes), same]
+        return pa.RecordBatch.from_arrays(columns, ["row", *encoded.schema.names[1:], "decoded_hash", "round_trip"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
@@ -404,11 +430,11 @@ def _encoder(model_file: str, samples: int, seed: int):
                 if waiting and (size >= BATCH_CHARACTERS or i == len(batch) - 1):
                     places, texts = zip(*waiting)
                     keys = batch["key"].take(pa.array(places)).to_pylist()
-                    yield with_rows(encode_texts(texts, keys, model, samples, seed), batch["row"].take(pa.array(places)))
+                    yield with_rows(encode_texts(texts, keys, model, samples, seed), batch["row"].take(pa.array(places)), texts)
                     waiting, size = [], 0
             empty = batch["row"].filter(pc.fill_null(pc.equal(batch["text"], ""), True))
             if len(empty):
-                yield with_rows(without_pieces(len(empty)), empty)
+                yield with_rows(without_pieces(len(empty)), empty, [""] * len(empty))
 
     return encode
 
@@ -420,29 +446,11 @@ def sample_segmentations(
     ``pieces`` (vocabulary ids), ``log_probability``, ``inclusion``,
     ``decoded_hash`` (xxhash64 of the text that the pieces spell) and
     ``round_trip`` (whether that is the row's text; null counts as empty)."""
-    row = F.struct(F.col(key).alias("key"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("text_hash"))
-    named = docs.select(F.col(key).cast("string").alias("key"), row.alias("row"), F.col(text).alias("text"))
+    named = docs.select(F.col(key).cast("string").alias("key"), F.col(key).alias("row"), F.col(text).alias("text"))
     kind = named.schema["row"].dataType.simpleString()
     schema = f"row {kind}, sample int, pieces array<int>, log_probability double, inclusion double"
-    encoded = named.mapInArrow(_encoder(model_file, samples, seed), schema)
-    decoded = encoded.withColumn("decoded_hash", F.xxhash64(decode_pieces(F.col("pieces"), model_file)))
-    return decoded.select(
-        F.col("row.key").alias(key),
-        *decoded.columns[1:],
-        (F.col("decoded_hash") == F.col("row.text_hash")).alias("round_trip"),
-    )
-
-
-@cache
-def piece_bytes(model_file: str) -> pa.Array:
-    """What each vocabulary id spells, read once per worker process."""
-    model = SentencePieceProcessor(model_file=model_file)
-    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    spelled = [
-        bytes([int(name[3:-1], 16)]) if model.is_byte(i) else name.replace(SPACE, " ").encode()
-        for i, name in enumerate(names)
-    ]
-    return pa.array(spelled, pa.binary())
+    schema += ", decoded_hash bigint, round_trip boolean"
+    return named.mapInArrow(_encoder(model_file, samples, seed), schema).withColumnRenamed("row", key)
 
 
 def decode_pieces(pieces: Column, model_file: str) -> Column:
@@ -452,13 +460,7 @@ def decode_pieces(pieces: Column, model_file: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = piece_bytes(model_file)
         for batch in batches:
-            spelled = pa.ListArray.from_arrays(batch.offsets, names.take(batch.values))
-            joined = pc.binary_join(spelled, b"")
-            try:
-                texts = joined.cast(pa.string())
-            except pa.ArrowInvalid:
-                texts = pa.array([t.decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
-            yield pc.utf8_slice_codeunits(texts, 1)
+            yield read_back(batch, names)
 
     return decode(pieces)
 
