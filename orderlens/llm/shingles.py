@@ -4,7 +4,7 @@ A text is treated as UTF-8 bytes. A running sum of ``(byte + 1) * BASE**i``
 modulo 2**64 gives the hash of every word by one subtraction, and the words'
 hashes are mixed into one 64-bit value per shingle, so no Python code runs per
 word. Letters A to Z count as lower case; words are separated by ASCII white
-space.
+space or by another given set of ASCII characters.
 """
 
 from __future__ import annotations
@@ -16,6 +16,9 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 MIX_1 = np.uint64(0xBF58476D1CE4E5B9)
 MIX_2 = np.uint64(0x94D049BB133111EB)
 
+#: For each byte whether it separates words: ASCII white space.
+WHITE_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
 _powers = np.ones(1, np.uint64)
 _inverse_powers = np.ones(1, np.uint64)
 
@@ -40,14 +43,14 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_hashes(text: str) -> np.ndarray:
+def word_hashes(text: str, separators: np.ndarray = WHITE_SPACE) -> np.ndarray:
     """One 64-bit hash per word of ``text``, in order."""
     raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     if not len(raw):
         return np.empty(0, np.uint64)
     raw = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
     blank = np.ones(len(raw) + 2, np.int8)
-    blank[1:-1] = (raw == 32) | ((raw >= 9) & (raw <= 13))
+    blank[1:-1] = separators[raw]
     edges = np.flatnonzero(np.diff(blank))
     starts, ends = edges[::2], edges[1::2]
     powers, inverse = _grown_powers(len(raw) + 1)
