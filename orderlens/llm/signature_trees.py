@@ -32,7 +32,7 @@ treated as one document. An empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,12 +49,17 @@ from orderlens.sources.workspace import staged
 COMMON = 128
 #: Members of a branch on average.
 BRANCH = 256
+#: Rows of small trees that one task looks through together.
+BUNDLE = 20_000
+#: Nodes of a tree's top layer at most; a traversal starts with all pairs of them.
+TOP = 16
 #: Ratio of set sizes within one branch of a large tree.
 SIZE_STEP = 1.1
 #: Bytes of bitmaps that a traversal compares at once.
 COMPARED_AT_ONCE = 1 << 25
 
 CLASS = ["n", "sum_print", "xor_print"]
+BRANCH_COLUMNS = ["root", "p", "q", "branch", "id", "n", "group_id", "bits"]
 
 
 def least_overlap(a, b, percent: int):
@@ -164,12 +169,13 @@ class Layer:
         )
 
 
-def signature_tree(sets: list[np.ndarray], groups: np.ndarray, bits: int) -> list[Layer]:
-    """All layers, from the single sets up to the root."""
-    sizes = np.array([len(s) for s in sets])
-    maps = np.array([bitmap(s, bits) for s in sets])
-    layers = [Layer(maps, sizes, sizes, sizes - np.bitwise_count(maps).sum(1), groups, groups)]
-    while len(layers[-1].bits) > 1:
+def signature_tree(bitmaps: Sequence[bytes], sizes: np.ndarray, groups: np.ndarray, width: int) -> list[Layer]:
+    """All layers, from the single sets up to the top. Shorter bitmaps are
+    repeated up to ``width`` bytes, since any repeat may be the true place of a bit."""
+    repeats = [width // len(m) for m in bitmaps]
+    maps = np.frombuffer(b"".join([m * r for m, r in zip(bitmaps, repeats)]), np.uint64).reshape(len(bitmaps), -1)
+    layers = [Layer(maps, sizes, sizes, sizes - np.bitwise_count(maps).sum(1) // repeats, groups, groups)]
+    while len(layers[-1].bits) > TOP:
         layers.append(layers[-1].parents())
     return layers
 
@@ -186,7 +192,7 @@ def _open_pairs(a: Layer, b: Layer, i: np.ndarray, j: np.ndarray, percent: int)
 
 def traverse(a: list[Layer], b: list[Layer], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions of all pairs of sets, one of each tree, that no node above them excludes."""
-    i = j = np.zeros(1, np.int64)
+    i, j = (side.ravel() for side in np.indices((len(a[-1].bits), len(b[-1].bits))))
     for depth in reversed(range(max(len(a), len(b)))):
         for tree, other in ((0, 1), (1, 0)):
             layers = (a, b)[tree]
@@ -203,34 +209,76 @@ def traverse(a: list[Layer], b: list[Layer], percent: int) -> tuple[np.ndarray,
     return i, j
 
 
+@dataclass
+class Branches:
+    """The members of one or two branches of a tree, ordered so that groups stay together."""
+
+    columns: dict[str, np.ndarray]
+
+    def open_pairs(self, percent: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of all pairs of members, one of each branch, that the trees leave open."""
+        bits, n, group, branch = (self.columns[c] for c in ("bits", "n", "group_id", "branch"))
+        width = max(map(len, bits))
+        if self.columns["p"][0] == self.columns["q"][0]:
+            tree = signature_tree(bits, n, group, width)
+            i, j = traverse(tree, tree, percent)
+            return i[i < j], j[i < j]
+        sides = [np.flatnonzero(branch == self.columns[s][0]) for s in "pq"]
+        i, j = traverse(*[signature_tree(bits[s], n[s], group[s], width) for s in sides], percent)
+        return sides[0][i], sides[1][j]
+
+
+def _columns(rows: pd.DataFrame, by: list[str]) -> dict[str, np.ndarray]:
+    rows = rows.sort_values([*by, "group_id", "n", "id"])
+    return {c: rows[c].to_numpy() for c in rows.columns}
+
+
+def _open_members(percent: int):
+    """The members of many pairs of branches that have a possible partner in another group."""
+
+    def look(bundle: pd.DataFrame) -> pd.DataFrame:
+        columns = _columns(bundle, ["root", "p", "q"])
+        new = np.any([np.diff(columns[c], prepend=columns[c][0] + 1) != 0 for c in ("root", "p", "q")], axis=0)
+        kept, starts = [np.empty(0, np.int64)], np.flatnonzero(new)
+        for start, end in zip(starts, np.append(starts[1:], len(bundle))):
+            i, j = Branches({c: v[start:end] for c, v in columns.items()}).open_pairs(percent)
+            kept.append(start + np.union1d(i, j))
+        return pd.DataFrame({c: v[np.concatenate(kept)] for c, v in columns.items() if c in BRANCH_COLUMNS})
+
+    return look
+
+
 def _branch_links(percent: int):
     """Links between two branches of a tree, or within one, that join their groups."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["group_id", "n", "id"])
-        bits = bitmap_size(int(rows["n"].max()))
-        sides = [rows[rows["branch"] == branch] for branch in (rows["p"].iloc[0], rows["q"].iloc[0])]
-        sets = [[np.asarray(m).view(np.uint64) for m in side["members"]] for side in sides]
-        trees = [signature_tree(s, side["group_id"].to_numpy(), bits) for s, side in zip(sets, sides)]
-        ids, groups = ([side[c].to_numpy() for side in sides] for c in ("id", "group_id"))
-        current = {g: g for g in np.concatenate(groups)}
-
-        def root(g: int) -> int:
-            while current[g] != g:
-                g = current[g]
+        columns = _columns(rows, [])
+        ids, groups, sets = (columns[c] for c in ("id", "group_id", "members"))
+        joined = {g: g for g in groups}
+
+        def group(g: int) -> int:
+            while joined[g] != g:
+                g = joined[g]
             return g
 
         found = []
-        for i, j in zip(*traverse(*trees, percent)):
-            one, other = root(groups[0][i]), root(groups[1][j])
-            if one != other and similar(sets[0][i], sets[1][j], percent):
-                found.append((ids[0][i], ids[1][j]))
-                current[other] = one
+        for i, j in zip(*Branches(columns).open_pairs(percent)):
+            a, b = group(groups[i]), group(groups[j])
+            if a != b and similar(sets[i], sets[j], percent):
+                found.append((ids[i], ids[j]))
+                joined[b] = a
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare
 
 
+def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Shingles that several sets of a batch hold, and how many do."""
+    for batch in batches:
+        values, counts = np.unique(np.concatenate(list(batch["members"])), return_counts=True)
+        yield pd.DataFrame({"shingle": values, "holders": counts})[counts > 1]
+
+
 def _trees(members: DataFrame) -> DataFrame:
     """``members`` (root, id) of every root with several, with their number and the first of them."""
     roots = members.groupBy("root").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1")
@@ -238,20 +286,26 @@ def _trees(members: DataFrame) -> DataFrame:
 
 
 def _told_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Trees for the members of common shingles, which come last in the order of these trees."""
-    shingles = staged(
-        sets.join(members.select("id").distinct(), "id").select("id", F.explode("members").alias("shingle")),
-        "signature_tree_shingles",
+    """Trees for the members of common shingles, which come last in the order of these trees.
+
+    Counting leaves out what no batch of sets repeats. Any choice of common
+    shingles gives the same links; a poor one only makes larger trees.
+    """
+    counts = sets.select("members").mapInPandas(_repeated, "shingle long, holders long")
+    common = staged(
+        counts.groupBy("shingle").agg(F.sum("holders").alias("holders")).where(F.col("holders") > COMMON).select("shingle"),
+        "signature_tree_common",
     )
-    common = shingles.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") > COMMON)
-    ordered = (
-        shingles.join(common, "shingle", "left")
-        .groupBy("id")
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("holders").isNotNull().alias("common"), "shingle"))).alias("s"))
+    sets = sets.join(members.select("id").distinct(), "id")
+    held = sets.select("id", F.explode("members").alias("shingle")).join(common, "shingle")
+    sets = sets.join(held.groupBy("id").agg(F.sort_array(F.collect_list("shingle")).alias("common")), "id", "left")
+    ordered = F.when(F.col("common").isNull(), F.col("members")).otherwise(
+        F.concat(F.array_except("members", "common"), "common")
     )
-    n = F.size("s")
-    first = F.slice("s", 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    return _trees(ordered.select("id", F.explode(first).alias("s")).select(F.xxhash64("s.shingle").alias("root"), "id"))
+    n = F.size("members")
+    first = F.slice(ordered, 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
+    roots = sets.select("id", F.explode(first).alias("shingle")).select(F.xxhash64("shingle").alias("root"), "id")
+    return _trees(staged(roots, "signature_tree_reordered"))
 
 
 def _pivot_links(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -266,29 +320,29 @@ def _pivot_links(members: DataFrame, classes: DataFrame, sets: DataFrame, percen
     return pairs.mapInPandas(_are_similar(percent), "a long, b long")
 
 
+def _one_of_equals(members: DataFrame, key: list[str]) -> DataFrame:
+    """``members`` without the groups of ``key`` whose ids another one has as well."""
+    ids = {"size": F.count("*"), "sum": F.sum(F.xxhash64("id").cast("decimal(20,0)")), "xor": F.bit_xor(F.xxhash64("id", F.lit(1)))}
+    prints = members.groupBy(key).agg(*[print_.alias(f"{name} of ids") for name, print_ in ids.items()])
+    kept = prints.groupBy(*[f"{name} of ids" for name in ids]).agg(F.min(F.struct(*key)).alias("key")).select("key.*")
+    return members.join(kept, key)
+
+
 def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Members of all trees whose members belong to several groups, once for
-    each pair of branches (p, q) that may hold a link between groups."""
-    fingerprint = [F.count("*"), F.sum(F.xxhash64("id").cast("decimal(20,0)")), F.bit_xor(F.xxhash64("id", F.lit(1)))]
-    names = ["members", "sum_of_ids", "xor_of_ids"]
-    open_trees = (
-        members.where("size > 2")
-        .groupBy("root")
-        .agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"), *[f.alias(n) for f, n in zip(fingerprint, names)])
-        .where("low <> high")
-        .groupBy(names)
-        .agg(F.min("root").alias("root"))
-    )
+    """Members of trees that may still have a link between two groups, once for
+    each pair of branches (p, q) in which their bitmaps allow one."""
+    spread = members.where("size > 2").groupBy("root").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+    open_trees = members.join(spread.where("low <> high").select("root"), "root")
     layer = F.when(F.col("size") > BRANCH, F.floor(F.log("n") / math.log(SIZE_STEP))).otherwise(0)
     rest = staged(
-        members.join(open_trees.select("root"), "root").join(classes.select("id", "n"), "id").withColumn("layer", layer),
+        _one_of_equals(open_trees, ["root"]).join(classes.select("id", "n", "bits"), "id").withColumn("layer", layer),
         "signature_tree_open",
     )
     parts = rest.groupBy("root", "layer").agg(F.ceil(F.count("*") / BRANCH).alias("parts"))
     placed = rest.join(parts, ["root", "layer"]).withColumn(
         "branch", F.xxhash64("layer", F.pmod(F.xxhash64("id"), "parts"))
     )
-    placed = staged(placed.select("root", "branch", "id", "n", "group_id"), "signature_tree_branches")
+    placed = staged(placed.select("root", "branch", "id", "n", "group_id", "bits"), "signature_tree_branches")
     nodes = placed.groupBy("root", "branch").agg(
         F.min("n").alias("smallest"), F.max("n").alias("largest"), F.min("group_id").alias("low"), F.max("group_id").alias("high")
     )
@@ -300,7 +354,12 @@ def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
         .select("root", F.col("branch").alias("p"), F.col("other_branch").alias("q"))
     )
     sides = pairs.withColumn("branch", F.explode(F.array_distinct(F.array("p", "q"))))
-    return sides.join(placed, ["root", "branch"])
+    bundles = F.lit(max(1, math.ceil(placed.count() / BUNDLE)))
+    bundled = sides.join(placed, ["root", "branch"]).groupBy(F.pmod(F.xxhash64("root", "p", "q"), bundles))
+    possible = bundled.applyInPandas(
+        _open_members(percent), "root long, p long, q long, branch long, id long, n long, group_id long, bits binary"
+    )
+    return _one_of_equals(staged(possible, "signature_tree_open_branches"), ["root", "p", "q"])
 
 
 def _classes_with_groups(signed: DataFrame, heads: DataFrame, links: DataFrame) -> DataFrame:

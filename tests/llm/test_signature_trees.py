@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from orderlens.llm import signature_trees
-from orderlens.llm.signature_trees import signature_tree, similarity_groups, traverse
+from orderlens.llm.signature_trees import bitmap, bitmap_size, signature_tree, similarity_groups, traverse
 
 
 def shingles(text):
@@ -67,7 +67,9 @@ def test_traversal_loses_no_similar_pair():
     pool = rng.integers(0, 2**63, 400).astype(np.uint64)
     sets = [np.unique(rng.choice(pool[: 40 + 5 * i], 30 + 2 * i)) for i in range(37)]
     sets += [np.unique(np.append(s[2:], pool[:1])) for s in sets]
-    tree = signature_tree(sets, np.arange(len(sets)), 256)
+    sizes = np.array([len(s) for s in sets])
+    bitmaps = [bitmap(s, bitmap_size(len(s))).tobytes() for s in sets]
+    tree = signature_tree(bitmaps, sizes, np.arange(len(sets)), max(map(len, bitmaps)))
     found = set(zip(*(side.tolist() for side in traverse(tree, tree[:], 80))))
     similar = {(i, j) for i in range(74) for j in range(74) if i != j and signature_trees.similar(sets[i], sets[j], 80)}
     assert similar and similar <= found and len(found) < 74 * 73 / 4
