@@ -47,6 +47,8 @@ from orderlens.sources.workspace import staged
 
 #: Members above which a shingle counts as common.
 COMMON = 128
+#: Common shingles sent to all tasks at most, the most common first: 8 MB.
+COMMON_SHINGLES = 1_000_000
 #: Members of a branch on average.
 BRANCH = 256
 #: Rows of small trees that one task looks through together.
@@ -68,8 +70,8 @@ def least_overlap(a, b, percent: int):
 
 
 def bitmap_size(n: int) -> int:
-    """A power of two and at least twice the set's size, so that a bitmap is at most half full."""
-    return max(64, 1 << (2 * n - 1).bit_length())
+    """A power of two and at least four times the set's size, so that a bitmap is at most a quarter full."""
+    return max(64, 1 << (4 * n - 1).bit_length())
 
 
 def bitmap(members: np.ndarray, bits: int) -> np.ndarray:
@@ -91,6 +93,7 @@ def _signatures(words: int, percent: int):
                     "xor_print": [int(np.bitwise_xor.reduce(s * s, initial=0).astype(np.int64)) for s in sets],
                     "first": [s[: len(s) - least_members(len(s), percent) + 1].astype(np.int64) for s in sets],
                     "bits": [bitmap(s, bitmap_size(len(s))).tobytes() for s in sets],
+                    "repeated": [_repeated(sets), *[None] * (len(sets) - 1)],
                 }
             )
 
@@ -272,49 +275,75 @@ def _branch_links(percent: int):
     return compare
 
 
-def _repeated(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Shingles that several sets of a batch hold, and how many do."""
-    for batch in batches:
-        values, counts = np.unique(np.concatenate(list(batch["members"])), return_counts=True)
-        yield pd.DataFrame({"shingle": values, "holders": counts})[counts > 1]
+def _repeated(sets: list[np.ndarray]) -> list[dict[str, int]]:
+    """Shingles that several sets hold, and how many do."""
+    values, holders = np.unique(np.concatenate(sets).astype(np.int64), return_counts=True)
+    found = holders > 1
+    return [{"shingle": v, "holders": h} for v, h in zip(values[found].tolist(), holders[found].tolist())]
 
 
-def _trees(members: DataFrame) -> DataFrame:
-    """``members`` (root, id) of every root with several, with their number and the first of them."""
-    roots = members.groupBy("root").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1")
-    return members.join(staged(roots, "signature_tree_roots"), "root")
+def _reordered(words: int, percent: int, crowded: np.ndarray, common: np.ndarray):
+    """For sets with a crowded shingle among their first ones: the first ones when common shingles come last."""
 
+    def reorder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for id_, text in zip(batch["id"], batch["text"]):
+                members = shingle_set(text, words).astype(np.int64)
+                n = len(members) - least_members(len(members), percent) + 1
+                if len(members) and np.isin(members[:n], crowded).any():
+                    late = np.isin(members, common)
+                    found.append((id_, np.concatenate([members[~late], members[late]])[:n]))
+            yield pd.DataFrame(found, columns=["id", "first"])
 
-def _told_apart(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Trees for the members of common shingles, which come last in the order of these trees.
+    return reorder
 
-    Counting leaves out what no batch of sets repeats. Any choice of common
-    shingles gives the same links; a poor one only makes larger trees.
-    """
-    counts = sets.select("members").mapInPandas(_repeated, "shingle long, holders long")
-    common = staged(
-        counts.groupBy("shingle").agg(F.sum("holders").alias("holders")).where(F.col("holders") > COMMON).select("shingle"),
-        "signature_tree_common",
-    )
-    sets = sets.join(members.select("id").distinct(), "id")
-    held = sets.select("id", F.explode("members").alias("shingle")).join(common, "shingle")
-    sets = sets.join(held.groupBy("id").agg(F.sort_array(F.collect_list("shingle")).alias("common")), "id", "left")
-    ordered = F.when(F.col("common").isNull(), F.col("members")).otherwise(
-        F.concat(F.array_except("members", "common"), "common")
-    )
-    n = F.size("members")
-    first = F.slice(ordered, 1, (n - F.ceil(n * percent / 100) + 1).cast("int"))
-    roots = sets.select("id", F.explode(first).alias("shingle")).select(F.xxhash64("shingle").alias("root"), "id")
-    return _trees(staged(roots, "signature_tree_reordered"))
 
+def _roots(members: DataFrame) -> DataFrame:
+    """Roots with several members (root, id): their number and the first of them."""
+    roots = members.groupBy("root").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1")
+    return staged(roots, "signature_tree_roots")
 
-def _pivot_links(members: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+
+def _trees(texts: DataFrame, signed: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The members of all trees: root, id, size and pivot.
+
+    Trees of crowded shingles are replaced by trees in which common shingles
+    come last. How common a shingle is, is counted in batches of documents and
+    leaves out what no batch repeats. Any choice gives the same links; a poor
+    one only makes larger trees.
+    """
+    members = classes.select(F.explode("first").alias("root"), "id")
+    roots = _roots(members)
+    most = lambda table, size: table.where(F.col(size) > COMMON).orderBy(F.desc(size), table.columns[0]).limit(COMMON_SHINGLES)
+    crowded = staged(most(roots, "size").select("root"), "signature_tree_crowded")
+    large = np.array([r.root for r in crowded.collect()], np.int64)
+    if not len(large):
+        return staged(members.join(roots, "root"), "signature_tree_members")
+    holders = signed.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
+    common = np.array([r.shingle for r in most(holders, "holders").collect()], np.int64)
+    reordered = texts.mapInPandas(_reordered(words, percent, large, np.union1d(common, large)), "id long, first array<long>")
+    again = reordered.join(classes.select("id"), "id").select(F.explode("first").alias("shingle"), "id")
+    again = staged(again.select(F.xxhash64("shingle").alias("root"), "id").distinct(), "signature_tree_reordered")
+    trees = members.join(roots.join(crowded, "root", "left_anti"), "root")
+    return staged(trees.unionByName(again.join(_roots(again), "root")), "signature_tree_members")
+
+
+def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """The full sets of some documents. The ids are written first, so that their true number decides how they are joined."""
+    ids = staged(ids.distinct(), "signature_tree_ids")
+    found = texts.join(ids, "id").mapInPandas(_full_sets(words), "id long, members array<long>")
+    return staged(found.dropDuplicates(["id"]), "signature_tree_sets")
+
+
+def _pivot_links(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between each tree's first member and its others."""
     pairs = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     for s in "ab":
         pairs = pairs.join(classes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")), s)
     pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
     pairs = staged(pairs.mapInPandas(_may_be_similar(percent), "a long, b long"), "signature_tree_pairs")
+    sets = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     for s in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(s), F.col("members").alias(f"set_{s}")), s)
     return pairs.mapInPandas(_are_similar(percent), "a long, b long")
@@ -378,7 +407,8 @@ def similarity_groups(
     signed = staged(
         texts.mapInPandas(
             _signatures(words, percent),
-            "id long, n long, sum_print long, xor_print long, first array<long>, bits binary",
+            "id long, n long, sum_print long, xor_print long, first array<long>, bits binary, "
+            "repeated array<struct<shingle:long,holders:long>>",
         ),
         "signature_tree_documents",
     )
@@ -386,21 +416,11 @@ def similarity_groups(
     heads = staged(filled.groupBy(CLASS).agg(F.min("id").alias("head")), "signature_tree_classes")
     classes = filled.join(heads.select(F.col("head").alias("id"), *CLASS), ["id", *CLASS]).dropDuplicates(["id"])
 
-    members = staged(_trees(classes.select(F.explode("first").alias("root"), "id")), "signature_tree_members")
-    sets = staged(
-        texts.join(members.select("id").distinct(), "id")
-        .dropDuplicates(["id"])
-        .mapInPandas(_full_sets(words), "id long, members array<long>"),
-        "signature_tree_sets",
-    )
-    common = members.where(F.col("size") > COMMON)
-    if not common.isEmpty():
-        members = members.where(F.col("size") <= COMMON).unionByName(_told_apart(common, sets, percent))
-        members = staged(members, "signature_tree_members")
-
-    links = staged(_pivot_links(members, classes, sets, percent), "signature_tree_links")
+    members = _trees(texts, signed, classes, words, percent)
+    links = staged(_pivot_links(members, classes, texts, words, percent), "signature_tree_links")
     grouped = members.join(connected(links), "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    branches = _branch_pairs(grouped, classes, percent).join(sets, "id")
+    branches = _branch_pairs(grouped, classes, percent)
+    branches = branches.join(_sets(texts, branches.select("id"), words), "id")
     late = branches.groupBy("root", "p", "q").applyInPandas(_branch_links(percent), "a long, b long")
     links = links.unionByName(staged(late, "signature_tree_late_links"))
     return _classes_with_groups(signed, heads, links).select(
