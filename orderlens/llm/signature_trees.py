@@ -20,13 +20,14 @@ reachable over links. No link is missed:
    nodes. Node pairs that cannot reach the similarity, or whose members are all
    in one group already, are dropped with all that is below them. Large trees
    are cut into branches, and pairs of branches are traversed in separate tasks.
+   What remains is compared with one possible partner each, then in full.
 
 Bitmaps only exclude; every link is confirmed on the full sets. Shingles are
 compared by 64-bit hashes.
 
 Null texts and texts without words have an empty set and stay alone. Rows
-without an id form no links and come back with a null group. Repeated ids are
-treated as one document. An empty table gives an empty result.
+without an id form no links and come back with a null group. Rows that repeat an
+id are one document. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -62,6 +63,7 @@ COMPARED_AT_ONCE = 1 << 25
 
 CLASS = ["n", "sum_print", "xor_print"]
 BRANCH_COLUMNS = ["root", "p", "q", "branch", "id", "n", "group_id", "bits"]
+BRANCH_SCHEMA = "root long, p long, q long, branch long, id long, n long, group_id long, bits binary, partner long"
 
 
 def least_overlap(a, b, percent: int):
@@ -151,6 +153,8 @@ class Layer:
     """Nodes of one depth: combined bitmaps, and the ranges of what lies below each."""
 
     bits: np.ndarray
+    #: How often each bitmap stands in ``bits``, at least.
+    repeats: np.ndarray
     smallest: np.ndarray
     largest: np.ndarray
     #: Members of a set that share their bit with another one, at most.
@@ -164,6 +168,7 @@ class Layer:
         least, most = np.minimum.reduceat, np.maximum.reduceat
         return Layer(
             np.bitwise_or.reduceat(self.bits, at),
+            least(self.repeats, at),
             least(self.smallest, at),
             most(self.largest, at),
             most(self.hidden, at),
@@ -175,9 +180,10 @@ class Layer:
 def signature_tree(bitmaps: Sequence[bytes], sizes: np.ndarray, groups: np.ndarray, width: int) -> list[Layer]:
     """All layers, from the single sets up to the top. Shorter bitmaps are
     repeated up to ``width`` bytes, since any repeat may be the true place of a bit."""
-    repeats = [width // len(m) for m in bitmaps]
+    repeats = np.array([width // len(m) for m in bitmaps])
     maps = np.frombuffer(b"".join([m * r for m, r in zip(bitmaps, repeats)]), np.uint64).reshape(len(bitmaps), -1)
-    layers = [Layer(maps, sizes, sizes, sizes - np.bitwise_count(maps).sum(1) // repeats, groups, groups)]
+    hidden = sizes - np.bitwise_count(maps).sum(1, dtype=np.int64) // repeats
+    layers = [Layer(maps, repeats, sizes, sizes, hidden, groups, groups)]
     while len(layers[-1].bits) > TOP:
         layers.append(layers[-1].parents())
     return layers
@@ -187,7 +193,8 @@ def _open_pairs(a: Layer, b: Layer, i: np.ndarray, j: np.ndarray, percent: int)
     """Which pairs of nodes may have a link below them that joins two groups."""
     step = max(1, COMPARED_AT_ONCE * len(a.bits) // a.bits.nbytes)
     common = [np.bitwise_count(a.bits[i[s : s + step]] & b.bits[j[s : s + step]]).sum(1) for s in range(0, len(i), step)]
-    most = np.concatenate(common) + np.minimum(a.hidden[i], b.hidden[j])
+    common = np.concatenate(common) // np.minimum(a.repeats[i], b.repeats[j]).astype(np.uint64)
+    most = common.astype(np.int64) + np.minimum(a.hidden[i], b.hidden[j])
     most = np.minimum(most, np.minimum(a.largest[i], b.largest[j]))
     joined = (np.minimum(a.low_group[i], b.low_group[j])) == (np.maximum(a.high_group[i], b.high_group[j]))
     return (most >= least_overlap(a.smallest[i], b.smallest[j], percent)) & ~joined
@@ -237,16 +244,20 @@ def _columns(rows: pd.DataFrame, by: list[str]) -> dict[str, np.ndarray]:
 
 
 def _open_members(percent: int):
-    """The members of many pairs of branches that have a possible partner in another group."""
+    """The members of many pairs of branches that have a possible partner in another group, with the first one."""
 
     def look(bundle: pd.DataFrame) -> pd.DataFrame:
         columns = _columns(bundle, ["root", "p", "q"])
         new = np.any([np.diff(columns[c], prepend=columns[c][0] + 1) != 0 for c in ("root", "p", "q")], axis=0)
-        kept, starts = [np.empty(0, np.int64)], np.flatnonzero(new)
+        kept, partners, starts = [np.empty(0, np.int64)], [np.empty(0, np.int64)], np.flatnonzero(new)
         for start, end in zip(starts, np.append(starts[1:], len(bundle))):
             i, j = Branches({c: v[start:end] for c, v in columns.items()}).open_pairs(percent)
-            kept.append(start + np.union1d(i, j))
-        return pd.DataFrame({c: v[np.concatenate(kept)] for c, v in columns.items() if c in BRANCH_COLUMNS})
+            order = np.lexsort((np.concatenate([j, i]), np.concatenate([i, j])))
+            member, first = np.unique(np.concatenate([i, j])[order], return_index=True)
+            kept.append(start + member)
+            partners.append(start + np.concatenate([j, i])[order][first])
+        rows = pd.DataFrame({c: columns[c][np.concatenate(kept)] for c in BRANCH_COLUMNS})
+        return rows.assign(partner=columns["id"][np.concatenate(partners)])
 
     return look
 
@@ -332,13 +343,12 @@ def _trees(texts: DataFrame, signed: DataFrame, classes: DataFrame, words: int,
 def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """The full sets of some documents. The ids are written first, so that their true number decides how they are joined."""
     ids = staged(ids.distinct(), "signature_tree_ids")
-    found = texts.join(ids, "id").mapInPandas(_full_sets(words), "id long, members array<long>")
-    return staged(found.dropDuplicates(["id"]), "signature_tree_sets")
+    return staged(texts.join(ids, "id").mapInPandas(_full_sets(words), "id long, members array<long>"), "signature_tree_sets")
 
 
-def _pivot_links(members: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links between each tree's first member and its others."""
-    pairs = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) that are similar enough."""
+    pairs = pairs.distinct()
     for s in "ab":
         pairs = pairs.join(classes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")), s)
     pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
@@ -346,7 +356,18 @@ def _pivot_links(members: DataFrame, classes: DataFrame, texts: DataFrame, words
     sets = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     for s in "ab":
         pairs = pairs.join(sets.select(F.col("id").alias(s), F.col("members").alias(f"set_{s}")), s)
-    return pairs.mapInPandas(_are_similar(percent), "a long, b long")
+    return staged(pairs.mapInPandas(_are_similar(percent), "a long, b long"), "signature_tree_links")
+
+
+def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """``members`` with the group that ``links`` put each in."""
+    return members.join(connected(links), "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+
+
+def _still_open(members: DataFrame, key: list[str]) -> DataFrame:
+    """Members of trees or pairs of branches that several groups have a part in, equal ones once."""
+    spread = members.groupBy(key).agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+    return _one_of_equals(members.join(spread.where("low <> high").select(key), key), key)
 
 
 def _one_of_equals(members: DataFrame, key: list[str]) -> DataFrame:
@@ -360,11 +381,9 @@ def _one_of_equals(members: DataFrame, key: list[str]) -> DataFrame:
 def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Members of trees that may still have a link between two groups, once for
     each pair of branches (p, q) in which their bitmaps allow one."""
-    spread = members.where("size > 2").groupBy("root").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
-    open_trees = members.join(spread.where("low <> high").select("root"), "root")
     layer = F.when(F.col("size") > BRANCH, F.floor(F.log("n") / math.log(SIZE_STEP))).otherwise(0)
     rest = staged(
-        _one_of_equals(open_trees, ["root"]).join(classes.select("id", "n", "bits"), "id").withColumn("layer", layer),
+        _still_open(members.where("size > 2"), ["root"]).join(classes.select("id", "n", "bits"), "id").withColumn("layer", layer),
         "signature_tree_open",
     )
     parts = rest.groupBy("root", "layer").agg(F.ceil(F.count("*") / BRANCH).alias("parts"))
@@ -385,10 +404,7 @@ def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
     sides = pairs.withColumn("branch", F.explode(F.array_distinct(F.array("p", "q"))))
     bundles = F.lit(max(1, math.ceil(placed.count() / BUNDLE)))
     bundled = sides.join(placed, ["root", "branch"]).groupBy(F.pmod(F.xxhash64("root", "p", "q"), bundles))
-    possible = bundled.applyInPandas(
-        _open_members(percent), "root long, p long, q long, branch long, id long, n long, group_id long, bits binary"
-    )
-    return _one_of_equals(staged(possible, "signature_tree_open_branches"), ["root", "p", "q"])
+    return staged(bundled.applyInPandas(_open_members(percent), BRANCH_SCHEMA), "signature_tree_open_branches")
 
 
 def _classes_with_groups(signed: DataFrame, heads: DataFrame, links: DataFrame) -> DataFrame:
@@ -415,14 +431,20 @@ def similarity_groups(
     filled = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
     heads = staged(filled.groupBy(CLASS).agg(F.min("id").alias("head")), "signature_tree_classes")
     classes = filled.join(heads.select(F.col("head").alias("id"), *CLASS), ["id", *CLASS]).dropDuplicates(["id"])
+    classes = staged(classes.select("id", "n", "first", "bits"), "signature_tree_representatives")
 
     members = _trees(texts, signed, classes, words, percent)
-    links = staged(_pivot_links(members, classes, texts, words, percent), "signature_tree_links")
-    grouped = members.join(connected(links), "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
-    branches = _branch_pairs(grouped, classes, percent)
-    branches = branches.join(_sets(texts, branches.select("id"), words), "id")
-    late = branches.groupBy("root", "p", "q").applyInPandas(_branch_links(percent), "a long, b long")
-    links = links.unionByName(staged(late, "signature_tree_late_links"))
+    verified = lambda pairs: _similar_pairs(pairs, classes, texts, words, percent)
+    links = verified(members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    branches = _branch_pairs(_with_groups(members, links), classes, percent)
+    partners = verified(branches.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")))
+    links = links.unionByName(partners)
+    branches = staged(
+        _still_open(_with_groups(branches.drop("group_id", "partner"), links), ["root", "p", "q"]), "signature_tree_rest"
+    )
+    rest = branches.join(_sets(texts, branches.select("id"), words), "id").groupBy("root", "p", "q")
+    late = staged(rest.applyInPandas(_branch_links(percent), "a long, b long"), "signature_tree_late_links")
+    links = links.unionByName(late)
     return _classes_with_groups(signed, heads, links).select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
