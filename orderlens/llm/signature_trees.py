@@ -335,7 +335,7 @@ def _trees(texts: DataFrame, signed: DataFrame, classes: DataFrame, words: int,
     common = np.array([r.shingle for r in most(holders, "holders").collect()], np.int64)
     reordered = texts.mapInPandas(_reordered(words, percent, large, np.union1d(common, large)), "id long, first array<long>")
     again = reordered.join(classes.select("id"), "id").select(F.explode("first").alias("shingle"), "id")
-    again = staged(again.select(F.xxhash64("shingle").alias("root"), "id").distinct(), "signature_tree_reordered")
+    again = staged(again.select(F.xxhash64("shingle").alias("root"), "id"), "signature_tree_reordered")
     trees = members.join(roots.join(crowded, "root", "left_anti"), "root")
     return staged(trees.unionByName(again.join(_roots(again), "root")), "signature_tree_members")
 
@@ -383,14 +383,14 @@ def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
     each pair of branches (p, q) in which their bitmaps allow one."""
     layer = F.when(F.col("size") > BRANCH, F.floor(F.log("n") / math.log(SIZE_STEP))).otherwise(0)
     rest = staged(
-        _still_open(members.where("size > 2"), ["root"]).join(classes.select("id", "n", "bits"), "id").withColumn("layer", layer),
+        _still_open(members.where("size > 2"), ["root"]).join(classes.select("id", "n"), "id").withColumn("layer", layer),
         "signature_tree_open",
     )
     parts = rest.groupBy("root", "layer").agg(F.ceil(F.count("*") / BRANCH).alias("parts"))
     placed = rest.join(parts, ["root", "layer"]).withColumn(
         "branch", F.xxhash64("layer", F.pmod(F.xxhash64("id"), "parts"))
     )
-    placed = staged(placed.select("root", "branch", "id", "n", "group_id", "bits"), "signature_tree_branches")
+    placed = staged(placed.select("root", "branch", "id", "n", "group_id"), "signature_tree_branches")
     nodes = placed.groupBy("root", "branch").agg(
         F.min("n").alias("smallest"), F.max("n").alias("largest"), F.min("group_id").alias("low"), F.max("group_id").alias("high")
     )
@@ -403,7 +403,7 @@ def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
     )
     sides = pairs.withColumn("branch", F.explode(F.array_distinct(F.array("p", "q"))))
     bundles = F.lit(max(1, math.ceil(placed.count() / BUNDLE)))
-    bundled = sides.join(placed, ["root", "branch"]).groupBy(F.pmod(F.xxhash64("root", "p", "q"), bundles))
+    bundled = sides.join(placed, ["root", "branch"]).join(classes.select("id", "bits"), "id").groupBy(F.pmod(F.xxhash64("root", "p", "q"), bundles))
     return staged(bundled.applyInPandas(_open_members(percent), BRANCH_SCHEMA), "signature_tree_open_branches")
 
 
@@ -430,7 +430,9 @@ def similarity_groups(
     )
     filled = signed.where(F.col("id").isNotNull() & (F.col("n") > 0))
     heads = staged(filled.groupBy(CLASS).agg(F.min("id").alias("head")), "signature_tree_classes")
-    classes = filled.join(heads.select(F.col("head").alias("id"), *CLASS), ["id", *CLASS]).dropDuplicates(["id"])
+    of_heads = heads.select(F.col("head").alias("id"), *[F.col(c).alias(f"head_{c}") for c in CLASS])
+    same_set = " and ".join(f"{c} = head_{c}" for c in CLASS)
+    classes = filled.join(of_heads, "id").where(same_set).dropDuplicates(["id"])
     classes = staged(classes.select("id", "n", "first", "bits"), "signature_tree_representatives")
 
     members = _trees(texts, signed, classes, words, percent)
