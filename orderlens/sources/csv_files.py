@@ -1,9 +1,9 @@
 """Loading delivered order CSV files, bound by header name, with line numbers.
 
 A delivered file has a header line of column names ('Order ID', ...) followed
-by one order line per row; files may order or omit the display-only columns.
-The loader keeps each line's file name and line number so that a typed row
-can always be traced back to its file line.
+by order lines; files may order or omit columns. Quoted fields may hold commas,
+doubled quotes and line breaks. The loader keeps each record's file name and the
+number of its first line, so that a typed row can always be traced back.
 
 How it works, all in Spark and without holding a file in one task:
 
@@ -14,16 +14,18 @@ How it works, all in Spark and without holding a file in one task:
    running sum over the splits of each file gives the number of lines
    before every split; a line's number is that offset plus its place in its
    split. The split table is joined back without a hint: adaptive execution
-   broadcasts it when it is small and shuffles otherwise;
-3. every non-empty line is parsed once with ``from_csv`` (RFC 4180 quoting,
-   doubled quotes inside quotes) and the numbered, parsed lines are staged
-   once as Parquet in the shared folder, so the delivered text is read only
-   by steps 1-3;
-4. the first line of each file that has text is its header; each business column of the other
-   lines is taken from the position its header names in that file.
-
-A record whose quoted field spans several physical lines is not supported:
-every order line must be one physical line, as delivered files are.
+   broadcasts it when it is small and shuffles otherwise. The numbered lines are
+   written once to the shared folder;
+3. a line with an odd number of quotes opens a field that goes on in the next
+   line, or closes one. Such lines are counted per split as well and the count is
+   carried over the splits, so that each knows which of both it does. Lines from
+   an opening to its closing one become one record, also across splits;
+4. every record is parsed once with ``from_csv``. The first record of each file is
+   its header; each business column of the others is taken from the position its
+   header names in that file.
+
+A quote inside an unquoted field counts like any other. A field that is never
+closed reaches to the end of its file.
 """
 
 from __future__ import annotations
@@ -38,13 +40,14 @@ from orderlens.sources.workspace import staged
 
 # A small input buffer: each call parses one line, and the parser's default
 # buffer (about a million characters) would be allocated for every line.
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096"}
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferSize": "4096", "multiLine": "true"}
+
 
 def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every physical line of the files in ``folder`` with file name, path and line number."""
     raw = (
         spark.read.option("pathGlobFilter", pattern)
-        .text(folder)
+        .text(folder, lineSep="\n")
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("source_file"),
@@ -61,20 +64,64 @@ def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     return raw.join(splits, ["file_path", "block"]).select(
         "file_path",
         "source_file",
+        "block",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
         "value",
     )
 
 
-def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+def _continued_lines(lines: DataFrame) -> DataFrame:
+    """Lines of records that span several (file_path, line_no), with the record's ``first_line``."""
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    splits = lines.groupBy("file_path", "block").agg(
+        F.sum(odd.cast("int")).alias("odd"), F.min(F.when(odd, F.col("line_no"))).alias("first"), F.max("line_no").alias("last")
+    )
+    by_split = Window.partitionBy("file_path").orderBy("block")
+    later = by_split.rowsBetween(1, Window.unboundedFollowing)
+    splits = splits.select(
+        "file_path",
+        "block",
+        F.coalesce(F.sum("odd").over(by_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("odd_before"),
+        F.first("first", ignorenulls=True).over(later).alias("next_odd"),
+        F.max("last").over(Window.partitionBy("file_path")).alias("end_of_file"),
+    )
+    here = Window.partitionBy("file_path", "block").orderBy("line_no")
+    borders = (
+        lines.where(odd)
+        .select("file_path", "block", "line_no", F.row_number().over(here).alias("n"), F.lead("line_no").over(here).alias("next"))
+        .join(splits, ["file_path", "block"])
+    )
+    opening = borders.where((F.col("odd_before") + F.col("n")) % 2 == 1)
+    closing = F.coalesce("next", "next_odd", "end_of_file")
+    return opening.select(
+        "file_path", F.col("line_no").alias("first_line"), F.explode(F.sequence("line_no", closing)).alias("line_no")
+    )
+
+
+def csv_records(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """Every record of the files in ``folder`` as text, with the number of its first line."""
+    lines = staged(numbered_lines(spark, folder, pattern), "csv_lines")
+    # Written first, so that its true size decides how it is joined.
+    continued = staged(_continued_lines(lines), "csv_continued_lines")
+    placed = lines.join(continued, ["file_path", "line_no"], "left")
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "value")))
+    joined = placed.where("first_line is not null").groupBy("file_path", "source_file", "first_line").agg(parts.alias("parts"))
+    columns = ["file_path", "source_file", "line_no"]
+    records = placed.where("first_line is null").select(*columns, "value").unionByName(
+        joined.withColumnRenamed("first_line", "line_no").select(*columns, F.array_join("parts.value", "\n").alias("value"))
+    )
+    return records.withColumn("value", F.rtrim("value", F.lit("\r"))).where(~F.col("value").rlike(r"^\s*$"))
+
+
+def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv", strict: bool = True) -> DataFrame:
     """Order lines of the delivered files as text, bound by header name.
 
     Returns ``source_file, line_no`` and the fifteen business columns as
-    text (absent optional columns are NULL). Raises when a file lacks a
-    required header.
+    text; absent columns are NULL. With ``strict`` only the display-only columns
+    may be absent, and a file that lacks another one raises.
     """
-    lines = staged(numbered_lines(spark, folder, pattern).where(F.trim("value") != ""), "csv_lines")
-    # The first line with text is a file's header; the widest one sets how many fields are read.
+    lines = staged(csv_records(spark, folder, pattern), "csv_records")
+    # A file's first record is its header; the widest one sets how many fields are read.
     header = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "value")).alias("header"))
     header = staged(header.select("file_path", "header.line_no", "header.value"), "csv_headers")
     width = header.agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
@@ -92,11 +139,11 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
         *[F.array_position("_names", F.lit(h)).cast("int").alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],
     )
 
-    required = [c for h, c in CSV_HEADERS.items() if h not in OPTIONAL_CSV_HEADERS]
-    missing = positions.agg(
+    required = [c for h, c in CSV_HEADERS.items() if strict and h not in OPTIONAL_CSV_HEADERS]
+    missing = required and positions.agg(
         *[F.sum(F.when(F.col(f"_at_{c}") == 0, 1).otherwise(0)).alias(c) for c in required]
     ).first()
-    if missing is not None:
+    if missing:
         lacking = [c for c in required if missing[c]]
         if lacking:
             names = [h for h, c in CSV_HEADERS.items() if c in lacking]
@@ -115,13 +162,16 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") ->
     )
 
 
-def load_order_csv(spark: SparkSession, folder: str, target: str, pattern: str = "*.csv") -> DataFrame:
+def load_order_csv(
+    spark: SparkSession, folder: str, target: str, pattern: str = "*.csv", strict: bool = True
+) -> DataFrame:
     """Read delivered CSV files, clean them into typed order lines with year and
-    month, write them to ``target`` as Parquet and return the table read back."""
-    text = read_order_csv(spark, folder, pattern)
+    month, write them to ``target`` as Parquet and return the table read back.
+    Unreadable values become NULL; see :func:`read_order_csv` for ``strict``."""
+    text = read_order_csv(spark, folder, pattern, strict)
     typed = with_calendar(text.select("source_file", "line_no", *typed_columns()))
     typed.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
-__all__ = ["numbered_lines", "read_order_csv", "load_order_csv"]
+__all__ = ["numbered_lines", "csv_records", "read_order_csv", "load_order_csv"]
