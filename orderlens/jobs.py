@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.calendar import resolve_year
-from orderlens.operators import aggregates, cleaning, compare, customers, drilldown, filters, forecast, geo, rankings, records, series
-from orderlens.plans import insights, overview, requests
+from orderlens.operators import aggregates, cleaning, compare, customers, drilldown, filters, forecast, geo, members, prices, rankings, records, series
+from orderlens.plans import insights, overview, requests, stored_reports
 from orderlens.sources import delivered_files, incremental, sinks
 from orderlens.sources.workspace import run_dir
 from orderlens.sources.tables import (
@@ -472,6 +472,22 @@ def load_delivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivered_files.load_delivered_files(read_delivered_files(spark, tables_dir), run_dir(spark, "delivered_files"))
 
 
+def export_all_reports(spark: SparkSession, tables_dir: str, year=None, fmt: str = "csv") -> DataFrame:
+    """Write every report table of the year to its own folder; return them read back."""
+    sales, y = _sales_and_year(spark, tables_dir, year)
+    return sinks.export_all_reports(sales, y, run_dir(spark, "export_all_reports"), fmt)
+
+
+def refresh_stored_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the reports of all months and years, kept current load by load; return the report table."""
+    return stored_reports.refresh_by_month(read_raw_order_rows(spark, tables_dir), run_dir(spark, "stored_reports"))
+
+
+def repair_member_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the order lines with one spelling per member; return every stored value with its repair."""
+    return members.repair_member_spellings(read_order_rows(spark, tables_dir), run_dir(spark, "repaired_orders"))
+
+
 # Customers, states and the months ahead -----------------------------------------------------------
 
 
@@ -500,3 +516,16 @@ def overview_labels(spark: SparkSession, tables_dir: str, year=None, metric: str
 def forecast_rest_of_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The months missing from the latest year, forecast, after a backtest of six months."""
     return forecast.forecast_rest_of_year(read_order_rows(spark, tables_dir))
+
+
+# Prices -------------------------------------------------------------------------------------------
+
+
+def explain_revenue_change(spark: SparkSession, tables_dir: str, year=None) -> DataFrame:
+    """Each sub-category's revenue change split into a volume and a price effect."""
+    return prices.explain_revenue_change(*_sales_and_year(spark, tables_dir, year))
+
+
+def suspect_order_lines(spark: SparkSession, tables_dir: str, factor: float = 20) -> DataFrame:
+    """Order lines priced far above their sub-category's median."""
+    return prices.suspect_order_lines(read_order_rows(spark, tables_dir), factor)

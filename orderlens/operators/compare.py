@@ -252,8 +252,27 @@ def breakdown_cube(
     return per_year.select(F.col("year").cast("int").alias("year"), "dimension", "member", F.inline(entries))
 
 
+def report_tables(sales: DataFrame, year: int, dims: Sequence[str]) -> DataFrame:
+    """The total and every breakdown of ``year`` against the year before, in exact decimals.
+
+    One row per report ('total' or the dimension), member and metric; the
+    total's member is 'all'. The change is 0 on a zero base.
+    """
+    exact = lambda c: F.coalesce(c.cast("decimal(28,4)"), F.lit(0).cast("decimal(28,4)"))
+    per_year = breakdown(sales, dims, METRICS, years=(year - 1, year), total=True)
+    entries = F.array(*[F.struct(F.lit(m).alias("metric"), exact(F.col(m)).alias("value")) for m in METRICS])
+    values = per_year.select("year", "dimension", F.coalesce("member", F.lit("all")).alias("member"), F.inline(entries))
+    of = lambda y: exact(F.max(F.when(F.col("year") == y, F.col("value"))))
+    both = values.groupBy(F.col("dimension").alias("report"), "member", "metric").agg(
+        of(year).alias("current_value"), of(year - 1).alias("previous_value")
+    )
+    change = (F.col("current_value") - F.col("previous_value")).cast("double") / F.col("previous_value").cast("double") * 100
+    return both.withColumn("pct_change", F.when(F.col("previous_value") != 0, change).otherwise(0.0))
+
+
 __all__ = [
     "kpi_yoy",
+    "report_tables",
     "export_summary",
     "kpi_history",
     "dimension_yoy",

@@ -13,9 +13,10 @@ from pyspark.sql import types as T
 
 from orderlens.functions.calendar import order_year
 from orderlens.operators.cleaning import validate_lines
-from orderlens.operators.compare import kpi_yoy
+from orderlens.operators.compare import kpi_yoy, report_tables
 from orderlens.operators.filters import order_records
 from orderlens.schema import CLEAN_ORDER_ROWS_SCHEMA, ORDER_ROWS_SCHEMA
+from orderlens.sources.workspace import staged
 
 REPORT_SCHEMA = T.StructType(
     [
@@ -26,6 +27,7 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 FORMATS = ("csv", "parquet")
+REPORT_DIMENSIONS = ("month", "state", "region", "category", "segment", "ship_mode")
 
 ORDERS_BY_YEAR_SCHEMA = T.StructType(ORDER_ROWS_SCHEMA.fields + [T.StructField("year", T.IntegerType())])
 
@@ -78,22 +80,48 @@ def export_report(sales: DataFrame, year: int, path: str, fmt: str = "csv") -> D
 
 
 def export_records(sales: DataFrame, year: int, path: str) -> DataFrame:
-    """Write every order line of ``year`` to ``path`` as CSV files with a header.
+    """Write every order line of ``year`` to ``path`` as CSV files; see :func:`export_table`."""
+    return export_table(order_records(sales, year), path)
 
-    Quotes are doubled and backslashes are plain characters, blanks and line
-    breaks stay, and an empty text is written in quotes to tell it from a
-    missing one. An earlier export is replaced. Returns the folder read back.
+
+def export_table(table: DataFrame, path: str, fmt: str = "csv") -> DataFrame:
+    """Write any table of plain columns to ``path`` and return the folder read back, with exact values.
+
+    CSV files have a header. Quotes are doubled and backslashes are plain
+    characters, blanks and line breaks stay, and an empty text is written in
+    quotes to tell it from a missing one. An earlier export is replaced.
     """
-    records = order_records(sales, year)
+    if fmt not in FORMATS:
+        raise ValueError(f"format must be one of {FORMATS}")
+    reader = table.sparkSession.read.schema(table.schema)
+    if fmt == "parquet":
+        table.write.mode("overwrite").parquet(path)
+        return reader.parquet(path)
     exact = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": '""'}
     kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    records.write.mode("overwrite").options(**exact, **kept, maxRecordsPerFile=1_000_000).csv(path)
-    reader = sales.sparkSession.read.schema(records.schema).options(**exact | {"emptyValue": ""}, **kept)
+    table.write.mode("overwrite").options(**exact, **kept, maxRecordsPerFile=1_000_000).csv(path)
     # Spark reads a field that equals nullValue as NULL, so quoted empty text needs another one than "".
-    reader = reader.option("nullValue", NO_TEXT)
+    reader = reader.options(**exact | {"emptyValue": ""}, **kept).option("nullValue", NO_TEXT)
     return reader.options(multiLine=True, maxCharsPerColumn=-1).csv(path)
 
 
+def export_all_reports(sales: DataFrame, year: int, path: str, fmt: str = "csv") -> DataFrame:
+    """Write every report table of ``year`` to a folder of its own under ``path``.
+
+    The reports are ``total`` and one for each of REPORT_DIMENSIONS, with one
+    row per member and metric. Order lines are aggregated once for all of them.
+    Returns all folders read back, ``report`` naming the folder.
+    """
+    reports = staged(report_tables(sales, year, REPORT_DIMENSIONS), "report_tables")
+    exported = None
+    for name in ("total", *REPORT_DIMENSIONS):
+        table = reports.where(F.col("report") == name).drop("report").coalesce(1)
+        read = export_table(table, f"{path}/{name}", fmt)
+        read = read.select(F.lit(name).alias("report"), *read.columns)
+        exported = read if exported is None else exported.unionByName(read)
+    return exported
+
+
 def write_orders_by_year(sales: DataFrame, path: str) -> DataFrame:
     """Store order lines in a Parquet folder partitioned by order year.
 
@@ -155,8 +183,10 @@ def read_clean_lines(spark: SparkSession, target: str) -> DataFrame:
 __all__ = [
     "REPORT_SCHEMA",
     "FORMATS",
+    "export_all_reports",
     "export_records",
     "export_report",
+    "export_table",
     "plain_decimal_text",
     "write_orders_by_year",
     "read_orders_by_year",
