@@ -57,8 +57,13 @@ def reply_paths(messages: DataFrame, branches: int | None = None) -> DataFrame:
     in the whole table. ``branches`` paths are kept per tree, all when None.
     """
     known = messages.select("message_id").distinct().withColumnRenamed("message_id", "up")
-    nodes = (
-        messages.select("tree_id", "message_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    scored = messages.select(
+        "tree_id", "message_id", F.col("parent_id").alias("up"), F.coalesce("score", F.lit(0.0)).alias("total")
+    )
+    # First messages have no parent to look up; joined as well, they would all meet in one task.
+    firsts = scored.where("up is null").withColumn("length", F.lit(1))
+    nodes = firsts.unionByName(
+        scored.where("up is not null")
         .join(known.withColumn("known", F.lit(True)), "up", "left")
         .select("tree_id", "message_id", F.when(F.col("known"), F.col("up")).alias("up"), "total", F.lit(1).alias("length"))
     )

@@ -15,7 +15,8 @@ follows:
 
 All steps are built-in expressions. Null texts have no words, and null items
 no windows. Items with equal texts are all reported. Repeated item ids count
-once. Rows without a document id are reported as clean. Without benchmark items
+once. Rows that repeat a document id count as one document when its occurrences
+are looked for. Rows without a document id are reported as clean. Without benchmark items
 every document is clean; without documents the result is empty.
 """
 
@@ -113,7 +114,7 @@ def window_occurrences(docs: DataFrame, items: DataFrame, size: int = WINDOW) ->
             F.array_distinct("real.window_id").alias("window_ids"),
         )
     )
-    real = staged(real.where(F.size("spans") > 0), "benchmark_occurrences")
+    real = staged(real.where(F.size("spans") > 0).dropDuplicates(["doc_id"]), "benchmark_occurrences")
     covered = F.aggregate(
         "spans",
         F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")),

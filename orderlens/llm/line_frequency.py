@@ -8,7 +8,11 @@ own. Within a page such lines stay, since ordinary short sentences are as
 frequent there. Pages with the same text count as one page, so copies of an
 article never turn its lines into boilerplate.
 
-Lines compare without surrounding blanks; blank lines are never dropped. A
+A share counts as above a ratio when its lower confidence bound is, so that on
+small hosts a sentence that happens to stand on a few pages stays.
+
+Lines compare without surrounding blanks, tabs and carriage returns; blank lines
+are never dropped. A
 page that consists of boilerplate alone becomes an empty text. Null texts stay
 null. Pages without a host form one group of their own. Repeated rows are
 cleaned alike, an empty table gives an empty result, and extra columns pass
@@ -28,10 +32,24 @@ BOILERPLATE_RATIO = 0.05
 EDGE_RATIO = 0.01
 #: The fewest pages that prove a repeat: two may be an article and its edited copy.
 LEAST_PAGES = 3
+#: Standard errors between a share and its lower bound; one in ten shares is this far off by chance.
+CONFIDENCE = 1.28
+BLANKS = " \t\r"
+
+
+def _trimmed(line: Column | str) -> Column:
+    return F.trim(line, F.lit(BLANKS))
+
+
+def least_share(found: Column, of: Column) -> Column:
+    """Lower confidence bound (Wilson's) of the share ``found / of``."""
+    share, z = found / of, CONFIDENCE
+    spread = F.sqrt(share * (1 - share) / of + z**2 / (4 * of * of))
+    return (share + z**2 / (2 * of) - z * spread) / (1 + z**2 / of)
 
 
 def line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def boilerplate_lines(
@@ -50,14 +68,14 @@ def boilerplate_lines(
     totals = pages.select("host", page.alias("page")).distinct().groupBy("host").agg(F.count("*").alias("pages"))
     lines = pages.select("host", page.alias("page"), F.explode(F.split("text", "\n")).alias("line"))
     counts = (
-        lines.where(F.trim("line") != "")
+        lines.where(_trimmed("line") != "")
         .select("host", "page", line_key(F.col("line")).alias("line"))
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("with_line"))
         .where(F.col("with_line") >= least_pages)
     )
-    share = F.col("with_line") / F.col("pages")
+    share = least_share(F.col("with_line"), F.col("pages"))
     frequent = counts.join(totals, "host").where(share > min(ratio, edge_ratio))
     return frequent.groupBy("host").agg(
         F.collect_list(F.when(share > ratio, F.col("line"))).alias("boilerplate"),
@@ -67,7 +85,7 @@ def boilerplate_lines(
 
 def without_boilerplate(lines: Column, boilerplate: Column, at_edges: Column) -> Column:
     """``lines`` without boilerplate, and without the lines of ``at_edges`` that open or close them."""
-    blank = lambda line: F.trim(line) == ""
+    blank = lambda line: _trimmed(line) == ""
     own = F.transform(lines, lambda line: ~blank(line) & ~F.array_contains(at_edges, line_key(line)))
     size, first = F.size(lines), F.array_position(own, True).cast("int")
     header = F.when(first == 0, size).otherwise(first - 1)
@@ -89,8 +107,9 @@ def drop_site_boilerplate(
     ratio: float = BOILERPLATE_RATIO,
     least_pages: int = LEAST_PAGES,
     edge_ratio: float = EDGE_RATIO,
+    number: str = "dropped_lines",
 ) -> DataFrame:
-    """``docs`` with boilerplate lines removed and their number in ``dropped_lines``."""
+    """``docs`` with boilerplate lines removed and how many in the column ``number``."""
     host = F.coalesce(host, F.lit(""))
     known = boilerplate_lines(
         docs.select(host.alias("host"), F.col(text_column).alias("text")).where(F.col("text").isNotNull()),
@@ -113,7 +132,7 @@ def drop_site_boilerplate(
     cleaned = F.coalesce(F.array_join("kept lines", "\n"), F.col(text_column))
     dropped = F.coalesce(F.size(lines) - F.size("kept lines"), F.lit(0))
     return joined.withColumns(
-        {text_column: cleaned, "dropped_lines": F.when(F.col("kept lines").isNotNull(), dropped).otherwise(0)}
+        {text_column: cleaned, number: F.when(F.col("kept lines").isNotNull(), dropped).otherwise(0)}
     ).drop("host of page", "known lines", "known edges", "kept lines")
 
 

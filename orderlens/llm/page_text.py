@@ -13,7 +13,9 @@ Pages with equal text count once towards a host's total, so copies of an
 article are not taken for a template.
 
 A null page has an empty text. Pages without an address form one host. Broken
-markup is read as far as it goes: open elements end with their parent.
+markup is read as far as it goes: open elements end with their parent, odd
+declarations count as comments, and elements nested more than DEEPEST deep are
+read as part of the one around them.
 Repeated rows get equal texts, an empty table gives an empty result, and extra
 columns are left out.
 """
@@ -35,6 +37,8 @@ from orderlens.sources.workspace import staged
 TEMPLATE_RATIO = 0.5
 #: The fewest pages that prove a template: two may be an article and its edited copy.
 LEAST_PAGES = 3
+#: Elements within each other that are told apart.
+DEEPEST = 100
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set(
@@ -42,27 +46,34 @@ INLINE = set(
     " strike strong sub sup td th time tt u var wbr".split()
 )
 SKIPPED = set(
-    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea".split()
+    "aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split()
 )
 SKIPPED_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-#: Words of a class or id that mark an element as no part of an article.
+#: Words that mark an element as no part of an article if its class or id is made of
+#: them and of words for places; others, as in "has-sidebar", tell of its surroundings.
 SKIPPED_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
     " footer menu modal nav navbar navigation newsletter notice popup promo promotion related replies sidebar"
     " share sharing social sponsor sponsored subscribe".split()
 )
+PLACE_NAMES = set(
+    "area bar block bottom box container content global group header inner left list main outer page panel primary"
+    " right row secondary section site top widget wrap wrapper".split()
+)
 #: Elements whose start ends an open element of these tags.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "option": {"option"}}
 REGIONS = {"article": 2, "main": 1}
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "region", "content", "hash")
+    __slots__ = ("tag", "parent", "skipped", "region", "content", "hash", "flat")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, region: int):
         self.tag, self.parent, self.skipped, self.region = tag, parent, skipped, region
         self.content: list[str] = []
         self.hash = 0
+        #: Open elements too deep to stand on their own.
+        self.flat: list[str] = []
 
 
 class PageBlocks(HTMLParser):
@@ -73,6 +84,11 @@ class PageBlocks(HTMLParser):
         self.open = Element("", None, False, 0)
         self.text: list[str] = []
         self.blocks: list[tuple[str, Element]] = []
+        self.depth = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read declarations such as `<![if ...]>` as comments, as browsers do."""
+        return self.parse_bogus_comment(i)
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -88,6 +104,7 @@ class PageBlocks(HTMLParser):
             if done.parent.skipped or not done.skipped:
                 done.parent.content.append(str(done.hash))
         self.open = done.parent
+        self.depth -= 1
 
     def close_until(self, tags: set[str], within: set[str]) -> None:
         """End the nearest open element of ``tags`` unless one of ``within`` stands between."""
@@ -105,8 +122,10 @@ class PageBlocks(HTMLParser):
             return True
         if tag in ("html", "body", "main"):
             return False
-        names = re.findall("[a-z]+", f"{attributes.get('class')} {attributes.get('id')}".lower())
-        return (attributes.get("role") or "").lower() in SKIPPED_ROLES or not SKIPPED_NAMES.isdisjoint(names)
+        names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split()
+        words = [set(re.findall("[a-z]+", name)) for name in names]
+        named = any(w & SKIPPED_NAMES and w <= SKIPPED_NAMES | PLACE_NAMES for w in words)
+        return named or (attributes.get("role") or "").lower() in SKIPPED_ROLES
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("br", "td", "th"):
@@ -121,12 +140,20 @@ class PageBlocks(HTMLParser):
             self.close_until({"p"}, {"div", "article", "section", "td", "li", "body"})
         self.close_until(ENDS.get(tag, set()), {"ul", "ol", "dl", "table", "select"})
         region = max(self.open.region, REGIONS.get("main" if attributes.get("role") == "main" else tag, 0))
-        self.open = Element(tag, self.open, self.open.skipped or self.is_skipped(tag, attributes), region)
+        skipped = self.open.skipped or self.is_skipped(tag, attributes)
+        if self.depth >= DEEPEST and skipped == self.open.skipped and region == self.open.region:
+            self.open.flat.append(tag)
+            return
+        self.open = Element(tag, self.open, skipped, region)
+        self.depth += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE or self.open.tag == tag:
             self.end_block()
-            self.close_until({tag}, {"body"} if tag != "html" else set())
+            if self.open.flat and self.open.flat[-1] == tag:
+                self.open.flat.pop()
+            else:
+                self.close_until({tag}, {"body"} if tag != "html" else set())
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)

@@ -9,12 +9,13 @@ projection without Python.
 Null texts count as empty and get a score like any other text. Labels that are
 null or belong to no document are ignored, repeated ones count once. Without
 labels of both kinds the score is the share of good labels, 0.5 when there are
-none. Extra columns pass through untouched.
+none. Extra columns pass through untouched, unless they are named as the results.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -77,11 +78,11 @@ def tree_rules(description: str) -> list[Rule]:
     return rules
 
 
-def rule_column(rule: Rule, features: list[str]) -> Column:
+def rule_column(rule: Rule, features: list[str], statistic: Callable[[str], Column] = F.col) -> Column:
     """1 where all thresholds of ``rule`` hold, else 0."""
     holds = F.lit(True)
     for t in rule:
-        value = F.col(features[t.feature])
+        value = statistic(features[t.feature])
         holds = holds & (value > t.value if t.above else value <= t.value)
     return F.when(holds, 1.0).otherwise(0.0)
 
@@ -94,11 +95,11 @@ class RuleEnsemble:
     intercept: float
     weights: list[tuple[Rule, float]]
 
-    def score(self) -> Column:
-        """Probability of good quality, over columns named as the features."""
+    def score(self, statistic: Callable[[str], Column] = F.col) -> Column:
+        """Probability of good quality, given each feature's column."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights:
-            total = total + rule_column(rule, self.features) * weight
+            total = total + rule_column(rule, self.features, statistic) * weight
         return 1 / (1 + F.exp(-total))
 
 
@@ -130,8 +131,11 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
-    """``docs`` with ``held_out`` and ``score``, fitted on at most ``fit_rows`` labels."""
+def quality_scores(
+    docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS, names: tuple[str, str] = ("held_out", "score")
+) -> DataFrame:
+    """``docs`` with two columns called ``names``: whether a document was kept back
+    from fitting and its score, fitted on at most ``fit_rows`` labels."""
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
         .select("doc_id", F.col("quality").cast("double").alias("label"))
@@ -147,13 +151,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS)
         "quality_statistics",
     )
     model = fit_rule_ensemble(fitted)
-    inner = {n: f"statistic {n}" for n in statistics}
-    named = RuleEnsemble([inner[f] for f in model.features], model.intercept, model.weights)
-    return (
-        docs.withColumns({inner[n]: c for n, c in statistics.items()})
-        .withColumns({"held_out": held_out(F.col("doc_id")), "score": named.score()})
-        .drop(*inner.values())
-    )
+    # One value holds all statistics, so a later filter on the score does not compute them for each threshold.
+    values = F.array(F.struct(*[c.alias(n) for n, c in statistics.items()]))
+    score = F.element_at(F.transform(values, lambda v: model.score(lambda name: v[name])), 1)
+    return docs.withColumns({names[0]: held_out(F.col("doc_id")), names[1]: score})
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -32,6 +32,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: How the vocabulary splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: A run of one blank character whose length is a multiple of that of every token made of it.
+LONG_RUN = re.compile(r"(\s)\1{16383}(?=\1)")
+
 
 def load_encoding(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer and the number of bytes of each of its tokens."""
@@ -43,6 +46,16 @@ def load_encoding(rank_file: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """Tokens of ``text``. Very long runs of one blank character would overflow
+    the splitter's stack, so they are encoded in parts that hold whole tokens."""
+    parts, start = [], 0
+    for found in LONG_RUN.finditer(text):
+        parts += encoding.encode_ordinary(text[start : found.end()])
+        start = found.end()
+    return parts + encoding.encode_ordinary(text[start:])
+
+
 def line_starts(text: str) -> np.ndarray:
     """Where the lines of ``text`` start."""
     return np.array([0, *(found.end() for found in re.finditer("\n", text))], np.int64)
@@ -89,7 +102,7 @@ def _counter(rank_file: str, rule: str):
                 if starts is None or stops is None:
                     starts = line_starts(text)
                     stops = np.append(starts[1:], len(text))
-                tokens = np.array(encoding.encode_ordinary(text), np.int64)
+                tokens = np.array(encode(encoding, text), np.int64)
                 places = byte_places(text, np.concatenate([starts, stops]).astype(np.int64))
                 half = len(places) // 2
                 totals.append(len(tokens))
