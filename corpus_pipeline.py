@@ -22,13 +22,14 @@ from orderlens.sources.workspace import staged
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return quality_scores(docs, labels).where("score >= 0.7").select(docs.columns)
+    scored = quality_scores(docs, labels, names=("pipeline held out", "pipeline score"))
+    return scored.where(F.col("pipeline score") >= 0.7).select(docs.columns)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that their source repeats on many pages."""
-    cleaned = drop_site_boilerplate(docs, F.col("source"))
-    length = F.when(F.col("dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
+    cleaned = drop_site_boilerplate(docs, F.col("source"), number="pipeline lines")
+    length = F.when(F.col("pipeline lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
