@@ -359,9 +359,9 @@ def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words
     return staged(pairs.mapInPandas(_are_similar(percent), "a long, b long"), "signature_tree_links")
 
 
-def _with_groups(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with the group that ``links`` put each in."""
-    return members.join(connected(links), "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the group that each is in so far."""
+    return members.join(groups, "id", "left").withColumn("group_id", F.coalesce("group_id", "id"))
 
 
 def _still_open(members: DataFrame, key: list[str]) -> DataFrame:
@@ -407,8 +407,8 @@ def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
     return staged(bundled.applyInPandas(_open_members(percent), BRANCH_SCHEMA), "signature_tree_open_branches")
 
 
-def _classes_with_groups(signed: DataFrame, heads: DataFrame, links: DataFrame) -> DataFrame:
-    grouped = heads.join(connected(links).withColumnRenamed("id", "head"), "head", "left")
+def _classes_with_groups(signed: DataFrame, heads: DataFrame, groups: DataFrame) -> DataFrame:
+    grouped = heads.join(groups.withColumnRenamed("id", "head"), "head", "left")
     return signed.select("id", *CLASS).join(
         grouped.select(*CLASS, F.coalesce("group_id", "head").alias("group_id")), CLASS, "left"
     )
@@ -438,16 +438,20 @@ def similarity_groups(
     members = _trees(texts, signed, classes, words, percent)
     verified = lambda pairs: _similar_pairs(pairs, classes, texts, words, percent)
     links = verified(members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
-    branches = _branch_pairs(_with_groups(members, links), classes, percent)
+    groups = connected(links)
+    branches = _branch_pairs(_with_groups(members, groups), classes, percent)
     partners = verified(branches.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")))
-    links = links.unionByName(partners)
+    if not partners.isEmpty():
+        links = links.unionByName(partners)
+        groups = connected(links)
     branches = staged(
-        _still_open(_with_groups(branches.drop("group_id", "partner"), links), ["root", "p", "q"]), "signature_tree_rest"
+        _still_open(_with_groups(branches.drop("group_id", "partner"), groups), ["root", "p", "q"]), "signature_tree_rest"
     )
     rest = branches.join(_sets(texts, branches.select("id"), words), "id").groupBy("root", "p", "q")
     late = staged(rest.applyInPandas(_branch_links(percent), "a long, b long"), "signature_tree_late_links")
-    links = links.unionByName(late)
-    return _classes_with_groups(signed, heads, links).select(
+    if not late.isEmpty():
+        groups = connected(links.unionByName(late))
+    return _classes_with_groups(signed, heads, groups).select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
         F.when(F.col("id").isNotNull(), F.coalesce("group_id", "id")).alias("component_id"),
