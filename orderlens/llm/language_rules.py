@@ -10,8 +10,11 @@ that say little and pass unjudged.
 Repetition is measured too: words that lie in eight-word windows found twice
 or more, repeated lines, and symbols. All steps are built-in expressions.
 
-Null texts count as empty. Repeated rows are judged alike. Documents of an
-unknown or null language are compared with the known ones. Without documents
+Common words differ by language, the make-up of characters hardly does. So a
+document of a null language, or of one without a reference, is compared by its
+characters alone, with the nearest reference; its distance of words is null.
+
+Null texts count as empty. Repeated rows are judged alike. Without documents
 there are no references and an empty result; a reference without words is
 left out. Extra columns are left out.
 """
@@ -181,7 +184,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         F.lit(1.0), F.lit(1.0), *[divergence(F.col(column), r[part]) for r in references.values()]
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    usual = (F.col("character_distance") <= CHARACTER_LIMIT) & (F.col("word_distance") <= WORD_LIMIT)
+    usual_words = F.col("word_distance").isNull() | (F.col("word_distance") <= WORD_LIMIT)
+    usual = (F.col("character_distance") <= CHARACTER_LIMIT) & usual_words
     return counted.select(
         "doc_id",
         "n_words",
@@ -191,7 +195,7 @@ def judge_documents(docs: DataFrame) -> DataFrame:
         "n_repeat_words",
         failed.alias("base_failed"),
         nearest("characters", 0).alias("character_distance"),
-        nearest("common", 1).alias("word_distance"),
+        F.when(F.col("lang").isin(list(references)), nearest("common", 1)).alias("word_distance"),
     ).withColumn("kept", ~F.col("base_failed") & (usual | (F.col("n_words") < JUDGED_WORDS)))
 
 

@@ -1,11 +1,12 @@
 """Rules, scans and line removal on made-up rows, odd ones included."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm.language_rules import judge_documents
+from orderlens.llm.language_rules import divergence, judge_documents
 from orderlens.llm.license_scan import document_licenses, license_detections
 from orderlens.llm.line_frequency import drop_site_boilerplate
 from orderlens.llm.rule_ensemble import quality_scores, tree_rules
@@ -33,6 +34,47 @@ def test_repeated_windows_and_lines(spark):
     }
 
 
+#: Ordinary paragraphs made up for the test, in languages with and without a list of common words.
+POLISH = """Rano poszedłem na targ, bo w domu nie było już chleba ani mleka. Na rogu ulicy spotkałem sąsiada,
+który wracał z pracy i opowiadał o nowym moście nad rzeką. Potem kupiłem jabłka, ser i gazetę, a sprzedawczyni
+życzyła mi miłego dnia. Wieczorem cała rodzina usiadła przy stole i długo rozmawiała o wakacjach nad morzem."""
+RUSSIAN = """Утром я пошёл на рынок, потому что дома не осталось ни хлеба, ни молока. На углу улицы встретился сосед,
+который возвращался с работы и рассказывал о новом мосте через реку. Потом я купил яблоки, сыр и газету, а продавщица
+пожелала мне хорошего дня. Вечером вся семья села за стол и долго говорила об отпуске у моря и о старых друзьях."""
+ENGLISH = """In the morning the baker opened the shop and put the bread in the window. A neighbour came to talk of the
+new bridge over the river, and said that it is a fine thing to have. The children went to school, and the old man on
+the corner sold apples to the people that came from the station. In the evening the lamps were lit."""
+
+
+def test_languages_without_a_reference_are_judged_by_characters(spark):
+    rng = random.Random(5)
+    symbols = " ".join("".join(rng.choice("#$%&*+/<=>@^|~") for _ in range(6)) for _ in range(80))
+    strange = " ".join("".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(80))
+    rows = [(100 + i, ENGLISH, "en") for i in range(40)] + [
+        (10, POLISH, "pl"), (11, RUSSIAN, "ru"), (12, RUSSIAN, None), (13, symbols, "pl"), (14, symbols, "en"), (15, strange, "en"),
+    ]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id: r.kept for r in judged} == {
+        **dict.fromkeys(range(100, 140), True), 10: True, 11: True, 12: True, 13: False, 14: False, 15: False
+    }
+    assert {r.doc_id for r in judged if r.word_distance is None} == {10, 11, 12, 13}
+
+
+def test_distances_equal_a_plain_computation(spark):
+    shares = [0.5, 0.25, 0.25, 0.0]
+    rows = [([2, 1, 1, 0],), ([0, 0, 0, 7],), ([1, 1, 0, 2],), ([0, 0, 0, 0],)]
+    got = spark.createDataFrame(rows, "counts array<long>").select(divergence(F.col("counts"), shares).alias("d")).collect()
+
+    def plain(counts):
+        p = [c / sum(counts) for c in counts]
+        middle = [(a + b) / 2 for a, b in zip(p, shares)]
+        apart = lambda x: sum(a * math.log2(a / m) for a, m in zip(x, middle) if a)
+        return math.sqrt((apart(p) + apart(shares)) / 2)
+
+    # By hand: equal shares are 0 apart, shares without a common class 1, and an empty histogram counts as 1.
+    assert [r.d for r in got] == pytest.approx([0.0, 1.0, plain([1, 1, 0, 2]), 1.0])
+
+
 def test_contained_detections_give_way(spark):
     text = "Licensed under the GNU Lesser General Public License, version 2.1.\nSPDX-License-Identifier: MIT"
     docs = spark.createDataFrame([(1, text), (2, None), (3, "no word of it")], "doc_id long, text string")
@@ -62,6 +104,46 @@ def test_wrapped_and_marked_up_statements_are_found(spark, scratch):
     }
 
 
+#: Statements made up for the test, and the labels they give besides the phrases counted word by word.
+STATEMENTS = {
+    "Creative Commons Attribution 4.0 International": "cc-by",
+    "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+    "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+    "Attribution-NonCommercial-NoDerivs": "cc-by-nc-nd",
+    "Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa",
+    "Attribution-NoDerivatives": "cc-by-nd",
+    "BSD 3-Clause License": "bsd",
+    "BSD-3-Clause": "bsd",
+    "licensed under Apache 2.0": "apache",
+    "Apache-2.0": "apache",
+    "GPLv3": "gpl",
+    "GNU GPL": "gpl",
+    "LGPL-2.1-or-later": "lgpl",
+    "(CC-BY-SA-4.0)": "cc-by-sa",
+    "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+    "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    "https://www.apache.org/licenses/LICENSE-2.0.txt": "apache",
+    "http://opensource.org/licenses/MIT": "mit",
+    "http://www.gnu.org/licenses/gpl-3.0.html": "gpl",
+    "http://scripts.sil.org/OFL": "ofl",
+    "https://mozilla.org/MPL/2.0/": "mpl",
+    "# Permission is hereby granted, free of charge, to any\n# person obtaining a copy of this software": "mit",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted": "bsd",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "This software is provided 'as-is', without any express or implied\nwarranty. In no event will the authors be held liable": "zlib",
+    "A. Writer has waived all copyright and related or neighboring rights": "cc0",
+    "The station sells GPL. Apache 2.4 serves pages at MIT.": "",
+    "The right is hereby granted; redistribution of wealth, without warranty": "",
+}
+
+
+def test_licence_texts_addresses_and_short_forms(spark):
+    rows = list(enumerate(STATEMENTS))
+    found = license_detections(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    labels = {text: ",".join(sorted({r.label for r in found if r.doc_id == i})) for i, text in rows}
+    assert labels == STATEMENTS
+
+
 def test_lines_frequent_on_one_host_only(spark):
     rows = [(i, "a", f"menu\ntext {i}\n") for i in range(20)] + [(50, "b", "menu\nother"), (51, None, None), (52, "a", "menu")]
     rows += [(100 + i, "a", "copied story") for i in range(40)]
