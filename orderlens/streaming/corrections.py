@@ -8,11 +8,13 @@ holds, of every file, the version sent last; :func:`publish_current` replaces it
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.cleaning import typed_columns
+from orderlens.schema import DELIVERED_FILES_SCHEMA
 from orderlens.sources.delivered_files import read_records
 
 CURRENT_COLUMNS = (
@@ -30,12 +32,26 @@ CURRENT_COLUMNS = (
 )
 
 
+def _typed_records(files: DataFrame) -> DataFrame:
+    return read_records(files).select("file_name", "sent_at", "delivery_id", "record_no", *typed_columns())
+
+
+def _stored_records(spark: SparkSession, store: str) -> DataFrame:
+    """All stored versions; none while no file has arrived, since then no batch was written."""
+    schema = _typed_records(spark.createDataFrame([], DELIVERED_FILES_SCHEMA)).schema
+    try:
+        return spark.read.schema(schema).parquet(store)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def start_file_versions(files: DataFrame, store: str, checkpoint: str) -> StreamingQuery:
     """Store the records of all file versions that have arrived, then stop."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = read_records(batch).select("file_name", "sent_at", "delivery_id", "record_no", *typed_columns())
-        records.write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+        _typed_records(batch).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
 
     return files.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -45,8 +61,9 @@ def publish_current(spark: SparkSession, store: str, table: str) -> DataFrame:
 
     The latest is the one sent last, of equals the one with the greatest
     delivery id. A latest version without records leaves none of its file.
+    Before the first file has arrived the table is empty.
     """
-    records = spark.read.parquet(store)
+    records = _stored_records(spark, store)
     # Every version has one row for its header.
     latest = (
         records.where(F.col("record_no") == 0)

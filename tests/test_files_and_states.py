@@ -10,7 +10,7 @@ from orderlens.operators.forecast import forecast_rest_of_year
 from orderlens.schema import DELIVERED_FILES_SCHEMA, ORDER_ROWS_SCHEMA
 from orderlens.sources.delivered_files import load_delivered_files
 from orderlens.sources.sinks import export_records
-from orderlens.streaming.corrections import publish_current, start_file_versions
+from orderlens.streaming.corrections import CURRENT_COLUMNS, publish_current, start_file_versions
 from orderlens.streaming.ingest import run_until_caught_up
 
 HEADER = "Order ID,Order Date,Ship Date,Ship Mode,Customer ID,Segment,State,Region,Category,Revenue,Quantity,Profit"
@@ -68,6 +68,15 @@ def test_late_and_repeated_file_versions(spark, scratch):
     assert sorted((r.file_name, r.record_no, r.order_id) for r in current) == [("f", 1, "new"), ("f", 2, "new2"), ("g", 1, "g2")]
 
 
+def test_no_file_version_gives_an_empty_table(spark, scratch):
+    file_rows(spark, []).write.parquet(f"{scratch}/landing/0")
+    stream = spark.readStream.schema(DELIVERED_FILES_SCHEMA).parquet(f"{scratch}/landing/*")
+    run_until_caught_up(start_file_versions(stream, f"{scratch}/versions", f"{scratch}/checkpoint"))
+    for _ in range(2):
+        current = publish_current(spark, f"{scratch}/versions", f"{scratch}/table")
+        assert current.count() == 0 and current.columns == list(CURRENT_COLUMNS)
+
+
 def test_exported_records_read_back_unchanged(spark, scratch):
     # Made-up texts that CSV files often damage.
     odd = ["", None, " a ", "NA", "null", 'say "x"', '"', "\\", '\\"', "a\\", "x,\ny", "x\r\ny", "x\ry", "\r", "#x", "é✓", '""', "\t"]
