@@ -15,12 +15,10 @@ they were loaded. Two streaming queries read them:
   when the totals are read, over the stored pairs, so no distinct count is
   kept in streaming state.
 
-Repeated delivery of the same file line is removed with a watermark on
-``loaded_at``: copies of a line carry the same load time, so the key
-``(source_file, line_no, loaded_at)`` identifies a line, and state for a key
-is dropped once the watermark passes its load time. Lines loaded long after
-their order date are not late for the stream (the watermark follows the
-load time, not the order date), so they always update their month.
+Repeated delivery of the same file line is removed: copies of a line carry the
+same load time, so the key ``(source_file, line_no, loaded_at)`` identifies a
+line. Keys are kept for good unless a delay is given; then a watermark on the
+load time, not the order date, forgets older ones.
 """
 
 from __future__ import annotations
@@ -57,9 +55,9 @@ def read_raw_stream(spark: SparkSession, landing: str, files_per_trigger: int |
     """Raw delivered lines from ``landing`` as a stream.
 
     By default each micro-batch takes every file that arrived since the
-    last one, so the lines of one delivery are processed together and the
-    watermark moves only between deliveries. ``files_per_trigger`` caps the
-    files per micro-batch (oldest first) when deliveries are very large.
+    last one, so the lines of one delivery are processed together.
+    ``files_per_trigger`` caps the files per micro-batch (oldest first) when
+    deliveries are very large.
     """
     reader = spark.readStream.schema(RAW_ORDER_ROWS_SCHEMA)
     if files_per_trigger is not None:
@@ -101,7 +99,9 @@ def batch_state_writer(state: str):
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where(F.col("order_date").isNotNull())
+        columns = ["year", "month", "revenue", "quantity", "profit", "customer_id"]
+        # Kept for both writes, so that the lines are read and deduplicated once.
+        dated = batch.where(F.col("order_date").isNotNull()).select(*columns).persist()
         partials = dated.groupBy("year", "month").agg(
             F.count(F.lit(1)).alias("lines"),
             F.sum("revenue").alias("revenue"),
@@ -109,8 +109,11 @@ def batch_state_writer(state: str):
             F.sum("profit").alias("profit"),
         )
         pairs = dated.where(F.col("customer_id").isNotNull()).select("year", "month", "customer_id").distinct()
-        partials.write.mode("overwrite").parquet(f"{state}/partials/batch_id={batch_id}")
-        pairs.write.mode("overwrite").parquet(f"{state}/customers/batch_id={batch_id}")
+        try:
+            partials.write.mode("overwrite").parquet(f"{state}/partials/batch_id={batch_id}")
+            pairs.write.mode("overwrite").parquet(f"{state}/customers/batch_id={batch_id}")
+        finally:
+            dated.unpersist()
 
     return write
 
