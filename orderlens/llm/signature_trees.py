@@ -6,12 +6,11 @@ reachable over links. No link is missed:
 
 1. Documents with equal sets collapse into one class, so thousands of exact
    copies become one row.
-2. All shingles are put in one order. If two sets are similar enough, they share
-   a shingle among the first fifth of each. The classes that share such a
-   shingle are the members of one tree; most shingles have one member and no
-   tree. Where a shingle is common, say part of a passage that many texts quote,
-   its members are told apart by a second order, in which common shingles come
-   last.
+2. All shingles are put in one order, in which common ones, say of a passage that
+   many texts quote, come last. If two sets are similar enough, they share a
+   shingle among the first fifth of each. The classes that share such a shingle
+   are the members of one tree; most shingles have one member and no tree, and
+   are dropped in the only shuffle that sees them.
 3. Each tree first compares its members with one of them. That joins most
    copies of a text at once.
 4. A tree whose members then still belong to several groups is traversed against
@@ -38,7 +37,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.graph import connected
@@ -46,7 +45,7 @@ from orderlens.llm.shingles import shingle_set
 from orderlens.sources.tables import table_path
 from orderlens.sources.workspace import staged
 
-#: Members above which a shingle counts as common.
+#: Documents above which a shingle counts as common.
 COMMON = 128
 #: Common shingles sent to all tasks at most, the most common first: 8 MB.
 COMMON_SHINGLES = 1_000_000
@@ -83,7 +82,7 @@ def bitmap(members: np.ndarray, bits: int) -> np.ndarray:
     return np.packbits(positions).view(np.uint64)
 
 
-def _signatures(words: int, percent: int):
+def _signatures(words: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(t, words) for t in batch["text"]]
@@ -93,7 +92,6 @@ def _signatures(words: int, percent: int):
                     "n": [len(s) for s in sets],
                     "sum_print": [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets],
                     "xor_print": [int(np.bitwise_xor.reduce(s * s, initial=0).astype(np.int64)) for s in sets],
-                    "first": [s[: len(s) - least_members(len(s), percent) + 1].astype(np.int64) for s in sets],
                     "bits": [bitmap(s, bitmap_size(len(s))).tobytes() for s in sets],
                     "repeated": [_repeated(sets), *[None] * (len(sets) - 1)],
                 }
@@ -293,51 +291,52 @@ def _repeated(sets: list[np.ndarray]) -> list[dict[str, int]]:
     return [{"shingle": v, "holders": h} for v, h in zip(values[found].tolist(), holders[found].tolist())]
 
 
-def _reordered(words: int, percent: int, crowded: np.ndarray, common: np.ndarray):
-    """For sets with a crowded shingle among their first ones: the first ones when common shingles come last."""
+def _first_members(words: int, percent: int, common: np.ndarray):
+    """The shingles of which similar enough sets share one: the first ones when common shingles (sorted) come last."""
 
-    def reorder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for id_, text in zip(batch["id"], batch["text"]):
+            for text in batch["text"]:
                 members = shingle_set(text, words).astype(np.int64)
-                n = len(members) - least_members(len(members), percent) + 1
-                if len(members) and np.isin(members[:n], crowded).any():
-                    late = np.isin(members, common)
-                    found.append((id_, np.concatenate([members[~late], members[late]])[:n]))
-            yield pd.DataFrame(found, columns=["id", "first"])
+                n = len(members) - least_members(len(members), percent) + 1 if len(members) else 0
+                if len(common):
+                    late = common[np.searchsorted(common[:-1], members)] == members
+                    members = np.concatenate([members[~late], members[late]])
+                found.append(members[:n])
+            yield pd.DataFrame({"id": batch["id"], "first": found})
 
-    return reorder
-
-
-def _roots(members: DataFrame) -> DataFrame:
-    """Roots with several members (root, id): their number and the first of them."""
-    roots = members.groupBy("root").agg(F.count("*").alias("size"), F.min("id").alias("pivot")).where("size > 1")
-    return staged(roots, "signature_tree_roots")
+    return first
 
 
 def _trees(texts: DataFrame, signed: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """The members of all trees: root, id, size and pivot.
+    """The members of all trees: root, id and n, with the tree's size and pivot, its first member.
 
-    Trees of crowded shingles are replaced by trees in which common shingles
-    come last. How common a shingle is, is counted in batches of documents and
-    leaves out what no batch repeats. Any choice gives the same links; a poor
-    one only makes larger trees.
+    How common a shingle is, is counted in batches of documents and leaves out
+    what no batch repeats. Any choice gives the same links; a poor one only makes
+    larger trees.
     """
-    members = classes.select(F.explode("first").alias("root"), "id")
-    roots = _roots(members)
-    most = lambda table, size: table.where(F.col(size) > COMMON).orderBy(F.desc(size), table.columns[0]).limit(COMMON_SHINGLES)
-    crowded = staged(most(roots, "size").select("root"), "signature_tree_crowded")
-    large = np.array([r.root for r in crowded.collect()], np.int64)
-    if not len(large):
-        return staged(members.join(roots, "root"), "signature_tree_members")
     holders = signed.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("holders").alias("holders"))
-    common = np.array([r.shingle for r in most(holders, "holders").collect()], np.int64)
-    reordered = texts.mapInPandas(_reordered(words, percent, large, np.union1d(common, large)), "id long, first array<long>")
-    again = reordered.join(classes.select("id"), "id").select(F.explode("first").alias("shingle"), "id")
-    again = staged(again.select(F.xxhash64("shingle").alias("root"), "id"), "signature_tree_reordered")
-    trees = members.join(roots.join(crowded, "root", "left_anti"), "root")
-    return staged(trees.unionByName(again.join(_roots(again), "root")), "signature_tree_members")
+    most = holders.where(F.col("holders") > COMMON).orderBy(F.desc("holders"), "shingle").limit(COMMON_SHINGLES)
+    common = np.sort(np.array([r.shingle for r in most.collect()], np.int64))
+    first = texts.where("id is not null").mapInPandas(_first_members(words, percent, common), "id long, first array<long>")
+    root = Window.partitionBy("root")
+    shared = (
+        first.select(F.explode("first").alias("root"), "id")
+        .select("root", "id", F.min("id").over(root).alias("low"), F.max("id").over(root).alias("high"))
+        .where("low <> high")
+        .select("root", "id")
+    )
+    shared = staged(shared, "signature_tree_shared")
+    members = shared.join(classes.select("id", "n"), "id").distinct()
+    roots = members.groupBy("root").agg(F.count("*").alias("size"), F.min(F.struct("id", "n")).alias("pivot")).where("size > 1")
+    return staged(members.join(roots, "root"), "signature_tree_members")
+
+
+def _sizes_allow(a: str, b: str, percent: int) -> Column:
+    """Whether sets of these sizes can reach the similarity; null if one is missing."""
+    a, b = F.col(a), F.col(b)
+    return F.when(a < b, b * percent <= a * 100).when(a >= b, a * percent <= b * 100)
 
 
 def _sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
@@ -351,7 +350,7 @@ def _similar_pairs(pairs: DataFrame, classes: DataFrame, texts: DataFrame, words
     pairs = pairs.distinct()
     for s in "ab":
         pairs = pairs.join(classes.select(F.col("id").alias(s), F.col("n").alias(f"n_{s}"), F.col("bits").alias(f"bits_{s}")), s)
-    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
+    pairs = pairs.where(_sizes_allow("n_a", "n_b", percent))
     pairs = staged(pairs.mapInPandas(_may_be_similar(percent), "a long, b long"), "signature_tree_pairs")
     sets = _sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
     for s in "ab":
@@ -382,10 +381,11 @@ def _branch_pairs(members: DataFrame, classes: DataFrame, percent: int) -> DataF
     """Members of trees that may still have a link between two groups, once for
     each pair of branches (p, q) in which their bitmaps allow one."""
     layer = F.when(F.col("size") > BRANCH, F.floor(F.log("n") / math.log(SIZE_STEP))).otherwise(0)
-    rest = staged(
-        _still_open(members.where("size > 2"), ["root"]).join(classes.select("id", "n"), "id").withColumn("layer", layer),
-        "signature_tree_open",
-    )
+    by_size = Window.partitionBy("root").orderBy("n", "id")
+    rest = _still_open(members.where("size > 2"), ["root"])
+    rest = rest.withColumns({"smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)})
+    partner = F.coalesce(_sizes_allow("smaller", "n", percent), F.lit(False)) | _sizes_allow("n", "larger", percent)
+    rest = staged(rest.where(partner).withColumn("layer", layer), "signature_tree_open")
     parts = rest.groupBy("root", "layer").agg(F.ceil(F.count("*") / BRANCH).alias("parts"))
     placed = rest.join(parts, ["root", "layer"]).withColumn(
         "branch", F.xxhash64("layer", F.pmod(F.xxhash64("id"), "parts"))
@@ -422,8 +422,8 @@ def similarity_groups(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     signed = staged(
         texts.mapInPandas(
-            _signatures(words, percent),
-            "id long, n long, sum_print long, xor_print long, first array<long>, bits binary, "
+            _signatures(words),
+            "id long, n long, sum_print long, xor_print long, bits binary, "
             "repeated array<struct<shingle:long,holders:long>>",
         ),
         "signature_tree_documents",
@@ -433,11 +433,12 @@ def similarity_groups(
     of_heads = heads.select(F.col("head").alias("id"), *[F.col(c).alias(f"head_{c}") for c in CLASS])
     same_set = " and ".join(f"{c} = head_{c}" for c in CLASS)
     classes = filled.join(of_heads, "id").where(same_set).dropDuplicates(["id"])
-    classes = staged(classes.select("id", "n", "first", "bits"), "signature_tree_representatives")
+    classes = staged(classes.select("id", "n", "bits"), "signature_tree_representatives")
 
     members = _trees(texts, signed, classes, words, percent)
     verified = lambda pairs: _similar_pairs(pairs, classes, texts, words, percent)
-    links = verified(members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
+    near = members.where(F.col("id") != F.col("pivot.id")).where(_sizes_allow("n", "pivot.n", percent))
+    links = verified(near.select(F.col("pivot.id").alias("a"), F.col("id").alias("b")))
     groups = connected(links)
     branches = _branch_pairs(_with_groups(members, groups), classes, percent)
     partners = verified(branches.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")))

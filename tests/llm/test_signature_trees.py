@@ -7,6 +7,7 @@ import pytest
 
 from orderlens.llm import signature_trees
 from orderlens.llm.signature_trees import bitmap, bitmap_size, signature_tree, similarity_groups, traverse
+from orderlens.sources.workspace import staged
 
 
 def shingles(text):
@@ -73,3 +74,18 @@ def test_traversal_loses_no_similar_pair():
     found = set(zip(*(side.tolist() for side in traverse(tree, tree[:], 80))))
     similar = {(i, j) for i in range(74) for j in range(74) if i != j and signature_trees.similar(sets[i], sets[j], 80)}
     assert similar and similar <= found and len(found) < 74 * 73 / 4
+
+
+def test_no_shingles_are_stored_for_documents_that_share_none(spark, monkeypatch):
+    stored = {}
+
+    def kept(table, job):
+        stored[job] = staged(table, job)
+        return stored[job]
+
+    monkeypatch.setattr(signature_trees, "staged", kept)
+    texts = {i: " ".join(f"w{i}x{j}" for j in range(50)) for i in range(20)}
+    result = similarity_groups(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in result.collect()} == {i: (46, i) for i in texts}
+    lists = [table for table in stored.values() if "array<bigint>" in dict(table.dtypes).values()]
+    assert sum(table.count() for table in lists) == 0
