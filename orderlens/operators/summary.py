@@ -86,6 +86,10 @@ def breakdown(
         else:
             dimension, member = F.lit(TOTAL), F.lit(None).cast("string")
     else:
+        if "customers" in metrics:
+            # A task holds a group for each customer and member it meets. With a customer's
+            # lines together these are few, and partitions of even size bound them.
+            rows = rows.hint("rebalance", "customer_id")
         flags = [F.grouping(d).alias(f"_g_{d}") for d in dims]
         grouped = rows.groupingSets(sets, "year", *dims).agg(*aggs, *flags)
         dimension, member = F.lit(TOTAL), F.lit(None).cast("string")
