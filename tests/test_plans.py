@@ -64,3 +64,11 @@ def test_overview_sections_read_one_checkpointed_aggregate(spark, tables):
     plan = plan_of(jobs.overview_report(spark, tables, year=2020))
     assert "order_rows.parquet" not in plan
     assert plan.count("state_lookup.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["breakdown_cube", "insights_report"])
+def test_lines_are_dealt_out_by_customer_before_they_are_grouped(spark, tables, name):
+    # What a task holds while it groups is then bounded, however large the stored files are.
+    plan = plan_of(getattr(jobs, name)(spark, tables, year=2020))
+    assert "Expand" in plan.split("REBALANCE_PARTITIONS_BY_COL")[0]
+    assert plan.index("Expand") < plan.index("REBALANCE_PARTITIONS_BY_COL") < plan.index("FileScan parquet")
