@@ -9,8 +9,9 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import batched
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from orderlens.schema import BUSINESS_COLUMNS, CSV_HEADERS, OPTIONAL_CSV_HEADERS
 from orderlens.sources.workspace import staged
 
 _FIELDS = "line_no long, record_no long, problem string, fields array<string>"
+_FIELD_TYPES = (pa.int64(), pa.int64(), pa.string(), pa.list_(pa.string()))
+#: Records that a task holds at once.
+RECORDS_AT_ONCE = 5_000
 
 
 def csv_records(text: str) -> Iterator[tuple[int, int, str | None, list[str | None] | None]]:
@@ -47,20 +51,23 @@ def csv_records(text: str) -> Iterator[tuple[int, int, str | None, list[str | No
         yield 1, 0, "no header", None
 
 
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records of all files. Only one file's text is unpacked at a time, and its records leave in parts."""
+    names = ["delivery_id", "file_name", "sent_at", "line_no", "record_no", "problem", "fields"]
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            records = pd.DataFrame(csv_records(row.file_text or ""), columns=["line_no", "record_no", "problem", "fields"])
-            for name in ("delivery_id", "file_name", "sent_at"):
-                records.insert(0, name, [getattr(row, name)] * len(records))
-            yield records
+        texts = batch.column("file_text")
+        found = ((at, *record) for at in range(len(texts)) for record in csv_records(texts[at].as_py() or ""))
+        for part in batched(found, RECORDS_AT_ONCE):
+            rows, *columns = zip(*part)
+            keys = [batch.column(name).take(pa.array(rows)) for name in names[:3]]
+            yield pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns, _FIELD_TYPES)], names)
 
 
 def read_records(files: DataFrame) -> DataFrame:
     """One row per header (``record_no`` 0) and record, its business columns as text."""
     wanted = files.select("delivery_id", "file_name", "sent_at", "file_text")
     keys = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in wanted.schema.fields[:3])
-    parsed = wanted.mapInPandas(_records, f"{keys}, {_FIELDS}")
+    parsed = wanted.mapInArrow(_records, f"{keys}, {_FIELDS}")
     names = list(CSV_HEADERS.values())
     return parsed.select(
         "delivery_id",
