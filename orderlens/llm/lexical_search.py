@@ -65,7 +65,7 @@ def _lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Each text's distinct terms and how often each stands there."""
-    for batch in batches:
+    for batch in (b[at : at + SHARD_DOCS] for b in batches for at in range(0, len(b), SHARD_DOCS)):
         found = [np.unique(word_hashes(t or "", SEPARATORS), return_counts=True) for t in batch["text"]]
         yield pd.DataFrame(
             {

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from orderlens.llm import lexical_search
@@ -71,3 +72,10 @@ def test_without_documents_or_queries(spark):
     assert found(spark, [], [(1, "a")]) == []
     assert found(spark, [(1, "a", None)], []) == []
     assert found(spark, [(1, None, None)], [(1, "a")]) == []
+
+
+def test_terms_are_counted_in_small_parts():
+    rows = pd.DataFrame({"id": range(2500), "text": ["one two one"] * 2500})
+    parts = list(lexical_search._counted(iter([rows])))
+    assert [len(part) for part in parts] == [1024, 1024, 452]
+    assert pd.concat(parts)["id"].tolist() == list(range(2500))
