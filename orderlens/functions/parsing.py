@@ -27,16 +27,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _says_nothing(c: Column) -> Column:
+    # One lookup instead of nine comparisons: a line has fifteen values, and Java
+    # never compiles a method as long as all these comparisons make it.
+    return F.array_contains(F.lit(["", *NULL_MARKERS]), c)
+
+
 def is_null_marker(c: Column | str) -> Column:
     """True when the text is NULL, empty or one of :data:`NULL_MARKERS`."""
     c = _col(c)
-    return c.isNull() | (c == F.lit("")) | c.isin(*NULL_MARKERS)
+    return c.isNull() | _says_nothing(c)
 
 
 def null_if_marker(c: Column | str) -> Column:
     """The text unchanged, or NULL when it only says that there is no value."""
     c = _col(c)
-    return F.when(~is_null_marker(c), c)
+    return F.when(~_says_nothing(c), c)
 
 
 def _money_rest(c: Column) -> Column:
@@ -67,7 +73,7 @@ def parse_profit(c: Column | str) -> Column:
 def parse_quantity(c: Column | str) -> Column:
     """Quantity text to ``bigint``: a trimmed, optionally signed whole number (``2.0`` too)."""
     t = F.trim(null_if_marker(c))
-    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
+    whole = F.substring_index(t, ".", 1)
     return F.when(t.rlike("^" + _WHOLE + "$"), whole.try_cast("bigint"))
 
 

@@ -7,15 +7,15 @@ number of its first line, so that a typed row can always be traced back.
 
 How it works, all in Spark and without holding a file in one task:
 
-1. the folder is read as text, one row per physical line, with the file
-   path, the start of its split and a position that increases within a
-   task (``monotonically_increasing_id``);
+1. the folder is read as text once, one row per physical line, with the file
+   path, the start of its split and a position that increases within a task
+   (``monotonically_increasing_id``), and written to the shared folder. Folders of
+   many small files are slow to open, so all later steps read this table;
 2. lines are counted per file split (one small row per split), and a
    running sum over the splits of each file gives the number of lines
    before every split; a line's number is that offset plus its place in its
-   split. The split table is joined back without a hint: adaptive execution
-   broadcasts it when it is small and shuffles otherwise. The numbered lines are
-   written once to the shared folder;
+   split. The split table is written before it is joined back, so that adaptive
+   execution knows its size and broadcasts it when it is small;
 3. a line with an odd number of quotes opens a field that goes on in the next
    line, or closes one. Such lines are counted per split as well and the count is
    carried over the splits, so that each knows which of both it does. Lines from
@@ -44,35 +44,40 @@ _CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "inputBufferS
 
 
 def numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """Every physical line of the files in ``folder`` with file name, path and line number."""
-    raw = (
-        spark.read.option("pathGlobFilter", pattern)
-        .text(folder, lineSep="\n")
-        .select(
+    """Every physical line of the files in ``folder`` with file name, path, line
+    number and whether it has an odd number of quotes."""
+    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    text = spark.read.option("pathGlobFilter", pattern).text(folder, lineSep="\n")
+    raw = staged(
+        text.select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("pos"),
             F.col("value"),
-        )
+            odd.alias("odd"),
+        ),
+        "csv_lines",
     )
     splits = raw.groupBy("file_path", "block").agg(F.min("pos").alias("first_pos"), F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(
         Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     )
     splits = splits.select("file_path", "block", "first_pos", F.coalesce(before, F.lit(0)).alias("lines_before"))
+    splits = staged(splits, "csv_splits")
     return raw.join(splits, ["file_path", "block"]).select(
         "file_path",
         "source_file",
         "block",
         (F.col("lines_before") + F.col("pos") - F.col("first_pos") + 1).cast("bigint").alias("line_no"),
         "value",
+        "odd",
     )
 
 
 def _continued_lines(lines: DataFrame) -> DataFrame:
     """Lines of records that span several (file_path, line_no), with the record's ``first_line``."""
-    odd = (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1
+    odd = F.col("odd")
     splits = lines.groupBy("file_path", "block").agg(
         F.sum(odd.cast("int")).alias("odd"), F.min(F.when(odd, F.col("line_no"))).alias("first"), F.max("line_no").alias("last")
     )
@@ -100,7 +105,7 @@ def _continued_lines(lines: DataFrame) -> DataFrame:
 
 def csv_records(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
     """Every record of the files in ``folder`` as text, with the number of its first line."""
-    lines = staged(numbered_lines(spark, folder, pattern), "csv_lines")
+    lines = numbered_lines(spark, folder, pattern)
     # Written first, so that its true size decides how it is joined.
     continued = staged(_continued_lines(lines), "csv_continued_lines")
     placed = lines.join(continued, ["file_path", "line_no"], "left")
@@ -120,7 +125,7 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv", str
     text; absent columns are NULL. With ``strict`` only the display-only columns
     may be absent, and a file that lacks another one raises.
     """
-    lines = staged(csv_records(spark, folder, pattern), "csv_records")
+    lines = csv_records(spark, folder, pattern)
     # A file's first record is its header; the widest one sets how many fields are read.
     header = lines.groupBy("file_path").agg(F.min(F.struct("line_no", "value")).alias("header"))
     header = staged(header.select("file_path", "header.line_no", "header.value"), "csv_headers")
@@ -136,12 +141,13 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv", str
     positions = headers.select(
         "file_path",
         "_header",
-        *[F.array_position("_names", F.lit(h)).cast("int").alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],
+        # NULL where the file has no such column
+        *[F.nullif(F.array_position("_names", F.lit(h)).cast("int"), F.lit(0)).alias(f"_at_{c}") for h, c in CSV_HEADERS.items()],
     )
 
     required = [c for h, c in CSV_HEADERS.items() if strict and h not in OPTIONAL_CSV_HEADERS]
     missing = required and positions.agg(
-        *[F.sum(F.when(F.col(f"_at_{c}") == 0, 1).otherwise(0)).alias(c) for c in required]
+        *[F.sum(F.when(F.col(f"_at_{c}").isNull(), 1).otherwise(0)).alias(c) for c in required]
     ).first()
     if missing:
         lacking = [c for c in required if missing[c]]
@@ -150,15 +156,12 @@ def read_order_csv(spark: SparkSession, folder: str, pattern: str = "*.csv", str
             raise ValueError(f"delivered files lack required headers: {names}")
 
     body = lines.select("file_path", "source_file", "line_no", parsed)
+    body = body.select("file_path", "source_file", "line_no", F.array(*fields).alias("_values"))
     joined = body.join(positions, "file_path").where(F.col("line_no") > F.col("_header"))
-    values = F.array(*fields)
     return joined.select(
         "source_file",
         "line_no",
-        *[
-            F.when(F.col(f"_at_{c}") > 0, F.try_element_at(values, F.col(f"_at_{c}"))).alias(c)
-            for c in BUSINESS_COLUMNS
-        ],
+        *[F.try_element_at("_values", F.col(f"_at_{c}")).alias(c) for c in BUSINESS_COLUMNS],
     )
 
 

@@ -1,6 +1,8 @@
 """Plan shape: filters reach the scan, only needed columns are read, no Python
 runs per row, and the multi-section reports scan the fact table once."""
 
+import re
+
 import pytest
 
 from orderlens import jobs
@@ -72,3 +74,10 @@ def test_lines_are_dealt_out_by_customer_before_they_are_grouped(spark, tables,
     plan = plan_of(getattr(jobs, name)(spark, tables, year=2020))
     assert "Expand" in plan.split("REBALANCE_PARTITIONS_BY_COL")[0]
     assert plan.index("Expand") < plan.index("REBALANCE_PARTITIONS_BY_COL") < plan.index("FileScan parquet")
+
+
+def test_cleaning_a_line_is_short_enough_to_be_compiled(spark, tables, capsys):
+    # Java interprets methods of over 8,000 bytes for good, many times slower.
+    jobs.clean_raw_order_rows(spark, tables).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
