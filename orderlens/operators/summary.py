@@ -7,11 +7,12 @@ of dimensions and metrics in one pass over the order lines:
 
 1. keep the rows of the years needed, with a literal date range that Spark
    pushes into the Parquet scan;
-2. group by ``(year, dimension)`` for each dimension at once with grouping
-   sets. Only this step shuffles data that grows with the fact table, and
-   partial (map-side) aggregation runs before the shuffle, so a hot state or
-   customer is reduced to one row per map task before it moves. With the
-   year in the key there is a single distinct aggregate (customers);
+2. group by ``(year, dimension)`` for each dimension at once. Only this step
+   shuffles data that grows with the fact table. Without distinct customers,
+   partial (map-side) aggregation runs before the shuffle, so a hot state is
+   reduced to one row per map task before it moves. With them, and several
+   dimensions, lines are dealt out by customer first, in as many tasks as
+   their number asks for; very large customers are spread over all tasks;
 3. fold the years: each row of the tiny per-year aggregate is emitted twice,
    as its own year and as the year after, and grouped again, which gives each
    target year its own values beside the values of the year before.
@@ -33,6 +34,12 @@ from orderlens.functions.metrics import METRICS, as_value, check_metrics, metric
 DIMENSIONS = ("month", "state", "segment", "ship_mode", "region", "category", "sub_category")
 TOTAL = "total"
 
+# Lines that one task groups by customer and member, at about 0.7 KB of memory each.
+LINES_OF_A_TASK = 100_000
+MOST_LINES_OF_A_TASK = 1_000_000
+# Up to this many partitions Spark writes a shuffle without holding its rows in memory.
+UNSORTED_PARTITIONS = 200
+
 
 def _check_dims(dims: Iterable[str]) -> tuple[str, ...]:
     dims = tuple(dims)
@@ -51,6 +58,52 @@ def _source_columns(dims: Sequence[str], metrics: Sequence[str]) -> list[Column]
     return cols
 
 
+def _customer_sizes(rows: DataFrame) -> tuple[int, list[str]]:
+    """The number of lines, and the customers with too many of them for one task."""
+    sizes = rows.groupBy("customer_id").agg(F.count(F.lit(1)).alias("lines"))
+    large = F.collect_list(F.when(F.col("lines") > MOST_LINES_OF_A_TASK, F.col("customer_id")))
+    found = sizes.agg(F.sum("lines").alias("lines"), large.alias("large")).first()
+    return found["lines"] or 0, found["large"]
+
+
+def _tasks_for(lines: int) -> int:
+    """Tasks that group ``lines`` lines, so that the size of a task does not grow with the table."""
+    return max(1, min(lines // LINES_OF_A_TASK, UNSORTED_PARTITIONS), lines // MOST_LINES_OF_A_TASK)
+
+
+def _breakdown_by_customer(rows: DataFrame, dims: Sequence[str], metrics: Sequence[str], total: bool) -> DataFrame:
+    """:func:`breakdown` over several dimensions with distinct customers.
+
+    A task holds a group for each customer and member it meets. All lines of a
+    customer go to one task, which then counts the customer for good: these
+    groups are never shuffled, only their sums per member are. Lines without a
+    customer and those of very large customers are spread over all tasks; such
+    customers are few and are told apart at the end.
+    """
+    lines, large = _customer_sizes(rows)
+    tasks = _tasks_for(lines)
+    customer = F.col("customer_id")
+    part = F.when(customer.isNull() | customer.isin(large), F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)))
+    dealt = rows.withColumn("_part", part).repartition(tasks, "customer_id", "_part")
+
+    sums = [m for m in metrics if m != "customers"]
+    members = [F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("member")) for d in dims]
+    if total:
+        members.append(F.struct(F.lit(TOTAL).alias("dimension"), F.lit(None).cast("string").alias("member")))
+    per_customer = (
+        dealt.select("year", "customer_id", "_part", *sums, F.inline(F.array(*members)))
+        .where((F.col("dimension") == TOTAL) | F.col("member").isNotNull())
+        .groupBy("year", "dimension", "member", "customer_id", "_part")
+        .agg(F.count(F.lit(1)).alias("rows"), *[metric_agg(m).alias(m) for m in sums])
+    )
+    spread = F.col("_part").isNotNull()
+    values = {m: F.sum(m).cast(per_customer.schema[m].dataType) for m in sums}
+    values["customers"] = F.count(F.when(~spread, customer)) + F.count_distinct(F.when(spread, customer))
+    return per_customer.groupBy("year", "dimension", "member").agg(
+        F.sum("rows").alias("rows"), *[values[m].alias(m) for m in metrics]
+    )
+
+
 def breakdown(
     sales: DataFrame,
     dims: Iterable[str] = (),
@@ -79,6 +132,8 @@ def breakdown(
     sets = ([["year"]] if total else []) + [["year", d] for d in dims]
     if not sets:
         raise ValueError("breakdown needs at least one dimension or total=True")
+    if len(sets) > 1 and "customers" in metrics:
+        return _breakdown_by_customer(rows, dims, metrics, total)
     if len(sets) == 1:
         grouped = rows.groupBy(*sets[0]).agg(*aggs)
         if dims:
@@ -86,10 +141,6 @@ def breakdown(
         else:
             dimension, member = F.lit(TOTAL), F.lit(None).cast("string")
     else:
-        if "customers" in metrics:
-            # A task holds a group for each customer and member it meets. With a customer's
-            # lines together these are few, and partitions of even size bound them.
-            rows = rows.hint("rebalance", "customer_id")
         flags = [F.grouping(d).alias(f"_g_{d}") for d in dims]
         grouped = rows.groupingSets(sets, "year", *dims).agg(*aggs, *flags)
         dimension, member = F.lit(TOTAL), F.lit(None).cast("string")

@@ -6,6 +6,7 @@ import re
 import pytest
 
 from orderlens import jobs
+from orderlens.operators import summary
 
 
 def plan_of(df) -> str:
@@ -71,9 +72,21 @@ def test_overview_sections_read_one_checkpointed_aggregate(spark, tables):
 @pytest.mark.parametrize("name", ["breakdown_cube", "insights_report"])
 def test_lines_are_dealt_out_by_customer_before_they_are_grouped(spark, tables, name):
     # What a task holds while it groups is then bounded, however large the stored files are.
+    # The number of lines sets the number of tasks: partitions of even bytes hold too many groups.
     plan = plan_of(getattr(jobs, name)(spark, tables, year=2020))
-    assert "Expand" in plan.split("REBALANCE_PARTITIONS_BY_COL")[0]
-    assert plan.index("Expand") < plan.index("REBALANCE_PARTITIONS_BY_COL") < plan.index("FileScan parquet")
+    assert "Generate" in plan.split("REPARTITION_BY_NUM")[0]
+    assert plan.index("Generate") < plan.index("REPARTITION_BY_NUM") < plan.index("FileScan parquet")
+
+
+def test_groups_of_a_customer_are_counted_where_its_lines_are(spark, tables, monkeypatch):
+    # A second shuffle would gather these groups in the session's number of partitions,
+    # each growing with the table.
+    monkeypatch.setattr(summary, "LINES_OF_A_TASK", 100)
+    plan = plan_of(jobs.breakdown_cube(spark, tables, year=2020))
+    by_customer = re.findall(r"Exchange hashpartitioning\(([^\n]*)\), (\w+)", plan)
+    assert [origin for keys, origin in by_customer if re.search(r"(^|, )customer_id#", keys)] == ["REPARTITION_BY_NUM"]
+    tasks = int(re.search(r", (\d+)\), REPARTITION_BY_NUM", plan).group(1))
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_cleaning_a_line_is_short_enough_to_be_compiled(spark, tables, capsys):
