similar_documents: cheaper shingle sets, each pair of sets compared once

Symptom: Grouping similar documents spent most of its CPU time in Python: 423 of 674 s per input GB (240 s JVM, 10 s GC) at 0.51 GB.
Evidence: Building shingle sets took most of it, a third of that in np.unique, which hashes values before sorting. Tree traversal compared each pair in both orders, and compared bitmaps of pairs that sizes or groups already exclude.
Fix: Sort the hashes and drop repeats, with fewer temporary arrays per text. Traverse each pair of nodes once and compare bitmaps only where sizes and groups leave a link possible. Links and groups stay the same.
Effect: at 0.6 GB of input CPU 857 -> 1032 s, shuffle 2.35 -> 2.35 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 8978 -> 5310 s, shuffle 33.40 -> 33.40 GB, spill 0.00 -> 0.00 GB, read 40.14 -> 40.14 GB, longest task 52 -> 30 s, peak JVM execution memory of a task 1317 -> 1317 MB; with hot keys, at 0.6 GB of input CPU 932 -> 826 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -45,17 +45,16 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str, separators: np.ndarray = WHITE_SPACE) -> np.ndarray:
     """One 64-bit hash per word of ``text``, in order."""
-    raw = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    raw = np.frombuffer(text.encode("utf-8", "replace").lower(), np.uint8)
     if not len(raw):
         return np.empty(0, np.uint64)
-    raw = np.where((raw >= 65) & (raw <= 90), raw + 32, raw)
-    blank = np.ones(len(raw) + 2, np.int8)
+    blank = np.ones(len(raw) + 2, bool)
     blank[1:-1] = separators[raw]
-    edges = np.flatnonzero(np.diff(blank))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
     starts, ends = edges[::2], edges[1::2]
     powers, inverse = _grown_powers(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[: len(raw)], out=sums[1:])
+    np.cumsum(np.add(raw, 1, dtype=np.uint64) * powers[: len(raw)], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * inverse[starts])
 
 
@@ -71,5 +70,9 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     size = min(words, len(hashes))
     runs = np.full(len(hashes) - size + 1, size, np.uint64)
     for i in range(size):
-        runs = (runs ^ (runs >> np.uint64(29))) * MIX_1 + hashes[i : len(hashes) - size + 1 + i]
-    return np.unique(mixed(runs))
+        runs ^= runs >> np.uint64(29)
+        runs *= MIX_1
+        runs += hashes[i : len(hashes) - size + 1 + i]
+    # np.unique hashes the values before it sorts them, which takes longer than sorting alone.
+    runs = np.sort(mixed(runs))
+    return runs[np.append(True, runs[1:] != runs[:-1])]

@@ -187,19 +187,29 @@ def signature_tree(bitmaps: Sequence[bytes], sizes: np.ndarray, groups: np.ndarr
     return layers
 
 
-def _open_pairs(a: Layer, b: Layer, i: np.ndarray, j: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of nodes may have a link below them that joins two groups."""
+def _open_pairs(a: Layer, b: Layer, i: np.ndarray, j: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of nodes that may have a link below them that joins two groups.
+
+    Groups and sizes exclude many pairs, whose bitmaps are then not compared.
+    """
+    least = least_overlap(a.smallest[i], b.smallest[j], percent)
+    joined = np.minimum(a.low_group[i], b.low_group[j]) == np.maximum(a.high_group[i], b.high_group[j])
+    kept = (np.minimum(a.largest[i], b.largest[j]) >= least) & ~joined
+    i, j, least = i[kept], j[kept], least[kept]
+    if not len(i):
+        return i, j
     step = max(1, COMPARED_AT_ONCE * len(a.bits) // a.bits.nbytes)
     common = [np.bitwise_count(a.bits[i[s : s + step]] & b.bits[j[s : s + step]]).sum(1) for s in range(0, len(i), step)]
     common = np.concatenate(common) // np.minimum(a.repeats[i], b.repeats[j]).astype(np.uint64)
-    most = common.astype(np.int64) + np.minimum(a.hidden[i], b.hidden[j])
-    most = np.minimum(most, np.minimum(a.largest[i], b.largest[j]))
-    joined = (np.minimum(a.low_group[i], b.low_group[j])) == (np.maximum(a.high_group[i], b.high_group[j]))
-    return (most >= least_overlap(a.smallest[i], b.smallest[j], percent)) & ~joined
+    kept = common.astype(np.int64) + np.minimum(a.hidden[i], b.hidden[j]) >= least
+    return i[kept], j[kept]
 
 
 def traverse(a: list[Layer], b: list[Layer], percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of sets, one of each tree, that no node above them excludes."""
+    """Positions of all pairs of sets, one of each tree, that no node above them excludes.
+
+    A tree traversed against itself gives each pair once, the first position before the second.
+    """
     i, j = (side.ravel() for side in np.indices((len(a[-1].bits), len(b[-1].bits))))
     for depth in reversed(range(max(len(a), len(b)))):
         for tree, other in ((0, 1), (1, 0)):
@@ -209,9 +219,10 @@ def traverse(a: list[Layer], b: list[Layer], percent: int) -> tuple[np.ndarray,
                 pair[tree] = pair[tree] * 2 + np.tile([0, 1], len(i))
                 exists = pair[tree] < len(layers[depth].bits)
                 i, j = pair[0][exists], pair[1][exists]
+        if a is b:
+            i, j = i[i <= j], j[i <= j]
         level = [layers[min(depth, len(layers) - 1)] for layers in (a, b)]
-        kept = _open_pairs(*level, i, j, percent)
-        i, j = i[kept], j[kept]
+        i, j = _open_pairs(*level, i, j, percent)
         if not len(i):
             break
     return i, j
@@ -229,8 +240,7 @@ class Branches:
         width = max(map(len, bits))
         if self.columns["p"][0] == self.columns["q"][0]:
             tree = signature_tree(bits, n, group, width)
-            i, j = traverse(tree, tree, percent)
-            return i[i < j], j[i < j]
+            return traverse(tree, tree, percent)
         sides = [np.flatnonzero(branch == self.columns[s][0]) for s in "pq"]
         i, j = traverse(*[signature_tree(bits[s], n[s], group[s], width) for s in sides], percent)
         return sides[0][i], sides[1][j]

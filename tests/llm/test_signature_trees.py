@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from orderlens.llm import signature_trees
+from orderlens.llm.shingles import shingle_set
 from orderlens.llm.signature_trees import bitmap, bitmap_size, signature_tree, similarity_groups, traverse
 from orderlens.sources.workspace import staged
 
@@ -76,6 +77,25 @@ def test_traversal_loses_no_similar_pair():
     assert similar and similar <= found and len(found) < 74 * 73 / 4
 
 
+def test_traversal_of_one_tree_gives_each_pair_once():
+    """Pairs in one group already, or of too unlike sizes, are left out before their bitmaps are compared."""
+    members = np.arange(1, 101, dtype=np.uint64)
+    sets = [members] * 38 + [members[:50]] * 2
+    bitmaps, sizes = [bitmap(s, 512).tobytes() for s in sets], np.array([len(s) for s in sets])
+    tree = signature_tree(bitmaps, sizes, np.arange(40) // 2, 64)
+    found = list(zip(*(side.tolist() for side in traverse(tree, tree, 80))))
+    assert len(found) == len(set(found))
+    assert set(found) == {(i, j) for i in range(38) for j in range(i + 1, 38) if i // 2 != j // 2}
+
+
+def test_shingles_of_odd_texts():
+    assert [len(shingle_set(t, 5)) for t in (None, "", " \n\t", "one", "a b " * 50)] == [0, 0, 0, 1, 2]
+    assert np.array_equal(shingle_set("ONE  two\nThree", 5), shingle_set("one two three", 5))
+    assert not np.array_equal(shingle_set("É", 5), shingle_set("é", 5))
+    many = shingle_set(" ".join(map(str, range(300))) * 2, 5)
+    assert np.array_equal(many, np.unique(many))
+
+
 def test_no_shingles_are_stored_for_documents_that_share_none(spark, monkeypatch):
     stored = {}
 
